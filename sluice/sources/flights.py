@@ -20,7 +20,7 @@ def unquoted_fields(line: str = "line"):
     return F.split(text, ",", -1)
 
 
-def ingest_flights(raw: DataFrame, line: str = "line") -> DataFrame:
+def ingest_flights(raw: DataFrame, line: str = "line", keep_line: bool = False) -> DataFrame:
     """Parse flight lines into typed columns with ``layout`` and ``reject_reason``.
 
     Quotes are removed, the line is split at commas and trailing empty fields are
@@ -28,44 +28,54 @@ def ingest_flights(raw: DataFrame, line: str = "line") -> DataFrame:
     and distance; with 9 only the last two, and delay and taxi time are null. An empty
     departure delay or taxi time is 0.0 and an empty arrival delay is null; any other
     non-numeric number field rejects the line as ``number`` (header lines included).
+    With ``keep_line`` the stored line and the arrival-delay text are kept as ``line``
+    and ``arr_text``.
     """
     staged = raw.withColumn("_f", unquoted_fields(line))
     fields = F.col("_f")
-    n = F.when(F.col(line).isNotNull(), token_count(fields)).otherwise(F.lit(0))
-    eleven = n == 11
-    nine = n == 9
+    staged = staged.withColumn(
+        "_n", F.when(F.col(line).isNotNull(), token_count(fields)).otherwise(F.lit(0)))
+    eleven = F.col("_n") == 11
+    nine = F.col("_n") == 9
 
     def at(i):
         return F.get(fields, i)
 
-    def number_or(text, empty_value):
-        parsed = parse_plain_double(text)
-        return F.when(text == "", F.lit(empty_value).cast("double")).otherwise(parsed)
-
-    dep_text = F.when(eleven, at(7))
-    taxi_text = F.when(eleven, at(8))
-    arr_text = F.when(eleven, at(9)).when(nine, at(7))
-    dist_text = F.when(eleven, at(10)).when(nine, at(8))
-    dep = number_or(dep_text, 0.0)
-    taxi = number_or(taxi_text, 0.0)
-    arr = F.when(arr_text == "", F.lit(None).cast("double")).otherwise(parse_plain_double(arr_text))
-    dist = parse_plain_double(dist_text)
-    bad_number = ((eleven & (dep.isNull() | taxi.isNull()))
-                  | ((arr_text != "") & arr.isNull())
-                  | dist.isNull())
-    reason = F.when(~(eleven | nine), F.lit("fields")).when(bad_number, F.lit("number"))
-    staged = staged.withColumn("reject_reason", reason)
+    staged = staged.withColumns({
+        "_dep_t": F.when(eleven, at(7)),
+        "_taxi_t": F.when(eleven, at(8)),
+        "arr_text": F.when(eleven, at(9)).when(nine, at(7)),
+        "_dist_t": F.when(eleven, at(10)).when(nine, at(8)),
+    })
+
+    def number_or(name, empty_value):
+        text = F.col(name)
+        return F.when(text == "", F.lit(empty_value).cast("double")).otherwise(parse_plain_double(text))
+
+    staged = staged.withColumns({
+        "_dep": number_or("_dep_t", 0.0),
+        "_taxi": number_or("_taxi_t", 0.0),
+        "_arr": number_or("arr_text", None),
+        "_dist": parse_plain_double(F.col("_dist_t")),
+    })
+    bad_number = ((eleven & (F.col("_dep").isNull() | F.col("_taxi").isNull()))
+                  | ((F.col("arr_text") != "") & F.col("_arr").isNull())
+                  | F.col("_dist").isNull())
+    staged = staged.withColumn(
+        "reject_reason", F.when(~(eleven | nine), F.lit("fields")).when(bad_number, F.lit("number")))
     ok = F.col("reject_reason").isNull()
     cols = [
         "line_no", "received_ts",
-        F.when(ok, n).cast("int").alias("layout"),
+        F.when(ok, F.col("_n")).cast("int").alias("layout"),
         *[F.when(ok, at(i)).alias(name) for i, name in enumerate(TEXT_FIELDS)],
-        F.when(ok, dep).alias("dep_delay"),
-        F.when(ok, taxi).alias("taxi_out"),
-        F.when(ok, arr).alias("arr_delay_new"),
-        F.when(ok, dist).alias("distance"),
+        F.when(ok, F.col("_dep")).alias("dep_delay"),
+        F.when(ok, F.col("_taxi")).alias("taxi_out"),
+        F.when(ok, F.col("_arr")).alias("arr_delay_new"),
+        F.when(ok, F.col("_dist")).alias("distance"),
         "reject_reason",
     ]
+    if keep_line:
+        cols += [F.col(line), F.when(ok, F.col("arr_text")).alias("arr_text")]
     return staged.select(*cols)
 
 

@@ -17,25 +17,22 @@ def ingest_city_transfers(raw: DataFrame, line: str = "line") -> DataFrame:
     after the third are ignored. ``reject_reason`` is ``fields`` (fewer than three
     tokens), ``account`` or null.
     """
-    tokens = F.split(F.col(line), " ", -1)
-    n = token_count(tokens)
-    enough = n >= 3
-    src_tok = F.when(enough, F.get(tokens, 0))
-    tgt_tok = F.when(enough, F.get(tokens, 1))
-    src = parse_long(src_tok)
-    tgt = parse_long(tgt_tok)
+    staged = raw.withColumn("_tok", F.split(F.col(line), " ", -1))
+    tokens = F.col("_tok")
+    enough = token_count(tokens) >= 3
+    staged = staged.withColumns({
+        "source_token": F.when(enough, F.get(tokens, 0)),
+        "target_token": F.when(enough, F.get(tokens, 1)),
+        "amount": F.when(enough, F.coalesce(parse_long(F.get(tokens, 2)), F.lit(0).cast("bigint"))),
+        "_enough": enough,
+    })
+    staged = staged.withColumns({"source": parse_long(F.col("source_token")),
+                                 "target": parse_long(F.col("target_token"))})
+    src, tgt = F.col("source"), F.col("target")
     bad_account = src.isNull() | tgt.isNull() | (src == -1) | (tgt == -1)
-    reason = F.when(~enough, F.lit("fields")).when(bad_account, F.lit("account"))
-    return raw.select(
-        "offset_id", "city", "ingest_ts",
-        src_tok.alias("source_token"),
-        tgt_tok.alias("target_token"),
-        src.alias("source"),
-        tgt.alias("target"),
-        F.when(enough, F.coalesce(parse_long(F.get(tokens, 2)), F.lit(0).cast("bigint")))
-        .alias("amount"),
-        reason.alias("reject_reason"),
-    )
+    reason = F.when(~F.col("_enough"), F.lit("fields")).when(bad_account, F.lit("account"))
+    return staged.select("offset_id", "city", "ingest_ts", "source_token", "target_token",
+                         "source", "target", "amount", reason.alias("reject_reason"))
 
 
 def valid_transfers(parsed: DataFrame) -> DataFrame:
@@ -50,21 +47,26 @@ def ingest_fraud_feed(raw: DataFrame, line: str = "line") -> DataFrame:
     integers. Fields before the failing one keep their values, the failing one and
     all later ones are null. Fields after the fourth are ignored.
     """
-    fields = F.split(F.col(line), ";", -1)
+    staged = raw.withColumn("_fields", F.split(F.col(line), ";", -1))
+    fields = F.col("_fields")
     enough = token_count(fields) >= 4
-    ts = F.when(enough, parse_rfc3339(F.get(fields, 0)))
-    origin = F.when(enough, parse_int(F.get(fields, 1)))
-    target = F.when(enough, parse_int(F.get(fields, 2)))
-    amount = F.when(enough, parse_int(F.get(fields, 3)))
-    reason = (F.when(~enough, F.lit("fields"))
-              .when(ts.isNull(), F.lit("ts"))
-              .when(origin.isNull(), F.lit("origin"))
-              .when(target.isNull(), F.lit("target"))
-              .when(amount.isNull(), F.lit("amount")))
+    staged = staged.withColumns({
+        "_ts": F.when(enough, parse_rfc3339(F.get(fields, 0))),
+        "_origin": F.when(enough, parse_int(F.get(fields, 1))),
+        "_target": F.when(enough, parse_int(F.get(fields, 2))),
+        "_amount": F.when(enough, parse_int(F.get(fields, 3))),
+        "_enough": enough,
+    })
+    reason = (F.when(~F.col("_enough"), F.lit("fields"))
+              .when(F.col("_ts").isNull(), F.lit("ts"))
+              .when(F.col("_origin").isNull(), F.lit("origin"))
+              .when(F.col("_target").isNull(), F.lit("target"))
+              .when(F.col("_amount").isNull(), F.lit("amount")))
+    staged = staged.select("offset_id", "ingest_ts", F.col("_ts").alias("ts"),
+                           F.col("_origin").alias("origin"), F.col("_target").alias("target"),
+                           F.col("_amount").alias("amount"), reason.alias("reject_reason"))
     r = F.col("reject_reason")
-    return (raw.select("offset_id", "ingest_ts", ts.alias("ts"), origin.alias("origin"),
-                       target.alias("target"), amount.alias("amount"),
-                       reason.alias("reject_reason"))
+    return (staged
             .select("offset_id", "ingest_ts",
                     F.when(r.isNull() | r.isin("origin", "target", "amount"), F.col("ts")).alias("ts"),
                     F.when(r.isNull() | r.isin("target", "amount"), F.col("origin")).alias("origin"),
