@@ -79,12 +79,12 @@ def train_logistic(df: DataFrame, keys: list[str], dim: int, features: str = "fe
     stats = (data.groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("rows"),
                   *[F.sqrt(F.avg(x * x)).alias(f"s{i}") for i, x in enumerate(xs)]))
-    stats = cut_lineage(stats)
-    n_keys = stats.count()
-    if n_keys <= BROADCAST_KEYS:
-        out = _train_small(spark, data, stats, keys, dim, epochs, l1)
+    # At most BROADCAST_KEYS + 1 rows of the per-key table reach the driver.
+    head = stats.limit(BROADCAST_KEYS + 1).collect()
+    if len(head) <= BROADCAST_KEYS:
+        out = _train_small(spark, data, head, stats, keys, dim, epochs, l1)
     else:
-        out = _train_large(data, stats, keys, dim, epochs, l1)
+        out = _train_large(data, cut_lineage(stats), keys, dim, epochs, l1)
     data.unpersist()
     return out.drop("_all") if const_key else out
 
@@ -96,9 +96,8 @@ def _grad_columns(dim: int):
     return [F.avg(resid * x).alias(f"g{i}") for i, x in enumerate(xs)]
 
 
-def _train_small(spark, data: DataFrame, stats: DataFrame, keys: list[str], dim: int,
+def _train_small(spark, data: DataFrame, rows: list, stats: DataFrame, keys: list[str], dim: int,
                  epochs: int, l1: float) -> DataFrame:
-    rows = stats.collect()
     key_of = [tuple(r[k] for k in keys) for r in rows]
     scale = np.array([[r[f"s{i}"] or 0.0 for i in range(dim)] for r in rows], dtype=float)
     used = (scale > 0).sum(axis=1).clip(min=1)
@@ -122,7 +121,9 @@ def _train_small(spark, data: DataFrame, stats: DataFrame, keys: list[str], dim:
     final = spark.createDataFrame(
         [(*key_of[j], [float(x) for x in v[j]]) for j in range(len(rows))],
         T.StructType(key_schema.fields + [T.StructField("weights", T.ArrayType(T.DoubleType()))]))
-    return _with_loss(data, stats, final, keys, dim, broadcast=True)
+    counts = spark.createDataFrame([(*key_of[j], int(rows[j]["rows"])) for j in range(len(rows))],
+                                   T.StructType(key_schema.fields + [T.StructField("rows", T.LongType())]))
+    return _with_loss(data, counts, final, keys, dim, broadcast=True)
 
 
 def _train_large(data: DataFrame, stats: DataFrame, keys: list[str], dim: int, epochs: int,
