@@ -3,7 +3,9 @@
 Each series is numbered along its order (skew-safe running count), then cut into
 blocks of ``block_rows`` consecutive numbers. The ``size - 1`` rows before a block are
 copied into it as context, so a trailing frame of ``size`` rows is exact inside every
-block and a long series spreads over many tasks instead of one.
+block and a long series spreads over many tasks instead of one. Quartiles of the
+trailing frames are computed per block by one vectorised numpy sort of the
+sliding-window matrix; plain trailing lists stay JVM window functions.
 
 Quartiles use the ``p * (n + 1)`` position rule with linear interpolation, clamped to
 the ends; for a full buffer of 100 that is ``Q1 = x25 + 0.25 (x26 - x25)`` and
@@ -15,8 +17,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.functions.text import int_chunk
 from sluice.operators.running import running_aggregates
@@ -32,14 +38,9 @@ def number_rows(df: DataFrame, keys: list[str], order: str, out: str = "_rank",
                               position=out)
 
 
-def trailing_frame(df: DataFrame, keys: list[str], rank: str, size: int,
-                   aggs: dict[str, Column], block_rows: int = 100_000) -> DataFrame:
-    """Evaluate window aggregates over the ``size`` rows ending at each row.
-
-    ``rank`` must number the rows of each key 1, 2, 3, ... Rows are grouped into blocks
-    of ``block_rows`` ranks; the last ``size - 1`` rows of a block also go to the next
-    one as context and are dropped after the window.
-    """
+def _spread_blocks(df: DataFrame, rank: str, size: int, block_rows: int) -> DataFrame:
+    """Assign rows to blocks of ``block_rows`` ranks; the last ``size - 1`` rows of a
+    block are also copied into the next block, flagged as context."""
     if block_rows < size:
         raise ValueError("block_rows must be at least the frame size")
     r0 = F.col(rank) - 1
@@ -49,9 +50,20 @@ def trailing_frame(df: DataFrame, keys: list[str], rank: str, size: int,
                     F.array(F.struct(block.alias("b"), F.lit(False).alias("c")),
                             F.struct((block + 1).alias("b"), F.lit(True).alias("c"))))
     copies = copies.otherwise(F.array(F.struct(block.alias("b"), F.lit(False).alias("c"))))
-    spread = (df.withColumn("_copy", F.explode(copies))
-              .withColumn(_BLOCK, F.col("_copy.b")).withColumn(_CTX, F.col("_copy.c"))
-              .drop("_copy"))
+    return (df.withColumn("_copy", F.explode(copies))
+            .withColumn(_BLOCK, F.col("_copy.b")).withColumn(_CTX, F.col("_copy.c"))
+            .drop("_copy"))
+
+
+def trailing_frame(df: DataFrame, keys: list[str], rank: str, size: int,
+                   aggs: dict[str, Column], block_rows: int = 100_000) -> DataFrame:
+    """Evaluate window aggregates over the ``size`` rows ending at each row.
+
+    ``rank`` must number the rows of each key 1, 2, 3, ... Rows are grouped into blocks
+    of ``block_rows`` ranks; the last ``size - 1`` rows of a block also go to the next
+    one as context and are dropped after the window.
+    """
+    spread = _spread_blocks(df, rank, size, block_rows)
     w = (Window.partitionBy(*keys, _BLOCK).orderBy(rank)
          .rowsBetween(-(size - 1), Window.currentRow))
     out = spread
@@ -60,6 +72,53 @@ def trailing_frame(df: DataFrame, keys: list[str], rank: str, size: int,
     return out.filter(~F.col(_CTX)).drop(_BLOCK, _CTX)
 
 
+def _np_quantile(srt: np.ndarray, n: int, p: float) -> np.ndarray:
+    pos = p * (n + 1)
+    lo = math.floor(pos)
+    frac = pos - lo
+    if lo < 1:
+        return srt[:, 0]
+    if lo >= n:
+        return srt[:, n - 1]
+    return srt[:, lo - 1] + frac * (srt[:, lo] - srt[:, lo - 1])
+
+
+def _quartile_block(rank: str, value: str, size: int):
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(rank, kind="stable").reset_index(drop=True)
+        v = pdf[value].to_numpy(dtype=np.float64)
+        q1 = np.full(len(v), np.nan)
+        q3 = np.full(len(v), np.nan)
+        if len(v) >= size:
+            srt = np.sort(sliding_window_view(v, size), axis=1)
+            q1[size - 1:] = _np_quantile(srt, size, 0.25)
+            q3[size - 1:] = _np_quantile(srt, size, 0.75)
+        pdf["q1"] = q1
+        pdf["q3"] = q3
+        keep = ~pdf[_CTX].to_numpy(dtype=bool)
+        return pdf.loc[keep].drop(columns=[_BLOCK, _CTX])
+    return fn
+
+
+def trailing_quartiles(df: DataFrame, keys: list[str], rank: str, value: str, size: int = 100,
+                       block_rows: int = 50_000) -> DataFrame:
+    """Add ``q1`` and ``q3`` of the ``size`` values ending at each row (null until a key
+    has ``size`` rows). ``rank`` numbers each key's rows 1, 2, 3, ...
+
+    Each group handed to pandas is one block of one key, at most ``block_rows`` rows
+    plus ``size - 1`` context rows; inside it the quartiles of all windows come from one
+    vectorised sort of the sliding-window matrix.
+    """
+    spread = _spread_blocks(df.withColumn(value, F.col(value).cast("double")), rank, size,
+                            block_rows)
+    schema = T.StructType([f for f in spread.schema.fields if f.name not in (_BLOCK, _CTX)]
+                          + [T.StructField("q1", T.DoubleType()), T.StructField("q3", T.DoubleType())])
+    out = spread.groupBy(*keys, _BLOCK).applyInPandas(_quartile_block(rank, value, size), schema)
+    # pandas carries missing quartiles as NaN; they mean "buffer not full".
+    return (out.withColumn("q1", F.when(~F.isnan("q1"), F.col("q1")))
+            .withColumn("q3", F.when(~F.isnan("q3"), F.col("q3"))))
+
+
 def _at(sorted_values: Column, position: int) -> Column:
     return F.element_at(sorted_values, position)
 
@@ -80,22 +139,15 @@ def quartile(sorted_values: Column, n: int, p: float) -> Column:
 
 
 def rolling_quartiles(valid: DataFrame, keys: list[str], order: str, value: str,
-                      size: int = 100, block_rows: int = 100_000) -> DataFrame:
+                      size: int = 100, block_rows: int = 50_000) -> DataFrame:
     """Q1, Q3 and IQR of the last ``size`` values of each key, the current one included.
 
     ``valid`` holds only rows with a usable value. Until a key has ``size`` values the
-    three columns are null.
+    three columns are null. ``value`` keeps its type; quartiles are doubles.
     """
-    ranked = number_rows(valid, keys, order)
-    framed = trailing_frame(ranked, keys, "_rank", size,
-                            {"_buf": F.collect_list(F.col(value).cast("double"))}, block_rows)
-    full = F.size("_buf") == size
-    srt = F.array_sort("_buf")
-    return (framed
-            .withColumn("q1", F.when(full, quartile(srt, size, 0.25)))
-            .withColumn("q3", F.when(full, quartile(srt, size, 0.75)))
-            .withColumn("iqr", F.col("q3") - F.col("q1"))
-            .drop("_buf", "_rank"))
+    ranked = number_rows(valid.withColumn("_qv", F.col(value).cast("double")), keys, order)
+    framed = trailing_quartiles(ranked, keys, "_rank", "_qv", size, block_rows)
+    return framed.withColumn("iqr", F.col("q3") - F.col("q1")).drop("_rank", "_qv")
 
 
 def iqr_score(value: Column, iqr: Column, mild: float = 1.5, extreme: float = 3.0) -> Column:
@@ -177,14 +229,11 @@ def replayed_window_scores(readings: DataFrame, keys: list[str], order: str, val
         *keys, "firing", (F.col("_pos") + 1).cast("int").alias("position"),
         F.col("_e")[order].alias(order), F.col("_e")[value].alias(value),
         (F.col("_pb") + F.col("_e")["_vc"] - F.col("_base")).alias("_push"))
-    valid_rows = rows.filter(F.col(value).isNotNull())
-    framed_push = trailing_frame(valid_rows, keys, "_push", size,
-                                 {"_buf": F.collect_list(F.col(value).cast("double"))},
-                                 block_rows)
-    full = F.size("_buf") == size
-    srt = F.array_sort("_buf")
-    iqr = F.when(full, quartile(srt, size, 0.75) - quartile(srt, size, 0.25))
-    scored = framed_push.withColumn("score", iqr_score(F.col(value), iqr)).drop("_buf", "_push")
+    valid_rows = rows.filter(F.col(value).isNotNull()).withColumn("_qv", F.col(value).cast("double"))
+    framed_push = trailing_quartiles(valid_rows, keys, "_push", "_qv", size)
+    iqr = F.col("q3") - F.col("q1")
+    scored = (framed_push.withColumn("score", iqr_score(F.col(value), iqr))
+              .drop("q1", "q3", "_push", "_qv"))
     empty = (rows.filter(F.col(value).isNull()).drop("_push")
              .withColumn("score", F.lit(None).cast("double")))
     return scored.unionByName(empty)
