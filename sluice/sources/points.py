@@ -12,12 +12,14 @@ def ingest_points(raw: DataFrame, line: str = "line") -> DataFrame:
     """Parse ``"epoch_ms,key,value"`` messages into ``(ts, key, value)``.
 
     ``reject_reason`` is ``fields`` unless there are exactly three comma-separated
-    fields, ``ts`` unless the first is a 64-bit integer, ``value`` unless the third is
+    fields, ``ts`` unless the first is a 64-bit integer within the timestamp range, ``value`` unless the third is
     a finite decimal number; rejected rows carry null ts, key and value.
     """
     fields = F.split(F.col(line), ",", -1)
     three = token_count(fields) == 3
     ms = parse_long(F.get(fields, 0))
+    # Epoch milliseconds beyond the timestamp range cannot become a time.
+    ms = F.when(F.abs(ms) <= F.lit(9_223_372_036_854_775), ms)
     value = parse_finite_double(F.get(fields, 2))
     reason = (F.when(~three, F.lit("fields"))
               .when(ms.isNull(), F.lit("ts"))
