@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from sluice.functions.text import parse_int, parse_long, parse_rfc3339, token_count
 
 
-def ingest_city_transfers(raw: DataFrame, line: str = "line") -> DataFrame:
+def ingest_city_transfers(raw: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse ``"source target amount"`` messages, one output row per input row.
 
     Tokens are split at every single space with no trimming, so a double space or a
     trailing carriage return spoils a token. Source and target must be integer tokens
     other than -1 (``0042`` is account 42); a non-integer amount counts as 0; tokens
     after the third are ignored. ``reject_reason`` is ``fields`` (fewer than three
-    tokens), ``account`` or null.
+    tokens), ``account`` or null. Columns in ``keep`` are passed through.
     """
     staged = raw.withColumn("_tok", F.split(F.col(line), " ", -1))
     tokens = F.col("_tok")
@@ -32,7 +32,7 @@ def ingest_city_transfers(raw: DataFrame, line: str = "line") -> DataFrame:
     bad_account = src.isNull() | tgt.isNull() | (src == -1) | (tgt == -1)
     reason = F.when(~F.col("_enough"), F.lit("fields")).when(bad_account, F.lit("account"))
     return staged.select("offset_id", "city", "ingest_ts", "source_token", "target_token",
-                         "source", "target", "amount", reason.alias("reject_reason"))
+                         "source", "target", "amount", reason.alias("reject_reason"), *keep)
 
 
 def valid_transfers(parsed: DataFrame) -> DataFrame:
@@ -40,12 +40,13 @@ def valid_transfers(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reject_reason").isNull())
 
 
-def ingest_fraud_feed(raw: DataFrame, line: str = "line") -> DataFrame:
+def ingest_fraud_feed(raw: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse ``"ts;origin;target;amount"`` lines, marking the first field that fails.
 
     The time is an RFC 3339 instant converted to UTC; accounts and amount are 32-bit
     integers. Fields before the failing one keep their values, the failing one and
-    all later ones are null. Fields after the fourth are ignored.
+    all later ones are null. Fields after the fourth are ignored. Columns in ``keep``
+    are passed through.
     """
     staged = raw.withColumn("_fields", F.split(F.col(line), ";", -1))
     fields = F.col("_fields")
@@ -64,7 +65,7 @@ def ingest_fraud_feed(raw: DataFrame, line: str = "line") -> DataFrame:
               .when(F.col("_amount").isNull(), F.lit("amount")))
     staged = staged.select("offset_id", "ingest_ts", F.col("_ts").alias("ts"),
                            F.col("_origin").alias("origin"), F.col("_target").alias("target"),
-                           F.col("_amount").alias("amount"), reason.alias("reject_reason"))
+                           F.col("_amount").alias("amount"), reason.alias("reject_reason"), *keep)
     r = F.col("reject_reason")
     return (staged
             .select("offset_id", "ingest_ts",
@@ -72,4 +73,4 @@ def ingest_fraud_feed(raw: DataFrame, line: str = "line") -> DataFrame:
                     F.when(r.isNull() | r.isin("target", "amount"), F.col("origin")).alias("origin"),
                     F.when(r.isNull() | (r == "amount"), F.col("target")).alias("target"),
                     F.when(r.isNull(), F.col("amount")).alias("amount"),
-                    "reject_reason"))
+                    "reject_reason", *keep))
