@@ -78,3 +78,14 @@ def time_chunk(ts: Column, seconds: int) -> Column:
 def int_chunk(value: Column, width: int) -> Column:
     """Number of the block of ``width`` consecutive integers that holds ``value``."""
     return F.floor(value / F.lit(width)).cast("bigint")
+
+
+def select_once(df, columns: list) -> "DataFrame":
+    """Select ``columns`` so that each is computed once per row.
+
+    A filter on a derived column is normally pushed below the projection and inlines
+    the column's whole expression, so parsers full of regular expressions are
+    evaluated twice and generate oversized code. Emitting the row through a
+    one-element ``inline`` keeps later filters above the projection.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))

@@ -30,12 +30,20 @@ def hash_slot(name: str, value: Column, dim: int) -> Column:
     return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"), F.lit(dim))
 
 
-def hashed_features(categorical: dict[str, Column], numeric: list[Column], dim: int = 6) -> Column:
-    """``dim`` hashed category counts, a bias of 1.0, then the numeric values."""
-    slots = [hash_slot(name, value, dim) for name, value in categorical.items()]
-    counts = [reduce(lambda a, b: a + b, [F.when(s == i, F.lit(1.0)).otherwise(F.lit(0.0))
-                                          for s in slots]) for i in range(dim)]
-    return F.array(*counts, F.lit(1.0), *[n.cast("double") for n in numeric])
+def with_hashed_features(df: DataFrame, categorical: dict[str, Column], numeric: list[Column],
+                         dim: int = 6, out: str = "features") -> DataFrame:
+    """Add ``out``: ``dim`` hashed category counts, a bias of 1.0, then the numbers.
+
+    Slots are computed once per row in their own projection; the counts then only
+    compare small integers.
+    """
+    names = [f"_slot{i}" for i in range(len(categorical))]
+    staged = df.withColumns({n: hash_slot(name, value, dim)
+                             for n, (name, value) in zip(names, categorical.items())})
+    counts = [reduce(lambda a, b: a + b, [F.when(F.col(n) == i, F.lit(1.0)).otherwise(F.lit(0.0))
+                                          for n in names]) for i in range(dim)]
+    vector = F.array(*counts, F.lit(1.0), *[c.cast("double") for c in numeric])
+    return staged.withColumn(out, vector).drop(*names)
 
 
 def _dot(weights: list[Column], xs: list[Column]) -> Column:

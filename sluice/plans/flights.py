@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sluice.functions.render import flight_prediction_text
 from sluice.operators.asof import asof_latest
 from sluice.operators.batches import assign_batches
-from sluice.operators.models import auc_per_key, hashed_features, predict, train_logistic
+from sluice.operators.models import auc_per_key, predict, train_logistic, with_hashed_features
 from sluice.operators.sampling import first_n_per_key, ordered_split, seeded_sample_per_key
 from sluice.sources.changelog import latest_by_key
 from sluice.sources.flights import (ALLOWED_ORIGINS, accepted, allowed_origin_flights,
@@ -128,11 +128,12 @@ def split_flights_per_origin(spark: SparkSession, data_dir: str,
 def features_of(flights: DataFrame) -> DataFrame:
     """Hashed weekday, carrier, origin and destination, bias, scaled distance, departure
     delay and taxi time, with the on-time label."""
-    x = hashed_features({"DAY_OF_WEEK": F.col("day_of_week"), "UNIQUE_CARRIER": F.col("carrier"),
-                         "ORIGIN": F.col("origin"), "DEST": F.col("dest")},
-                        [F.col("distance") / 100000.0, F.coalesce("dep_delay", F.lit(0.0)),
-                         F.coalesce("taxi_out", F.lit(0.0))], HASH_SLOTS)
-    return flights.withColumn("features", x).withColumn("label", _label())
+    feats = with_hashed_features(
+        flights, {"DAY_OF_WEEK": F.col("day_of_week"), "UNIQUE_CARRIER": F.col("carrier"),
+                  "ORIGIN": F.col("origin"), "DEST": F.col("dest")},
+        [F.col("distance") / 100000.0, F.coalesce("dep_delay", F.lit(0.0)),
+         F.coalesce("taxi_out", F.lit(0.0))], HASH_SLOTS)
+    return feats.withColumn("label", _label())
 
 
 def flight_feature_hashing(spark: SparkSession, data_dir: str) -> DataFrame:

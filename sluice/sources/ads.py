@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.functions.text import select_once
+
 # The fields of a car ad, in their published order.
 AD_FIELDS = ["country", "uniqueId", "urlAnonymized", "make", "model", "year", "mileage",
              "price", "doors", "fuel", "carType", "transmission", "color", "region", "city",
@@ -40,8 +42,8 @@ def parse_ads(raw: DataFrame, line: str = "line", fields: list[str] | None = Non
               .when(bad_type, F.lit("type")))
     staged = staged.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
-    return staged.select(
-        *[c for c in raw.columns if c != line],
+    return select_once(staged, [
+        *[F.col(c) for c in raw.columns if c != line],
         *[F.when(ok, F.expr(f"variant_get(_json, '$.{f}', 'string')")).alias(f) for f in fields],
-        "reject_reason",
-    )
+        F.col("reject_reason"),
+    ])

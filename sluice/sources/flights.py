@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.text import parse_plain_double, token_count
+from sluice.functions.text import parse_plain_double, select_once, token_count
 
 # Origin airports that carry models: the fifteen busiest, as listed by the feed's owners.
 ALLOWED_ORIGINS = ["SLC", "SEA", "EWR", "MCO", "BOS", "CLT", "LAS", "PHX", "SFO", "IAH",
@@ -76,7 +76,7 @@ def ingest_flights(raw: DataFrame, line: str = "line", keep_line: bool = False)
     ]
     if keep_line:
         cols += [F.col(line), F.when(ok, F.col("arr_text")).alias("arr_text")]
-    return staged.select(*cols)
+    return select_once(staged, [F.col(c) if isinstance(c, str) else c for c in cols])
 
 
 def accepted(flights: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.text import parse_finite_double, parse_long, token_count
+from sluice.functions.text import parse_finite_double, parse_long, select_once, token_count
 
 
 def ingest_points(raw: DataFrame, line: str = "line") -> DataFrame:
@@ -25,13 +25,13 @@ def ingest_points(raw: DataFrame, line: str = "line") -> DataFrame:
               .when(ms.isNull(), F.lit("ts"))
               .when(value.isNull(), F.lit("value")))
     ok = reason.isNull()
-    return raw.select(
-        "offset_id",
+    return select_once(raw, [
+        F.col("offset_id"),
         F.when(ok, F.timestamp_millis(ms)).alias("ts"),
         F.when(ok, F.get(fields, 1)).alias("key"),
         F.when(ok, value).alias("value"),
         reason.alias("reject_reason"),
-    )
+    ])
 
 
 def ingest_controls(raw: DataFrame, line: str = "line") -> DataFrame:
@@ -45,9 +45,9 @@ def ingest_controls(raw: DataFrame, line: str = "line") -> DataFrame:
     amp = parse_finite_double(F.get(tokens, 1))
     reason = F.when(~two, F.lit("fields")).when(amp.isNull(), F.lit("amplitude"))
     ok = reason.isNull()
-    return raw.select(
-        "offset_id", "received_ts",
+    return select_once(raw, [
+        F.col("offset_id"), F.col("received_ts"),
         F.when(ok, F.get(tokens, 0)).alias("key"),
         F.when(ok, amp).alias("amplitude"),
         reason.alias("reject_reason"),
-    )
+    ])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.text import parse_int, parse_long, parse_rfc3339, token_count
+from sluice.functions.text import parse_int, parse_long, parse_rfc3339, select_once, token_count
 
 
 def ingest_city_transfers(raw: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -31,8 +31,9 @@ def ingest_city_transfers(raw: DataFrame, line: str = "line", keep: tuple[str, .
     src, tgt = F.col("source"), F.col("target")
     bad_account = src.isNull() | tgt.isNull() | (src == -1) | (tgt == -1)
     reason = F.when(~F.col("_enough"), F.lit("fields")).when(bad_account, F.lit("account"))
-    return staged.select("offset_id", "city", "ingest_ts", "source_token", "target_token",
-                         "source", "target", "amount", reason.alias("reject_reason"), *keep)
+    return select_once(staged, [F.col(c) for c in ("offset_id", "city", "ingest_ts", "source_token",
+                                                   "target_token", "source", "target", "amount")]
+                       + [reason.alias("reject_reason"), *[F.col(k) for k in keep]])
 
 
 def valid_transfers(parsed: DataFrame) -> DataFrame:
@@ -67,10 +68,10 @@ def ingest_fraud_feed(raw: DataFrame, line: str = "line", keep: tuple[str, ...]
                            F.col("_origin").alias("origin"), F.col("_target").alias("target"),
                            F.col("_amount").alias("amount"), reason.alias("reject_reason"), *keep)
     r = F.col("reject_reason")
-    return (staged
-            .select("offset_id", "ingest_ts",
-                    F.when(r.isNull() | r.isin("origin", "target", "amount"), F.col("ts")).alias("ts"),
-                    F.when(r.isNull() | r.isin("target", "amount"), F.col("origin")).alias("origin"),
-                    F.when(r.isNull() | (r == "amount"), F.col("target")).alias("target"),
-                    F.when(r.isNull(), F.col("amount")).alias("amount"),
-                    "reject_reason", *keep))
+    return select_once(staged, [
+        F.col("offset_id"), F.col("ingest_ts"),
+        F.when(r.isNull() | r.isin("origin", "target", "amount"), F.col("ts")).alias("ts"),
+        F.when(r.isNull() | r.isin("target", "amount"), F.col("origin")).alias("origin"),
+        F.when(r.isNull() | (r == "amount"), F.col("target")).alias("target"),
+        F.when(r.isNull(), F.col("amount")).alias("amount"),
+        r.alias("reject_reason"), *[F.col(k) for k in keep]])
