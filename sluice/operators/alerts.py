@@ -11,7 +11,7 @@ from sluice.operators.running import running_aggregates
 
 def running_pair_totals(transfers: DataFrame, keys: list[str], order: list[str],
                         amount: str = "amount", total: str = "total",
-                        chunk: Column | None = None, chunk_seconds: int = 3600) -> DataFrame:
+                        chunk: Column | None = None, chunk_seconds: int = 60) -> DataFrame:
     """Cumulative ``amount`` per directed pair up to and including each row.
 
     One output row per input row. The order is cut into ``chunk_seconds`` buckets of its

@@ -21,7 +21,7 @@ def _order_struct(cols: list[str], width: int):
 
 def asof_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
                 left_order: list[str], right_order: list[str], values: list[str],
-                out: str = "asof", chunk_seconds: int = 3600) -> DataFrame:
+                out: str = "asof", chunk_seconds: int = 60) -> DataFrame:
     """Attach ``out`` = struct of ``values`` from the last right row with the same
     ``key`` at or before each left row (null when there is none).
 
@@ -42,13 +42,21 @@ def asof_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, rig
     merged = l.unionByName(r.select(*l.columns)).withColumn("_chunk", time_chunk(F.col("_t"), chunk_seconds))
     line = F.struct("_t", "_side", "_o")
 
-    per_chunk = (merged.groupBy("_k", "_chunk")
-                 .agg(F.max_by(F.when(F.col("_side") == 0, F.struct(line.alias("p"), F.col("_val").alias("v"))),
-                               F.when(F.col("_side") == 0, line)).alias("_last")))
-    earlier = (Window.partitionBy("_k").orderBy("_chunk")
+    # Per chunk, the last right value: aggregated over the right side only, then
+    # merged with the chunks the left side occupies (a hash aggregate of keys).
+    right_last = (r.withColumn("_chunk", time_chunk(F.col("_t"), chunk_seconds))
+                  .groupBy("_k", "_chunk")
+                  .agg(F.max_by(F.col("_val"), line).alias("_last")))
+    left_chunks = (l.select("_k", time_chunk(F.col("_t"), chunk_seconds).alias("_chunk"))
+                   .distinct()
+                   .withColumn("_last", F.lit(None).cast(right_last.schema["_last"].dataType))
+                   .withColumn("_left", F.lit(True)))
+    per_chunk = right_last.withColumn("_left", F.lit(False)).unionByName(left_chunks)
+    # A chunk's marker row sorts before its right row, so it carries only earlier chunks.
+    earlier = (Window.partitionBy("_k").orderBy("_chunk", F.col("_left").desc())
                .rowsBetween(Window.unboundedPreceding, -1))
-    carry = per_chunk.select("_k", "_chunk",
-                             F.last(F.col("_last.v"), ignorenulls=True).over(earlier).alias("_carry"))
+    carry = (per_chunk.withColumn("_carry", F.last(F.col("_last"), ignorenulls=True).over(earlier))
+             .filter(F.col("_left")).select("_k", "_chunk", "_carry"))
     # Within a chunk: the last right value so far, else the carried one.
     within = (Window.partitionBy("_k", "_chunk").orderBy("_t", "_side", "_o")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -74,8 +74,8 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[Column | str]
         out = out.withColumn(name, F.sum(src).over(upto) + F.col(f"_os_{name}"))
     for name in key_first:
         out = out.withColumn(name, F.col(f"_of_{name}"))
-    drop = [c for c in out.columns if c.startswith("_o") or c in (_KEY, _CHUNK)]
-    return out.drop(*drop)
+    carried = ["_on", *[f"_os_{n}" for n in sums], *[f"_of_{n}" for n in key_first]]
+    return out.drop(*carried, _KEY, _CHUNK)
 
 
 def prefix_max_before(df: DataFrame, value: str, order: str, chunk: Column,

@@ -18,8 +18,9 @@ from sluice.operators.ordering import flag_late, release_rank, watermark_before
 from sluice.sources.tables import read_table
 
 DELAY_MS = 30_000
-# Release ranks are finished within hour-long slices of event time.
-RANK_CHUNK_MS = 3_600_000
+# Release ranks are finished within 10-second slices of event time.
+RANK_CHUNK_MS = 10_000
+HOUR_MS = 3_600_000
 
 
 def events_with_watermark(spark: SparkSession, data_dir: str, delay_ms: int = DELAY_MS) -> DataFrame:
@@ -57,7 +58,7 @@ def reorder_events_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_event_rate_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and late events per source and hour of event time."""
     marked = events_with_watermark(spark, data_dir)
-    hour = F.timestamp_millis(F.floor(F.col("time_ms") / RANK_CHUNK_MS).cast("bigint") * RANK_CHUNK_MS)
+    hour = F.timestamp_millis(F.floor(F.col("time_ms") / HOUR_MS).cast("bigint") * HOUR_MS)
     return (marked.groupBy("source_id", hour.alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("events"),
                  F.sum(F.col("is_late").cast("bigint")).alias("late"))

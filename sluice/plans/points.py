@@ -24,6 +24,8 @@ from sluice.sources.tables import read_table
 
 CYCLE_STEPS = 10
 LATE_DELAY_MS = 1000
+# Width of the time slices that split a key's series across tasks.
+CHUNK_SECONDS = 60
 
 
 def ingest_sensor_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +74,7 @@ def point_cycle_phase(spark: SparkSession, data_dir: str, steps: int = CYCLE_STE
     """Position of each point in a repeating cycle of ``steps`` along its key's series."""
     pts = accepted_points(spark, data_dir)
     numbered = running_aggregates(pts, ["key"], ["ts", "offset_id"],
-                                  time_chunk(F.col("ts"), 3600), position="_pos")
+                                  time_chunk(F.col("ts"), CHUNK_SECONDS), position="_pos")
     return numbered.select("offset_id", "key", "ts", (F.col("_pos") - 1).alias("n"),
                            cycle_phase(F.col("_pos") - 1, steps).alias("phase"))
 

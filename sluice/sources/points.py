@@ -15,22 +15,26 @@ def ingest_points(raw: DataFrame, line: str = "line") -> DataFrame:
     fields, ``ts`` unless the first is a 64-bit integer within the timestamp range, ``value`` unless the third is
     a finite decimal number; rejected rows carry null ts, key and value.
     """
-    fields = F.split(F.col(line), ",", -1)
-    three = token_count(fields) == 3
+    staged = raw.withColumn("_f", F.split(F.col(line), ",", -1))
+    fields = F.col("_f")
     ms = parse_long(F.get(fields, 0))
     # Epoch milliseconds beyond the timestamp range cannot become a time.
-    ms = F.when(F.abs(ms) <= F.lit(9_223_372_036_854_775), ms)
-    value = parse_finite_double(F.get(fields, 2))
-    reason = (F.when(~three, F.lit("fields"))
-              .when(ms.isNull(), F.lit("ts"))
-              .when(value.isNull(), F.lit("value")))
-    ok = reason.isNull()
-    return select_once(raw, [
+    staged = staged.withColumns({
+        "_three": token_count(fields) == 3,
+        "_ms": F.when(F.abs(ms) <= F.lit(9_223_372_036_854_775), ms),
+        "_value": parse_finite_double(F.get(fields, 2)),
+    })
+    reason = (F.when(~F.col("_three"), F.lit("fields"))
+              .when(F.col("_ms").isNull(), F.lit("ts"))
+              .when(F.col("_value").isNull(), F.lit("value")))
+    staged = staged.withColumn("_reason", reason)
+    ok = F.col("_reason").isNull()
+    return select_once(staged, [
         F.col("offset_id"),
-        F.when(ok, F.timestamp_millis(ms)).alias("ts"),
+        F.when(ok, F.timestamp_millis(F.col("_ms"))).alias("ts"),
         F.when(ok, F.get(fields, 1)).alias("key"),
-        F.when(ok, value).alias("value"),
-        reason.alias("reject_reason"),
+        F.when(ok, F.col("_value")).alias("value"),
+        F.col("_reason").alias("reject_reason"),
     ])
 
 
@@ -40,14 +44,16 @@ def ingest_controls(raw: DataFrame, line: str = "line") -> DataFrame:
     Anything but exactly two tokens is ``fields``; a second token that is not a finite
     decimal number is ``amplitude``. Keys keep their case.
     """
-    tokens = F.split(F.col(line), " ", -1)
-    two = token_count(tokens) == 2
-    amp = parse_finite_double(F.get(tokens, 1))
-    reason = F.when(~two, F.lit("fields")).when(amp.isNull(), F.lit("amplitude"))
-    ok = reason.isNull()
-    return select_once(raw, [
+    staged = raw.withColumn("_tok", F.split(F.col(line), " ", -1))
+    tokens = F.col("_tok")
+    staged = staged.withColumns({"_two": token_count(tokens) == 2,
+                                 "_amp": parse_finite_double(F.get(tokens, 1))})
+    staged = staged.withColumn("_reason", F.when(~F.col("_two"), F.lit("fields"))
+                               .when(F.col("_amp").isNull(), F.lit("amplitude")))
+    ok = F.col("_reason").isNull()
+    return select_once(staged, [
         F.col("offset_id"), F.col("received_ts"),
         F.when(ok, F.get(tokens, 0)).alias("key"),
-        F.when(ok, amp).alias("amplitude"),
-        reason.alias("reject_reason"),
+        F.when(ok, F.col("_amp")).alias("amplitude"),
+        F.col("_reason").alias("reject_reason"),
     ])
