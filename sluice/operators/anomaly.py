@@ -86,13 +86,19 @@ def _np_quantile(srt: np.ndarray, n: int, p: float) -> np.ndarray:
 def _quartile_block(rank: str, value: str, size: int):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(rank, kind="stable").reset_index(drop=True)
-        v = pdf[value].to_numpy(dtype=np.float64)
-        q1 = np.full(len(v), np.nan)
-        q3 = np.full(len(v), np.nan)
+        raw = pdf[value].to_numpy(dtype=np.float64)
+        valid = ~np.isnan(raw)
+        v = raw[valid]
+        q1v = np.full(len(v), np.nan)
+        q3v = np.full(len(v), np.nan)
         if len(v) >= size:
             srt = np.sort(sliding_window_view(v, size), axis=1)
-            q1[size - 1:] = _np_quantile(srt, size, 0.25)
-            q3[size - 1:] = _np_quantile(srt, size, 0.75)
+            q1v[size - 1:] = _np_quantile(srt, size, 0.25)
+            q3v[size - 1:] = _np_quantile(srt, size, 0.75)
+        q1 = np.full(len(raw), np.nan)
+        q3 = np.full(len(raw), np.nan)
+        q1[valid] = q1v
+        q3[valid] = q3v
         pdf["q1"] = q1
         pdf["q3"] = q3
         keep = ~pdf[_CTX].to_numpy(dtype=bool)
@@ -103,7 +109,9 @@ def _quartile_block(rank: str, value: str, size: int):
 def trailing_quartiles(df: DataFrame, keys: list[str], rank: str, value: str, size: int = 100,
                        block_rows: int = 50_000) -> DataFrame:
     """Add ``q1`` and ``q3`` of the ``size`` values ending at each row (null until a key
-    has ``size`` rows). ``rank`` numbers each key's rows 1, 2, 3, ...
+    has ``size`` values). ``rank`` numbers each key's valued rows 1, 2, 3, ...; rows
+    without a value may ride along with the rank of the valued row before them (0 for
+    none) and take no slot.
 
     Each group handed to pandas is one block of one key, at most ``block_rows`` rows
     plus ``size - 1`` context rows; inside it the quartiles of all windows come from one
@@ -138,16 +146,22 @@ def quartile(sorted_values: Column, n: int, p: float) -> Column:
     return x_lo + F.lit(frac) * (_at(sorted_values, lo + 1) - x_lo)
 
 
-def rolling_quartiles(valid: DataFrame, keys: list[str], order: str, value: str,
+def rolling_quartiles(readings: DataFrame, keys: list[str], order: str, value: str,
                       size: int = 100, block_rows: int = 50_000) -> DataFrame:
     """Q1, Q3 and IQR of the last ``size`` values of each key, the current one included.
 
-    ``valid`` holds only rows with a usable value. Until a key has ``size`` values the
-    three columns are null. ``value`` keeps its type; quartiles are doubles.
+    Rows without a value pass through with null quartiles and take no slot. Until a
+    key has ``size`` values the three columns are null. Quartiles are doubles.
     """
-    ranked = number_rows(valid.withColumn("_qv", F.col(value).cast("double")), keys, order)
-    framed = trailing_quartiles(ranked, keys, "_rank", "_qv", size, block_rows)
-    return framed.withColumn("iqr", F.col("q3") - F.col("q1")).drop("_rank", "_qv")
+    valued = F.col(value).isNotNull() & ~F.isnan(F.col(value))
+    ranked = running_aggregates(readings.withColumn("_qv", F.col(value).cast("double"))
+                                .withColumn("_one", valued.cast("bigint")),
+                                keys, [order], int_chunk(F.col(order), 1_000_000),
+                                sums={"_rank": "_one"}, position=None)
+    framed = trailing_quartiles(ranked.drop("_one"), keys, "_rank", "_qv", size, block_rows)
+    return (framed.withColumn("q1", F.when(valued, F.col("q1")))
+            .withColumn("q3", F.when(valued, F.col("q3")))
+            .withColumn("iqr", F.col("q3") - F.col("q1")).drop("_rank", "_qv"))
 
 
 def iqr_score(value: Column, iqr: Column, mild: float = 1.5, extreme: float = 3.0) -> Column:
@@ -173,15 +187,11 @@ def tukey_score(value: Column, q1: Column, q3: Column, iqr: Column,
 
 
 def score_readings(readings: DataFrame, keys: list[str], order: str, value: str = "value",
-                   size: int = 100, block_rows: int = 100_000) -> DataFrame:
+                   size: int = 100, block_rows: int = 50_000) -> DataFrame:
     """Every reading with ``score``; readings without a value keep a null score and
-    take no slot in the buffer."""
-    valid = readings.filter(F.col(value).isNotNull())
-    scored = rolling_quartiles(valid, keys, order, value, size, block_rows)
-    scored = scored.withColumn("score", iqr_score(F.col(value), F.col("iqr"))).drop("q1", "q3", "iqr")
-    empty = (readings.filter(F.col(value).isNull())
-             .withColumn("score", F.lit(None).cast("double")))
-    return scored.unionByName(empty)
+    take no slot in the buffer. One pass: null readings ride along with the rest."""
+    scored = rolling_quartiles(readings, keys, order, value, size, block_rows)
+    return scored.withColumn("score", iqr_score(F.col(value), F.col("iqr"))).drop("q1", "q3", "iqr")
 
 
 def count_windows(readings: DataFrame, keys: list[str], order: str, value: str,

@@ -67,12 +67,12 @@ def test_trailing_windows_match_brute_force(spark, values):
     for i in range(len(values)):
         expect = [None if v is None else float(v) for v in values[max(0, i - size + 1):i + 1]]
         assert windows[i] == expect
-    valid = df.filter(F.col("value").isNotNull())
     got = {r["line_no"]: (r["q1"], r["q3"]) for r in
-           rolling_quartiles(valid, ["k"], "line_no", "value", size, block_rows=7).collect()}
+           rolling_quartiles(df, ["k"], "line_no", "value", size, block_rows=7).collect()}
     buf = []
     for i, v in enumerate(values):
         if v is None:
+            assert got[i] == (None, None)
             continue
         buf = (buf + [float(v)])[-size:]
         want = (quantile(sorted(buf), 0.25), quantile(sorted(buf), 0.75)) if len(buf) == size else (None, None)
