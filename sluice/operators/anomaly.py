@@ -4,8 +4,9 @@ Each series is numbered along its order (skew-safe running count), then cut into
 blocks of ``block_rows`` consecutive numbers. The ``size - 1`` rows before a block are
 copied into it as context, so a trailing frame of ``size`` rows is exact inside every
 block and a long series spreads over many tasks instead of one. Quartiles of the
-trailing frames are computed per block by one vectorised numpy sort of the
-sliding-window matrix; plain trailing lists stay JVM window functions.
+trailing frames are computed per block from the sliding-window matrix with numpy
+(only the needed order statistics are placed); plain trailing lists stay JVM window
+functions.
 
 Quartiles use the ``p * (n + 1)`` position rule with linear interpolation, clamped to
 the ends; for a full buffer of 100 that is ``Q1 = x25 + 0.25 (x26 - x25)`` and
@@ -83,6 +84,25 @@ def _np_quantile(srt: np.ndarray, n: int, p: float) -> np.ndarray:
     return srt[:, lo - 1] + frac * (srt[:, lo] - srt[:, lo - 1])
 
 
+def _order_stat_indices(n: int, probs=(0.25, 0.75)) -> list[int]:
+    """0-based sorted positions the ``p * (n + 1)`` rule reads for ``probs``."""
+    idx = set()
+    for p in probs:
+        lo = math.floor(p * (n + 1))
+        idx.update(i for i in (lo - 1, lo) if 0 <= i < n)
+    return sorted(idx) or [0]
+
+
+def window_quartiles(windows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Q1 and Q3 of each row of a ``(rows, n)`` window matrix.
+
+    Only the few order statistics the position rule reads are placed (``np.partition``),
+    which is linear per window instead of a full sort.
+    """
+    part = np.partition(windows, _order_stat_indices(n), axis=1)
+    return _np_quantile(part, n, 0.25), _np_quantile(part, n, 0.75)
+
+
 def _quartile_block(rank: str, value: str, size: int):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(rank, kind="stable").reset_index(drop=True)
@@ -92,9 +112,7 @@ def _quartile_block(rank: str, value: str, size: int):
         q1v = np.full(len(v), np.nan)
         q3v = np.full(len(v), np.nan)
         if len(v) >= size:
-            srt = np.sort(sliding_window_view(v, size), axis=1)
-            q1v[size - 1:] = _np_quantile(srt, size, 0.25)
-            q3v[size - 1:] = _np_quantile(srt, size, 0.75)
+            q1v[size - 1:], q3v[size - 1:] = window_quartiles(sliding_window_view(v, size), size)
         q1 = np.full(len(raw), np.nan)
         q3 = np.full(len(raw), np.nan)
         q1[valid] = q1v
@@ -115,7 +133,7 @@ def trailing_quartiles(df: DataFrame, keys: list[str], rank: str, value: str, si
 
     Each group handed to pandas is one block of one key, at most ``block_rows`` rows
     plus ``size - 1`` context rows; inside it the quartiles of all windows come from one
-    vectorised sort of the sliding-window matrix.
+    vectorised partition of the sliding-window matrix.
     """
     spread = _spread_blocks(df.withColumn(value, F.col(value).cast("double")), rank, size,
                             block_rows)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sluice.operators.anomaly import _np_quantile
+from sluice.operators.anomaly import window_quartiles
 from sluice.sinks.index import index_documents
 from sluice.sources.sheet import melt_sensors, type_readings
 from sluice.streaming.common import batch_writer, drain, read_feed_stream
@@ -44,8 +44,8 @@ def _scorer(size: int, mild: float, extreme: float):
         series = np.concatenate([tail, values])
         scores = np.full(len(values), np.nan)
         if len(series) >= size:
-            srt = np.sort(sliding_window_view(series, size), axis=1)
-            iqr = _np_quantile(srt, size, 0.75) - _np_quantile(srt, size, 0.25)
+            q1, q3 = window_quartiles(sliding_window_view(series, size), size)
+            iqr = q3 - q1
             # Window j ends at series index j + size - 1; batch value i is at len(tail) + i.
             ends = np.arange(len(values)) + len(tail) - (size - 1)
             ok = ends >= 0
