@@ -55,16 +55,17 @@ def window_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often and how strongly each pair's windows alerted."""
+    """How often and how strongly each pair's windows alerted, from one aggregation over
+    the alerts' evidence."""
     alerts = window_fraud_alerts(spark, data_dir)
-    per_pair = (alerts.groupBy(*PAIR)
-                .agg(F.count(F.lit(1)).alias("alerts"),
-                     F.min("window_start").alias("first_window"),
-                     F.max("window_start").alias("last_window"),
-                     F.max("amount").alias("max_amount")))
-    transfers = (alerts.select(*PAIR, F.explode("transfers.offset_id").alias("offset_id"))
-                 .groupBy(*PAIR).agg(F.count_distinct("offset_id").alias("distinct_transfers")))
-    return per_pair.join(transfers, PAIR, "inner")
+    evidence = alerts.select(*PAIR, "window_start", "amount",
+                             F.explode("transfers.offset_id").alias("offset_id"))
+    return (evidence.groupBy(*PAIR)
+            .agg(F.count_distinct("window_start").alias("alerts"),
+                 F.min("window_start").alias("first_window"),
+                 F.max("window_start").alias("last_window"),
+                 F.max("amount").alias("max_amount"),
+                 F.count_distinct("offset_id").alias("distinct_transfers")))
 
 
 def fraud_late_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
