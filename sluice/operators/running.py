@@ -49,7 +49,9 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[Column | str]
 
     chunk_aggs = [F.count(F.lit(1)).alias("_cn")]
     chunk_aggs += [F.sum(src).alias(f"_cs_{name}") for name, src in sums.items()]
-    chunk_aggs += [F.min_by(F.col(src), F.struct(*order_cols)).alias(f"_cf_{name}")
+    single = len(order) == 1 and isinstance(order[0], str)
+    chunk_aggs += [(F.min(src) if single and src == order[0]
+                    else F.min_by(F.col(src), F.struct(*order_cols))).alias(f"_cf_{name}")
                    for name, src in key_first.items()]
     per_chunk = d.groupBy(*group).agg(*chunk_aggs)
 

@@ -70,8 +70,11 @@ def last_write_wins(df: DataFrame, identity: list[str], order: list[str],
                     values: list[str]) -> DataFrame:
     """One row per point identity holding the values of the latest write by ``order``.
 
-    A partial ``max_by`` aggregate, so repeated identities collapse before the shuffle.
+    A partial ``max_by`` aggregate, so repeated identities collapse before the shuffle;
+    with one value and one ordering column it runs as a hash aggregate.
     """
+    if len(values) == 1 and len(order) == 1:
+        return df.groupBy(*identity).agg(F.max_by(values[0], order[0]).alias(values[0]))
     return (df.groupBy(*identity)
             .agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_last"))
             .select(*identity, "_last.*"))
