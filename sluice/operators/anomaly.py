@@ -145,25 +145,6 @@ def trailing_quartiles(df: DataFrame, keys: list[str], rank: str, value: str, si
             .withColumn("q3", F.when(~F.isnan("q3"), F.col("q3"))))
 
 
-def _at(sorted_values: Column, position: int) -> Column:
-    return F.element_at(sorted_values, position)
-
-
-def quartile(sorted_values: Column, n: int, p: float) -> Column:
-    """Quantile ``p`` of a sorted array of ``n`` values by the ``p * (n + 1)`` rule."""
-    pos = p * (n + 1)
-    lo = math.floor(pos)
-    frac = pos - lo
-    if lo < 1:
-        return _at(sorted_values, 1)
-    if lo >= n:
-        return _at(sorted_values, n)
-    x_lo = _at(sorted_values, lo)
-    if frac == 0:
-        return x_lo
-    return x_lo + F.lit(frac) * (_at(sorted_values, lo + 1) - x_lo)
-
-
 def rolling_quartiles(readings: DataFrame, keys: list[str], order: str, value: str,
                       size: int = 100, block_rows: int = 50_000) -> DataFrame:
     """Q1, Q3 and IQR of the last ``size`` values of each key, the current one included.

@@ -17,8 +17,8 @@ from sluice.operators.batches import assign_batches
 from sluice.operators.models import auc_per_key, predict, train_logistic, with_hashed_features
 from sluice.operators.sampling import first_n_per_key, ordered_split, seeded_sample_per_key
 from sluice.sources.changelog import latest_by_key
-from sluice.sources.flights import (ALLOWED_ORIGINS, accepted, allowed_origin_flights,
-                                    ingest_flights as _parse, unquoted_fields)
+from sluice.sources.flights import accepted, allowed_origin_flights
+from sluice.sources.flights import ingest_flights as _parse
 from sluice.sources.tables import read_table
 
 DIM = 10

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from sluice.sources.ads import parse_ads
 from sluice.sources.flights import ingest_flights
 from sluice.sources.points import ingest_controls, ingest_points
