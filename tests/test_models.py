@@ -56,3 +56,17 @@ def test_online_retrain_versions(spark, data_root):
     batches = flights.training_batches(spark, d)
     assert got.count() == batches.count()
     assert got.join(batches, ["origin", "tick", "rows"]).count() == batches.count()
+
+
+def test_large_key_path_matches_small(spark, monkeypatch):
+    import sluice.operators.models as models
+    rows = [(f"k{i % 7}", [1.0, float(i % 3), float(i % 5) / 4], (i * 7) % 3 % 2) for i in range(140)]
+    df = spark.createDataFrame(rows, "k string, features array<double>, label int")
+    small = {r["k"]: r for r in train_logistic(df, ["k"], 3, epochs=5).collect()}
+    monkeypatch.setattr(models, "BROADCAST_KEYS", 0)
+    large = {r["k"]: r for r in models.train_logistic(df, ["k"], 3, epochs=5).collect()}
+    assert small.keys() == large.keys()
+    for k in small:
+        assert small[k]["rows"] == large[k]["rows"]
+        assert all(abs(a - b) < 1e-9 for a, b in zip(small[k]["weights"], large[k]["weights"]))
+        assert abs(small[k]["train_loss"] - large[k]["train_loss"]) < 1e-9
