@@ -220,29 +220,28 @@ def replayed_window_scores(readings: DataFrame, keys: list[str], order: str, val
     numbered = running_aggregates(readings.withColumn("_valid", valid_flag), keys, [order],
                                   int_chunk(F.col(order), 1_000_000), sums={"_vc": "_valid"},
                                   position="_k")
-    # Window k holds readings s..k with s = max(1, k - window + 1); each reading carries
-    # its own valid count so the window's first valid count is known after the frame.
-    framed = trailing_frame(numbered, keys, "_k", window,
-                            {"_win": F.collect_list(F.struct(order, value, "_vc", "_valid"))},
-                            block_rows)
-    first = F.element_at("_win", 1)
-    framed = framed.withColumn("_wvalid", F.col("_vc") - (first["_vc"] - first["_valid"]))
-    pushed_before = running_aggregates(framed, keys, ["_k"], int_chunk(F.col("_k"), 1_000_000),
+    # Window k holds readings s..k with s = max(1, k - window + 1). Its valid count is
+    # V(k) - V(s - 1), read from the frame's first row before any list is built.
+    meta = trailing_frame(numbered, keys, "_k", window,
+                          {"_fvc": F.first("_vc"), "_fvalid": F.first("_valid")}, block_rows)
+    meta = (meta.withColumn("_base", F.col("_fvc") - F.col("_fvalid"))
+            .withColumn("_wvalid", F.col("_vc") - F.col("_base")).drop("_fvc", "_fvalid"))
+    pushed_before = running_aggregates(meta, keys, ["_k"], int_chunk(F.col("_k"), 1_000_000),
                                        sums={"_pb": "_wvalid"}, position=None)
     pushed_before = pushed_before.withColumn("_pb", F.col("_pb") - F.col("_wvalid"))
-    base = first["_vc"] - first["_valid"]
-    exploded = pushed_before.select(
-        *keys, F.col("_k").alias("firing"), "_pb", base.alias("_base"),
+    # The window lists are built last and exploded where they are built.
+    framed = trailing_frame(pushed_before, keys, "_k", window,
+                            {"_win": F.collect_list(F.struct(order, value, "_vc"))}, block_rows)
+    exploded = framed.select(
+        *keys, F.col("_k").alias("firing"), "_pb", "_base",
         F.posexplode("_win").alias("_pos", "_e"))
     rows = exploded.select(
         *keys, "firing", (F.col("_pos") + 1).cast("int").alias("position"),
         F.col("_e")[order].alias(order), F.col("_e")[value].alias(value),
         (F.col("_pb") + F.col("_e")["_vc"] - F.col("_base")).alias("_push"))
-    valid_rows = rows.filter(F.col(value).isNotNull()).withColumn("_qv", F.col(value).cast("double"))
-    framed_push = trailing_quartiles(valid_rows, keys, "_push", "_qv", size)
+    # Null readings ride along with the push number before them and take no slot.
+    framed_push = trailing_quartiles(rows.withColumn("_qv", F.col(value).cast("double")), keys,
+                                     "_push", "_qv", size)
     iqr = F.col("q3") - F.col("q1")
-    scored = (framed_push.withColumn("score", iqr_score(F.col(value), iqr))
-              .drop("q1", "q3", "_push", "_qv"))
-    empty = (rows.filter(F.col(value).isNull()).drop("_push")
-             .withColumn("score", F.lit(None).cast("double")))
-    return scored.unionByName(empty)
+    return (framed_push.withColumn("score", iqr_score(F.col(value), iqr))
+            .drop("q1", "q3", "_push", "_qv"))
