@@ -89,3 +89,8 @@ def select_once(df, columns: list) -> "DataFrame":
     one-element ``inline`` keeps later filters above the projection.
     """
     return df.select(F.inline(F.array(F.struct(*columns))))
+
+
+def utc_date(ts: Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.render import running_alert_text
-from sluice.functions.text import floor_time
+from sluice.functions.text import floor_time, utc_date
 from sluice.operators.alerts import above_threshold, running_pair_totals as _running_totals
 from sluice.operators.series import (bucket_sums, fill_buckets, last_write_wins,
                                      stack_in_order, time_grid)
@@ -67,7 +67,7 @@ def city_running_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_alert_counts_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts, distinct alerting pairs and alerted amount per city and UTC day."""
     alerts = city_running_alerts(spark, data_dir)
-    return (alerts.groupBy("city", F.to_date("ingest_ts").alias("day"))
+    return (alerts.groupBy("city", utc_date(F.col("ingest_ts")).alias("day"))
             .agg(F.count(F.lit(1)).alias("alerts"),
                  F.count_distinct("source", "target").alias("pairs"),
                  F.sum("amount").alias("amount")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.text import utc_date
 from sluice.operators.routing import route_write_results
 from sluice.plans import ads, city, flights, fraud, points
 from sluice.sources.tables import read_table
@@ -18,12 +19,12 @@ def ingest_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.coalesce(F.col("reject_reason"), F.lit("ok")).alias("reason"))
 
     parts = [
-        tag(city.ingest_city_transfers(spark, data_dir), "city_transfers", F.to_date("ingest_ts")),
-        tag(fraud.ingest_fraud_feed(spark, data_dir), "fraud_feed", F.to_date("ingest_ts")),
-        tag(points.ingest_sensor_points(spark, data_dir), "sensor_points", F.to_date("ts")),
-        tag(points.ingest_gain_controls(spark, data_dir), "gain_controls", F.to_date("received_ts")),
+        tag(city.ingest_city_transfers(spark, data_dir), "city_transfers", utc_date(F.col("ingest_ts"))),
+        tag(fraud.ingest_fraud_feed(spark, data_dir), "fraud_feed", utc_date(F.col("ingest_ts"))),
+        tag(points.ingest_sensor_points(spark, data_dir), "sensor_points", utc_date(F.col("ts"))),
+        tag(points.ingest_gain_controls(spark, data_dir), "gain_controls", utc_date(F.col("received_ts"))),
         tag(ads.parse_car_ads(spark, data_dir), "ad_lines", F.lit(None).cast("date")),
-        tag(flights.ingest_flights(spark, data_dir), "flight_lines", F.to_date("received_ts")),
+        tag(flights.ingest_flights(spark, data_dir), "flight_lines", utc_date(F.col("received_ts"))),
     ]
     union = parts[0]
     for p in parts[1:]:
