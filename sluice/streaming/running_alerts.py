@@ -24,17 +24,21 @@ ALERT_SCHEMA = ("offset_id bigint, city string, ingest_ts timestamp, source bigi
 
 def _apply_totals(threshold: float):
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(pdfs), ignore_index=True)
+        parts = list(pdfs)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
         if rows.empty:
             return
-        rows = rows.sort_values(["ingest_ts", "offset_id"], kind="stable")
+        if len(rows) > 1:
+            rows = rows.sort_values(["ingest_ts", "offset_id"], kind="stable")
         start = state.get[0] if state.exists else 0
         totals = start + rows["amount"].astype("int64").cumsum()
         state.update((int(totals.iloc[-1]),))
-        rows = rows.assign(total=totals)
-        yield rows.loc[rows["total"] > threshold,
-                       ["offset_id", "city", "ingest_ts", "source", "target", "amount", "total",
-                        "source_token", "target_token"]]
+        hot = totals > threshold
+        # Most pairs do not alert; only alerting rows are sent back.
+        if hot.any():
+            yield rows.assign(total=totals).loc[hot, [
+                "offset_id", "city", "ingest_ts", "source", "target", "amount", "total",
+                "source_token", "target_token"]]
     return fn
 
 
