@@ -54,3 +54,33 @@ def test_ad_dedup_stream_two_outputs(spark, tmp_path):
                          .filter(F.col("reject_reason").isNull()), CAR_KEY, "line_no")
     assert sorted(r["line_no"] for r in batch.filter("is_duplicate").collect()) == sorted(dups)
     assert spark.read.parquet(f"{out}/quarantine").count() == 1
+
+
+def test_sensor_stream_equals_batch(spark, tmp_path):
+    import random
+
+    from sluice.operators.anomaly import score_readings
+    from sluice.sources.sheet import drop_file_headers, melt_sensors, type_readings
+    from sluice.streaming.sensor_scores import run_sensor_scores
+
+    rnd = random.Random(3)
+    rows, line_no = [], 0
+    for f in ("a.csv", "b.csv"):
+        rows.append((line_no, f, "date", *[f"Sensor-{i}" for i in range(1, 11)]))
+        line_no += 1
+        for j in range(130):
+            # Made-up readings with a few unreadable values and spikes.
+            vals = [("~~~" if rnd.random() < 0.03 else f"{rnd.gauss(100, 5) * (8 if rnd.random() < 0.02 else 1):.5f}")
+                    for _ in range(10)]
+            rows.append((line_no, f, f"2026-03-01T{j // 60:02d}:{j % 60:02d}:00Z", *vals))
+            line_no += 1
+    rows.sort(key=lambda r: r[0])
+    out = replay(spark, rows, SCHEMAS["sensor_sheet"], run_sensor_scores, tmp_path, 150)
+    got = rows_of_spark(spark.read.parquet(f"{out}/scored").select(
+        "line_no", "source_file", "sensor", "ts", "value", "score"))
+    sheet = spark.createDataFrame(rows, SCHEMAS["sensor_sheet"])
+    readings = type_readings(melt_sensors(drop_file_headers(sheet)))
+    want = rows_of_spark(score_readings(readings, ["source_file", "sensor"], "line_no").select(
+        "line_no", "source_file", "sensor", "ts", "value", "score"))
+    assert got == want and sum(got.values()) == 2600
+    assert any(k[-1] is not None for k in got)
