@@ -46,9 +46,15 @@ def time_grid(spark: SparkSession, bounds: DataFrame, seconds: int,
 
 
 def fill_buckets(spark: SparkSession, sums: DataFrame, series_col: str, series: list[str],
-                 seconds: int, bucket: str = "bucket_start") -> DataFrame:
-    """All (bucket, series) cells from the first to the last bucket; empty cells get nulls."""
-    bounds = sums.agg(F.min(bucket).alias("lo"), F.max(bucket).alias("hi"))
+                 seconds: int, bucket: str = "bucket_start",
+                 bounds: DataFrame | None = None) -> DataFrame:
+    """All (bucket, series) cells from the first to the last bucket; empty cells get nulls.
+
+    ``bounds`` (columns ``lo`` and ``hi``) may come straight from the rows' times, which
+    avoids aggregating the buckets twice.
+    """
+    if bounds is None:
+        bounds = sums.agg(F.min(bucket).alias("lo"), F.max(bucket).alias("hi"))
     grid = (time_grid(spark, bounds, seconds, bucket)
             .select(bucket, F.explode(F.array(*[F.lit(s) for s in series])).alias(series_col)))
     return grid.join(sums, [bucket, series_col], "left")

@@ -125,8 +125,12 @@ def city_volume_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_volume_dashboard(spark: SparkSession, data_dir: str, seconds: int = 10) -> DataFrame:
     """Volume per city per bucket over the whole feed, empty buckets shown with a null
     volume, and the cities stacked in dashboard order."""
-    sums = city_bucket_volume(spark, data_dir, seconds).drop("transfers")
-    grid = fill_buckets(spark, sums, "city", CITY_ORDER, seconds)
+    rows = _counted(spark, data_dir)
+    sums = bucket_sums(rows, ["city"], "ingest_ts", "amount", seconds).drop("transfers")
+    # The first and last bucket come from the arrival times: one scan, no shuffle.
+    bounds = rows.agg(floor_time(F.min("ingest_ts"), seconds).alias("lo"),
+                      floor_time(F.max("ingest_ts"), seconds).alias("hi"))
+    grid = fill_buckets(spark, sums, "city", CITY_ORDER, seconds, bounds=bounds)
     stacked = stack_in_order(grid, "bucket_start", "city", CITY_ORDER, "volume")
     return stacked.select("bucket_start", "city", _label().alias("label"), "volume", "stacked")
 
