@@ -84,3 +84,32 @@ def test_sensor_stream_equals_batch(spark, tmp_path):
         "line_no", "source_file", "sensor", "ts", "value", "score"))
     assert got == want and sum(got.values()) == 2600
     assert any(k[-1] is not None for k in got)
+
+
+def test_event_release_stream_equals_batch_ranks(spark, tmp_path):
+    from sluice.functions.text import int_chunk
+    from sluice.operators.ordering import flag_late, release_rank, watermark_before
+    from sluice.streaming.event_order import run_event_release
+
+    # Made-up events: ties in time, one late arrival per file, one without a time,
+    # and a far-future event at the end so that every earlier event is released.
+    t = 1_000_000
+    rows = [(1, 1, t + 5_000, "a"), (2, 2, t, "b"), (3, 1, t + 5_000, "c"),
+            (4, 2, t + 40_000, "d"), (5, 1, t + 9_000, "late"), (6, 3, None, "untimed"),
+            (7, 2, t + 41_000, "e"), (8, 1, t + 12_000, "f"), (9, 3, t + 80_000, "g"),
+            (10, 2, t + 45_000, "late"), (11, 1, t + 60_000, "h"), (12, 1, t + 10**9, "end")]
+    out = replay(spark, rows, SCHEMAS["event_feed"], run_event_release, tmp_path, 6)
+
+    batch = spark.createDataFrame(rows, SCHEMAS["event_feed"]).filter("time_ms is not null")
+    kept = flag_late(watermark_before(batch, "time_ms", "seq", 30_000, out="watermark_ms"),
+                     "time_ms", "watermark_ms").filter("not is_late")
+    chunk = int_chunk(F.col("time_ms"), 10_000)
+    want = release_rank(release_rank(kept, [], ["time_ms", "seq"], chunk),
+                        ["source_id"], ["time_ms", "seq"], chunk, out="source_rank")
+    cols = ["seq", "source_id", "time_ms", "rank", "source_rank"]
+    released = spark.read.parquet(f"{out}/released")
+    assert rows_of_spark(released.select(*cols)) == rows_of_spark(want.filter("seq != 12").select(*cols))
+    assert sorted(r.seq for r in spark.read.parquet(f"{out}/late").collect()) == [5, 10]
+    assert [r.seq for r in spark.read.parquet(f"{out}/untimed").collect()] == [6]
+    # Event 8 (t + 12 s) is kept and released before event 4.
+    assert sorted((r.seq, r.rank) for r in released.collect())[:4] == [(1, 2), (2, 1), (3, 3), (4, 5)]
