@@ -22,6 +22,7 @@ placed in event time and go to ``untimed``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,15 +46,21 @@ def _previous_state(spark: SparkSession, state: str, batch_id: int):
     empty_counts = spark.createDataFrame([], "source_id int, released bigint")
     if batch_id == 0:
         return None, 0, empty_pending, empty_counts
-    carry = spark.read.schema(CARRY_SCHEMA).parquet(f"{state}/carry").filter(F.col("batch") < batch_id)
-    last = carry.agg(F.max("batch").alias("b")).first()["b"]
-    if last is None:
+    # Micro-batch ids are consecutive, so the previous batch's folders are read
+    # directly; listing all batch folders is only the fallback.
+    last = batch_id - 1
+    try:
+        row = spark.read.schema(CARRY_SCHEMA).parquet(f"{state}/carry/batch={last}").first()
+    except AnalysisException:
+        carry = spark.read.schema(CARRY_SCHEMA).parquet(f"{state}/carry").filter(F.col("batch") < batch_id)
+        last = carry.agg(F.max("batch").alias("b")).first()["b"]
+        row = None if last is None else carry.filter(F.col("batch") == last).first()
+    if row is None:
         return None, 0, empty_pending, empty_counts
-    row = carry.filter(F.col("batch") == last).first()
-    pending = (spark.read.schema(PENDING_SCHEMA).parquet(f"{state}/pending")
-               .filter(F.col("batch") == last).select(*EVENT_COLS))
-    counts = (spark.read.schema(COUNTS_SCHEMA).parquet(f"{state}/counts")
-              .filter(F.col("batch") == last).select("source_id", "released"))
+    pending = (spark.read.schema(PENDING_SCHEMA).parquet(f"{state}/pending/batch={last}")
+               .select(*EVENT_COLS))
+    counts = (spark.read.schema(COUNTS_SCHEMA).parquet(f"{state}/counts/batch={last}")
+              .select("source_id", "released"))
     return row["max_ms"], int(row["released"] or 0), pending, counts
 
 

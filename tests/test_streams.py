@@ -113,3 +113,21 @@ def test_event_release_stream_equals_batch_ranks(spark, tmp_path):
     assert [r.seq for r in spark.read.parquet(f"{out}/untimed").collect()] == [6]
     # Event 8 (t + 12 s) is kept and released before event 4.
     assert sorted((r.seq, r.rank) for r in released.collect())[:4] == [(1, 2), (2, 1), (3, 3), (4, 5)]
+
+
+def test_event_release_reads_latest_earlier_state_across_a_gap(spark, tmp_path):
+    from sluice.streaming.event_order import release_batch
+
+    # Made-up events in two micro-batches; the second event of the second batch is late.
+    t = 5_000_000
+    first = spark.createDataFrame([(1, 1, t, "a"), (2, 2, t + 50_000, "b")], SCHEMAS["event_feed"])
+    second = spark.createDataFrame([(3, 1, t + 90_000, "c"), (4, 2, t + 10_000, "d")],
+                                   SCHEMAS["event_feed"])
+    results = []
+    for name, ids in (("consecutive", (0, 1)), ("gap", (0, 2))):
+        out = str(tmp_path / name)
+        release_batch(spark, first, ids[0], out)
+        release_batch(spark, second, ids[1], out)
+        results.append(sorted((r.seq, r.rank, r.source_rank)
+                              for r in spark.read.parquet(f"{out}/released").collect()))
+    assert results[0] == results[1] == [(1, 1, 1), (2, 2, 1)]
