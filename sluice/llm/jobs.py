@@ -5,9 +5,15 @@ Each takes ``(spark, data_dir)``, where ``data_dir`` holds one Parquet dataset p
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sluice.llm.archives import read_archives, write_archives
 from sluice.llm.near_duplicates import near_duplicate_classes
+from sluice.llm.token_output import read_token_files, write_token_files
+from sluice.llm.top_k import top_inner_products
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,3 +24,25 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the size of its shingle set and the smallest id it is linked to."""
     classes = near_duplicate_classes(_table(spark, data_dir, "documents"))
     return classes.select("doc_id", "n_shingles", "component_id")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best other vectors, by whole-number inner product, for every fiftieth id."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return top_inner_products(vectors, F.col("vec_id") % 50 == 0)
+
+
+def token_file_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode all documents, write the packed id files, and describe each document read back.
+
+    ``tokenizers`` is the folder of tokenizer files, by default that of ``TOKENIZER_DIR``.
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = write_token_files(_table(spark, data_dir, "documents"), f"{tokenizers}/byte_bpe_50k.json")
+    return read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives and describe each record read back."""
+    records = read_archives(write_archives(_table(spark, data_dir, "pages")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

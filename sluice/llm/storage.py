@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterable
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,3 +33,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = shared_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_bytes(uri: str, parts: Iterable[bytes]) -> None:
+    """Write one file from a task. Callers use a new name each time and list finished files."""
+    filesystem, path = fs.FileSystem.from_uri(uri)
+    filesystem.create_dir(os.path.dirname(path), recursive=True)
+    with filesystem.open_output_stream(path, compression=None) as out:
+        for part in parts:
+            out.write(part)
+
+
+def read_bytes(uri: str) -> bytes:
+    filesystem, path = fs.FileSystem.from_uri(uri)
+    with filesystem.open_input_file(path) as source:
+        return source.read()
