@@ -7,13 +7,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.archives import read_archives, write_archives
 from sluice.llm.near_duplicates import near_duplicate_classes
+from sluice.llm.pieces import join_pieces, segment
 from sluice.llm.token_output import read_token_files, write_token_files
 from sluice.llm.top_k import top_inner_products
+from sluice.llm.toxicity import ToxicityModel, fit_toxicity
+
+TOXIC_SCORE = 0.3
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,3 +50,32 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives and describe each record read back."""
     records = read_archives(write_archives(_table(spark, data_dir, "pages")))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def _held_out(doc_id: Column) -> Column:
+    """Documents whose labels are kept from every fit, to measure it: a fixed quarter."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    return fit_toxicity(docs, labels.where(~_held_out(F.col("doc_id"))))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, and its significant passages."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    find = toxicity_model(docs, _table(spark, data_dir, "labels")).passages()
+    return (docs.select("doc_id", find("text").alias("found"))
+            .select("doc_id", F.coalesce(_held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
+                    F.col("found.score").alias("score"),
+                    (F.col("found.score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+                    F.col("found.passages").alias("passages")))
+
+
+def document_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """The best segmentations of every document, and whether decoding gives its text back."""
+    model = f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    found = docs.withColumn("found", segment(model)("text"))
+    return found.select("doc_id", "found.ids", "found.score", "found.others",
+                        (join_pieces(model)("found.ids") == F.col("text")).alias("exact"))

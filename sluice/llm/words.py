@@ -72,11 +72,12 @@ def _pieces(gap: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         start = end
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, prefixes: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the column, and where each text's words start.
 
     The second array has ``len(column) + 1`` entries: text ``i`` owns the words from
-    entry ``i`` up to entry ``i + 1``.
+    entry ``i`` up to entry ``i + 1``. With ``prefixes``, the first array has a row of
+    hashes per length in bytes, each of the words' beginnings of at most that length.
     """
     raw, ends = text_buffer(column)
     values, gaps = _byte_values()
@@ -99,11 +100,13 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         np.cumsum(values[raw[low:high]] * powers[:high - low], out=sums[1:])
         # Gaps add nothing, so a word's sum reaches up to the next word's start.
         stops = np.append(starts[1:], high - low)
-        hashes.append(mix((sums[stops] - sums[starts]) * inverses[starts]))
+        ends_of = [np.minimum(starts + length, stops) for length in prefixes] or [stops]
+        hashes.append(mix((np.array([sums[e] for e in ends_of]) - sums[starts]) * inverses[starts]))
         starts_all.append(starts + low)
     if not hashes:
-        return np.empty(0, np.uint64), np.zeros(len(column) + 1, np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts_all), ends)
+        return np.empty((len(prefixes), 0) if prefixes else 0, np.uint64), np.zeros(len(column) + 1, np.int64)
+    found = np.concatenate(hashes, axis=1)
+    return found if prefixes else found[0], np.searchsorted(np.concatenate(starts_all), ends)
 
 
 def shingle_hashes(column: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
