@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.archives import read_archives, write_archives
+from sluice.llm.chat import chat_windows, read_targets, read_turns
 from sluice.llm.near_duplicates import near_duplicate_classes
 from sluice.llm.pieces import join_pieces, segment
 from sluice.llm.token_output import read_token_files, write_token_files
@@ -79,3 +80,25 @@ def document_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None =
     found = docs.withColumn("found", segment(model)("text"))
     return found.select("doc_id", "found.ids", "found.score", "found.others",
                         (join_pieces(model)("found.ids") == F.col("text")).alias("exact"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Format all conversations and describe each one by what its windows hold.
+
+    Digests cover the new turns (role and text, each with a line break) and the texts under
+    the loss mask, both read back from the formatted text.
+    """
+    new = F.slice(read_turns(F.col("text")), F.col("n_repeated") + 1, F.col("n_turns"))
+    said = F.array_join(F.transform(new, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    windows = chat_windows(turns).select("conv_id", F.struct(
+        "window", (F.col("n_turns") - F.col("n_repeated")).cast("long").alias("turns"), said.alias("said"),
+        F.array_join(read_targets(F.col("text"), F.col("loss_spans")), "").alias("target"),
+        F.length("text").cast("long").alias("chars")).alias("part"))
+    whole = windows.groupBy("conv_id").agg(
+        F.sum("part.turns").alias("n_turns"), F.sort_array(F.collect_list("part")).alias("parts"),
+        F.sum("part.chars").alias("formatted_chars"), F.count("*").alias("n_windows"))
+    target = F.array_join("parts.target", "")
+    return whole.select(
+        "conv_id", "n_turns", F.sha2(F.array_join("parts.said", ""), 256).alias("turns_sha256"),
+        F.length(target).cast("long").alias("loss_chars"), F.sha2(target, 256).alias("loss_sha256"),
+        "formatted_chars", "n_windows")

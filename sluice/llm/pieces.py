@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-_KEPT_WORDS = 400_000
+_KEPT_WORDS = 500_000
 _BYTE_COST = 20.0  # of each byte of a character that no piece covers
 
 
