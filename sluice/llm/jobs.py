@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 
 from sluice.llm.archives import read_archives, write_archives
 from sluice.llm.chat import chat_windows, read_targets, read_turns
+from sluice.llm.decontamination import benchmark_matches
 from sluice.llm.near_duplicates import near_duplicate_classes
+from sluice.llm.personal_data import KINDS, count_kind, find_personal_data, span_list
 from sluice.llm.pieces import join_pieces, segment
+from sluice.llm.shards import assign_shards
 from sluice.llm.token_output import read_token_files, write_token_files
 from sluice.llm.top_k import top_inner_products
 from sluice.llm.toxicity import ToxicityModel, fit_toxicity
 
 TOXIC_SCORE = 0.3
+SHARD_BYTES = 64 << 20
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -102,3 +106,22 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         "conv_id", "n_turns", F.sha2(F.array_join("parts.said", ""), 256).alias("turns_sha256"),
         F.length(target).cast("long").alias("loss_chars"), F.sha2(target, 256).alias("loss_sha256"),
         "formatted_chars", "n_windows")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and digest of the pattern matches, and the list of all spans."""
+    found = find_personal_data(_table(spark, data_dir, "documents"), keep=["doc_id"])
+    counts = [count_kind(F.col("base"), kind).alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
+                        span_list(F.col("spans")).alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that documents contain, with their similarity and place."""
+    return benchmark_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document, with shards of at most 64 MB of text."""
+    return assign_shards(_table(spark, data_dir, "documents"), SHARD_BYTES, ["doc_id"],
+                         F.octet_length("text"), keep=["doc_id"])

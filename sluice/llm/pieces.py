@@ -20,7 +20,6 @@ import math
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -212,8 +211,3 @@ def join_pieces(model_file: str):
             texts.append(None if data is None else data[1:].decode())
         return pa.array(texts, pa.string())
     return decode
-
-
-def encode_texts(docs: DataFrame, model_file: str, count: int = 3, text_column: str = "text") -> DataFrame:
-    """``docs`` with ``pieces`` (see ``segment``) instead of its text column."""
-    return docs.withColumn("pieces", segment(model_file, count)(F.col(text_column))).drop(text_column)
