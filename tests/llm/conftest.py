@@ -1,0 +1,7 @@
+import pytest
+
+
+@pytest.fixture(scope="session")
+def rows_of():
+    """The rows of a frame as tuples, in any order."""
+    return lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
