@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-_KEPT_WORDS = 500_000
+_KEPT_WORDS = 250_000  # about 100 MB
 _BYTE_COST = 20.0  # of each byte of a character that no piece covers
 
 
@@ -116,24 +116,29 @@ def _combinations(choices: list[tuple[float, int, int]], count: int) -> list[tup
 
 
 class Segmenter:
-    """Segments texts, remembering the best segmentations of every word met."""
+    """Segments texts, remembering the best segmentation of every word met."""
 
     def __init__(self, path: str, count: int) -> None:
-        self.pieces, self.count = Pieces(path), count
+        self.pieces, self.count = _pieces(path), count
         self._clear()
 
     def _clear(self) -> None:
         self.known: dict[str, int] = {}
-        self.ways: list[list[tuple[float, tuple[int, ...]]]] = []
         self.best: list[tuple[int, ...]] = []
+        self.scores: list[float] = []
         self.losses: list[float] = []  # of the second best
-        data = SPACE.encode()
-        self._learn(_LITERAL, [(-_BYTE_COST * len(data), tuple(self.pieces.bytes[b] for b in data))])
 
-    def _learn(self, word: str, found: list[tuple[float, tuple[int, ...]]]) -> None:
-        self.known[word] = len(self.ways)
-        self.ways.append(found)
+    def _ways(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
+        if word == _LITERAL:
+            data = SPACE.encode()
+            return [(-_BYTE_COST * len(data), tuple(self.pieces.bytes[b] for b in data))]
+        return best_segmentations(word, self.pieces, self.count)
+
+    def _learn(self, word: str) -> None:
+        found = self._ways(word)
+        self.known[word] = len(self.best)
         self.best.append(found[0][1])
+        self.scores.append(found[0][0])
         self.losses.append(found[0][0] - found[1][0] if len(found) > 1 else math.inf)
 
     def __call__(self, text: str) -> tuple[list[int], float, list[dict]]:
@@ -146,26 +151,33 @@ class Segmenter:
         for i, part in enumerate(text.split(SPACE)):
             words += [_LITERAL] * bool(i) + _WORD.findall(SPACE * (not i) + part.replace(" ", SPACE))
         for word in set(words).difference(self.known):
-            self._learn(word, best_segmentations(word, self.pieces, self.count))
+            self._learn(word)
         at = list(map(self.known.__getitem__, words))
         ids = list(itertools.chain.from_iterable(map(self.best.__getitem__, at)))
-        total = sum(self.ways[i][0][0] for i in at)
-        # The next best texts change only words that lose least.
-        losses = np.fromiter(map(self.losses.__getitem__, at), float, len(at))
+        total = sum(map(self.scores.__getitem__, at))
+        # The next best texts change only the words that lose least.
         few = min(self.count - 1, len(at))
-        nearest = np.sort(np.argpartition(losses, few - 1)[:few]) if few else []
-        choices = sorted((self.ways[at[w]][0][0] - way[0], int(w), rank) for w in nearest
-                         for rank, way in enumerate(self.ways[at[w]]) if rank)
+        if not few:
+            return ids, total, []
+        losses = np.fromiter(map(self.losses.__getitem__, at), float, len(at))
+        nearest = {int(w): self._ways(words[w]) for w in np.argpartition(losses, few - 1)[:few]}
+        choices = sorted((ways[0][0] - ways[rank][0], w, rank)
+                         for w, ways in nearest.items() for rank in range(1, len(ways)))
         others = []
         for loss, chosen in _combinations(choices, self.count - 1):
             changes = []
             for _, w, rank in sorted((choices[i] for i in chosen), key=lambda c: c[1]):
                 changes.append({"place": sum(len(self.best[i]) for i in at[:w]), "replaced": len(self.best[at[w]]),
-                                "ids": list(self.ways[at[w]][rank][1])})
+                                "ids": list(nearest[w][rank][1])})
             others.append({"score": total - loss, "changes": changes})
         return ids, total, others
 
 
+@functools.cache
+def _pieces(path: str) -> Pieces:
+    return Pieces(path)
+
+
 @functools.cache
 def _segmenter(path: str, count: int) -> Segmenter:
     return Segmenter(path, count)
@@ -190,7 +202,7 @@ def segment(model_file: str, count: int = 3):
         flat, ends, scores, others = [], [0], [], []
         for text in texts:
             ids, score, rest = run(text.as_py() or "")
-            flat.append(np.array(ids, dtype=np.int32))
+            flat.append(np.array(ids, dtype=np.int32))  # small, unlike lists of numbers
             ends.append(ends[-1] + len(ids))
             scores.append(score)
             others.append(rest)
@@ -204,7 +216,7 @@ def join_pieces(model_file: str):
     """A column function: piece ids back to the text they came from; null ids to null."""
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        table = _segmenter(model_file, 1).pieces.text
+        table = _pieces(model_file).text
         texts = []
         for ids in column:
             data = b"".join([table[i] for i in ids.values.to_pylist()]) if ids.is_valid else None

@@ -24,7 +24,7 @@ from sluice.llm.storage import read_bytes, shared_folder, stored, write_bytes
 from sluice.llm.token_files import decode_file, encode_file
 
 FILE_IDS = 4_000_000
-_KEPT_WORDS = 2_000_000
+_KEPT_WORDS = 300_000  # about 100 MB
 _SPACES = re.compile(r"\s\s|^\s|\s$")
 
 
