@@ -19,7 +19,7 @@ PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Decimal number, or NaN / Infinity with an optional sign.
 FLOAT_TEXT = r"^([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\z"
 # RFC 3339 instant: date, time, optional fraction, then Z or a numeric offset.
-RFC3339 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
+RFC3339 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])\z"
 # ISO instant in UTC only, with the final Z.
 ISO_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"
 
@@ -50,8 +50,15 @@ def parse_plain_double(text: Column) -> Column:
 
 
 def parse_rfc3339(text: Column) -> Column:
-    """RFC 3339 instant converted to a UTC timestamp; impossible dates give null."""
-    return _guarded(text, RFC3339, "timestamp")
+    """RFC 3339 instant converted to a UTC timestamp; impossible dates give null.
+
+    Offsets up to 23:59 either way are taken off here, as casts stop at 18:00.
+    """
+    local = F.concat(F.left(text, F.length(text) - F.lit(6)), F.lit("Z")).try_cast("timestamp")
+    sign = F.when(F.substr(text, F.lit(-6), F.lit(1)) == "-", -1).otherwise(1)
+    minutes = F.substr(text, F.lit(-5), F.lit(2)).try_cast("int") * 60 + F.right(text, F.lit(2)).try_cast("int")
+    shifted = F.timestamp_micros(F.unix_micros(local) - sign * minutes * F.lit(60_000_000).cast("bigint"))
+    return F.when(text.rlike(ISO_UTC), text.try_cast("timestamp")).when(text.rlike(RFC3339), shifted)
 
 
 def parse_iso_utc(text: Column) -> Column:

@@ -135,11 +135,16 @@ def trailing_quartiles(df: DataFrame, keys: list[str], rank: str, value: str, si
     plus ``size - 1`` context rows; inside it the quartiles of all windows come from one
     vectorised partition of the sliding-window matrix.
     """
+    # pandas times end in 2262, so times travel as whole microseconds.
+    times = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)]
+    no_time = F.lit(-(1 << 63)).cast("bigint")
+    df = df.withColumns({c: F.coalesce(F.unix_micros(F.col(c)), no_time) for c in times})
     spread = _spread_blocks(df.withColumn(value, F.col(value).cast("double")), rank, size,
                             block_rows)
     schema = T.StructType([f for f in spread.schema.fields if f.name not in (_BLOCK, _CTX)]
                           + [T.StructField("q1", T.DoubleType()), T.StructField("q3", T.DoubleType())])
     out = spread.groupBy(*keys, _BLOCK).applyInPandas(_quartile_block(rank, value, size), schema)
+    out = out.withColumns({c: F.when(F.col(c) != no_time, F.timestamp_micros(F.col(c))) for c in times})
     # pandas carries missing quartiles as NaN; they mean "buffer not full".
     return (out.withColumn("q1", F.when(~F.isnan("q1"), F.col("q1")))
             .withColumn("q3", F.when(~F.isnan("q3"), F.col("q3"))))

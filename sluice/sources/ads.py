@@ -28,7 +28,10 @@ def parse_ads(raw: DataFrame, line: str = "line", fields: list[str] | None = Non
     text = F.col(line)
     staged = raw.withColumn("_json", F.expr(f"try_parse_json(`{line}`)"))
     parsed = F.col("_json")
-    whole = text.rlike(r"(?s)^\s*\{.*\}\s*\z")
+    # The parser ignores what follows a value. Within brackets and braces, any such rest is an error.
+    whole = ((F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+             & F.expr(f"try_parse_json(concat('{{\"v\":', `{line}`, '}}'))").isNotNull())
+    whole = F.coalesce(whole, F.lit(False))
     is_object = F.coalesce(F.expr("schema_of_variant(_json)").startswith("OBJECT<"), F.lit(False))
     keys = F.expr(f"json_object_keys(`{line}`)")
     allowed = F.array(*[F.lit(f) for f in fields])

@@ -21,7 +21,7 @@ def ingest_points(raw: DataFrame, line: str = "line") -> DataFrame:
     # Epoch milliseconds beyond the timestamp range cannot become a time.
     staged = staged.withColumns({
         "_three": token_count(fields) == 3,
-        "_ms": F.when(F.abs(ms) <= F.lit(9_223_372_036_854_775), ms),
+        "_ms": F.when(ms.between(-9_223_372_036_854_775, 9_223_372_036_854_775), ms),
         "_value": parse_finite_double(F.get(fields, 2)),
     })
     reason = (F.when(~F.col("_three"), F.lit("fields"))
