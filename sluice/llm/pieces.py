@@ -16,6 +16,7 @@ import functools
 import heapq
 import itertools
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 _KEPT_WORDS = 250_000  # about 100 MB
+_GROUP_CHARS = 1_000_000  # of texts whose new words are looked up together
 _BYTE_COST = 20.0  # of each byte of a character that no piece covers
 
 
@@ -56,8 +58,16 @@ class Pieces:
         self.score = {piece: (i, -math.log(2 - score) - spread if ranked else score) for piece, i, score in known}
         if not all(_WORD.fullmatch(piece) for piece in self.score):
             raise ValueError("the vocabulary has pieces that reach over word ends")
+        self.longest = max(map(len, self.score))
         # Beginnings of pieces map to None, so a search can stop where no piece goes on.
         self.table = {piece[:end]: None for piece in self.score for end in range(1, len(piece))} | self.score
+        # The same tree as arrays: branches are (node, next character), in order.
+        node = {start: i for i, start in enumerate(["", *self.table])}
+        branches = np.array([node[start[:-1]] << 21 | ord(start[-1]) for start in self.table], dtype=np.int64)
+        order = np.argsort(branches)
+        self.branches, self.reached = branches[order], order + 1
+        ends = [(0, -math.inf), *(found or (0, -math.inf) for found in self.table.values())]
+        self.ids, self.gains = np.array([i for i, _ in ends]), np.array([gain for _, gain in ends])
 
 
 # Letters, or other characters, each with the spaces before them; line breaks stand alone.
@@ -65,37 +75,123 @@ _WORD = regex.compile(rf"{SPACE}*[\p{{L}}\p{{M}}]+|{SPACE}*[^\p{{L}}\p{{M}}{SPAC
 _LITERAL = "\n\n"  # stands for the space mark itself where a text holds one; never a word
 
 
-def best_segmentations(word: str, pieces: Pieces, count: int) -> list[tuple[float, tuple[int, ...]]]:
-    """The ``count`` best piece sequences of ``word`` with their scores, best first."""
-    size = len(word)
-    forward = [0.0] + [-math.inf] * size
-    edges: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(size + 1)]
-    table, score = pieces.table, pieces.score
-    for start in range(size):
-        so_far = forward[start]
-        for stop in range(start + 1, size + 1):
-            found = table.get(word[start:stop], 0)
+def _forward(word: str, pieces: Pieces) -> list[float]:
+    """Viterbi pass over one word: the best score from its start to every position."""
+    best = [0.0] + [-math.inf] * len(word)
+    for start in range(len(word)):
+        so_far = best[start]
+        for stop in range(start + 1, len(word) + 1):
+            found = pieces.table.get(word[start:stop], 0)
             if found:
-                piece, gain = found
-                edges[stop].append((start, gain, (piece,)))
-                if so_far + gain > forward[stop]:
-                    forward[stop] = so_far + gain
+                best[stop] = max(best[stop], so_far + found[1])
             elif found == 0:
                 break
-        if word[start] not in score:
-            data = word[start].encode()
-            cost = -_BYTE_COST * len(data)
-            edges[start + 1].append((start, cost, tuple(pieces.bytes[b] for b in data)))
-            forward[start + 1] = max(forward[start + 1], so_far + cost)
+        if word[start] not in pieces.score:
+            best[start + 1] = max(best[start + 1], so_far - _BYTE_COST * len(word[start].encode()))
+    return best
+
+
+def _steps(chars: np.ndarray, word: np.ndarray, last: np.ndarray, pieces: Pieces) -> list[np.ndarray]:
+    """Every piece in the given words: its first character, length, score and id.
+
+    All characters follow the tree of pieces at once. One without a piece of its own gets a step
+    with its code point, as a negative number, for id.
+    """
+    found = []
+    at, node = np.arange(len(chars)), np.zeros(len(chars), dtype=np.int64)
+    for size in range(1, pieces.longest + 1):
+        inside = at + size <= last[word[at]]
+        at, node = at[inside], node[inside]
+        key = node << 21 | chars[at + size - 1]
+        place = np.minimum(np.searchsorted(pieces.branches, key), len(pieces.branches) - 1)
+        hit = pieces.branches[place] == key
+        node = np.where(hit, pieces.reached[place], 0)
+        whole = pieces.gains[node] > -math.inf
+        found.append((at[whole], np.full(whole.sum(), size), pieces.gains[node[whole]], pieces.ids[node[whole]]))
+        if size == 1:
+            bare = at[~whole]
+            code = chars[bare]
+            n_bytes = 1 + (code >= 0x80) + (code >= 0x800) + (code >= 0x10000)
+            found.append((bare, np.ones(len(bare), dtype=np.int64), -_BYTE_COST * n_bytes, -1 - code))
+        at, node = at[hit], node[hit]
+    return [np.concatenate(column) for column in zip(*found, strict=True)]
+
+
+def segment_words(words: list[str], pieces: Pieces) -> list[tuple[tuple[int, ...], float, float]]:
+    """Ids and score of each word's best segmentation, and what the second best loses.
+
+    The Viterbi pass runs over all words at once, one position after the other.
+    """
+    chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    last = np.cumsum(sizes)
+    word = np.repeat(np.arange(len(words)), sizes)
+    begin, size, gain, piece = _steps(chars, word, last, pieces)
+    # Steps by the position they lead to, then by where they start.
+    stop = begin + size - (last - sizes)[word[begin]]
+    group = stop * (pieces.longest + 1) - size
+    order = np.argsort(group, kind="stable")
+    size, gain, piece, group = size[order], gain[order], piece[order], group[order]
+    source = (begin + word[begin])[order]  # a word has one position more than characters
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
+
+    ends = last + np.arange(len(words))
+    best = np.full(len(chars) + len(words), -math.inf)
+    best[ends - sizes] = 0.0
+    second = np.full(len(best), -math.inf)
+    back, chosen = np.full(len(best), -1), np.zeros(len(best), dtype=np.int64)
+    for low, high in itertools.pairwise(cuts):
+        start, more = source[low:high], gain[low:high]
+        to = start + size[low]
+        total, old = best[start] + more, best[to]
+        better = total > old
+        second[to] = np.maximum(second[to], np.where(better, np.maximum(old, second[start] + more), total))
+        best[to] = np.where(better, total, old)
+        back[to] = np.where(better, start, back[to])
+        chosen[to] = np.where(better, piece[low:high], chosen[to])
+
+    used, at = np.zeros(len(best), dtype=bool), ends
+    while len(at):
+        at = at[back[at] >= 0]
+        used[at] = True
+        at = back[at]
+    flat = chosen[used].tolist()
+    stops = np.cumsum(used)[ends].tolist()
+    found = []
+    for low, high, score, other in zip([0, *stops], stops, best[ends].tolist(), second[ends].tolist(), strict=False):
+        ids = flat[low:high]
+        if min(ids) < 0:
+            ids = [i for step in ids for i in ([pieces.bytes[b] for b in chr(-1 - step).encode()] if step < 0 else [step])]
+        found.append((tuple(ids), score, score - other))
+    return found
+
+
+def _piece(text: str, pieces: Pieces) -> tuple[float, tuple[int, ...]] | None:
+    """Score and ids of one step over ``text``: a piece, or the bytes of a character without one."""
+    found = pieces.score.get(text)
+    if found:
+        return found[1], (found[0],)
+    if len(text) > 1:
+        return None
+    data = text.encode()
+    return -_BYTE_COST * len(data), tuple([pieces.bytes[b] for b in data])
+
+
+def best_segmentations(word: str, pieces: Pieces, count: int) -> list[tuple[float, tuple[int, ...]]]:
+    """The ``count`` best piece sequences of ``word`` with their scores, best first."""
+    forward = _forward(word, pieces)
     done: list[tuple[float, tuple[int, ...]]] = []
-    heap = [(-forward[size], size, (), 0.0)]
+    heap = [(-forward[-1], len(word), (), 0.0)]
     while heap and len(done) < count:
         total, at, ids, behind = heapq.heappop(heap)
         if not at:
             done.append((-total, ids))
             continue
-        for start, gain, piece in edges[at]:
-            heapq.heappush(heap, (-(forward[start] + gain + behind), start, piece + ids, gain + behind))
+        for start in range(max(0, at - pieces.longest), at):
+            step = _piece(word[start:at], pieces)
+            if step:
+                gain = step[0] + behind
+                heapq.heappush(heap, (-(forward[start] + gain), start, step[1] + ids, gain))
     return done
 
 
@@ -128,30 +224,40 @@ class Segmenter:
         self.scores: list[float] = []
         self.losses: list[float] = []  # of the second best
 
-    def _ways(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
-        if word == _LITERAL:
-            data = SPACE.encode()
-            return [(-_BYTE_COST * len(data), tuple(self.pieces.bytes[b] for b in data))]
-        return best_segmentations(word, self.pieces, self.count)
+        data = SPACE.encode()
+        self._keep(_LITERAL, tuple(self.pieces.bytes[b] for b in data), -_BYTE_COST * len(data), math.inf)
 
-    def _learn(self, word: str) -> None:
-        found = self._ways(word)
+    def _keep(self, word: str, ids: tuple[int, ...], score: float, loss: float) -> None:
         self.known[word] = len(self.best)
-        self.best.append(found[0][1])
-        self.scores.append(found[0][0])
-        self.losses.append(found[0][0] - found[1][0] if len(found) > 1 else math.inf)
-
-    def __call__(self, text: str) -> tuple[list[int], float, list[dict]]:
-        """Best ids, their score, and the next best segmentations as changes to them."""
-        if not text:
-            return [], 0.0, []
+        self.best.append(ids)
+        self.scores.append(score)
+        self.losses.append(loss)
+
+    def _next_ways(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
+        """The best segmentations but the one remembered, each with what it loses to that."""
+        if word == _LITERAL:
+            return []
+        at = self.known[word]
+        ways = best_segmentations(word, self.pieces, self.count)
+        return [(self.scores[at] - score, ids) for score, ids in ways if ids != self.best[at]][:self.count - 1]
+
+    def __call__(self, texts: list[str]) -> Iterator[tuple[list[int], float, list[dict]]]:
+        """Per text the best ids, their score, and the next best segmentations as changes to them."""
         if len(self.known) > _KEPT_WORDS:
             self._clear()
-        words = []
-        for i, part in enumerate(text.split(SPACE)):
-            words += [_LITERAL] * bool(i) + _WORD.findall(SPACE * (not i) + part.replace(" ", SPACE))
-        for word in set(words).difference(self.known):
-            self._learn(word)
+        split = []
+        for text in texts:
+            words = []
+            for i, part in enumerate(text.split(SPACE) if text else []):
+                words += [_LITERAL] * bool(i) + _WORD.findall(SPACE * (not i) + part.replace(" ", SPACE))
+            split.append(words)
+        new = sorted(set().union(*split).difference(self.known))
+        if new:
+            for word, found in zip(new, segment_words(new, self.pieces), strict=True):
+                self._keep(word, *found)
+        return map(self._segmented, split)
+
+    def _segmented(self, words: list[str]) -> tuple[list[int], float, list[dict]]:
         at = list(map(self.known.__getitem__, words))
         ids = list(itertools.chain.from_iterable(map(self.best.__getitem__, at)))
         total = sum(map(self.scores.__getitem__, at))
@@ -160,15 +266,13 @@ class Segmenter:
         if not few:
             return ids, total, []
         losses = np.fromiter(map(self.losses.__getitem__, at), float, len(at))
-        nearest = {int(w): self._ways(words[w]) for w in np.argpartition(losses, few - 1)[:few]}
-        choices = sorted((ways[0][0] - ways[rank][0], w, rank)
-                         for w, ways in nearest.items() for rank in range(1, len(ways)))
+        nearest = {int(w): self._next_ways(words[w]) for w in np.argpartition(losses, few - 1)[:few]}
+        choices = sorted((loss, w, rank) for w, ways in nearest.items() for rank, (loss, _) in enumerate(ways))
+        places = [0, *itertools.accumulate(len(self.best[i]) for i in at)] if choices else []
         others = []
         for loss, chosen in _combinations(choices, self.count - 1):
-            changes = []
-            for _, w, rank in sorted((choices[i] for i in chosen), key=lambda c: c[1]):
-                changes.append({"place": sum(len(self.best[i]) for i in at[:w]), "replaced": len(self.best[at[w]]),
-                                "ids": list(nearest[w][rank][1])})
+            changes = [{"place": places[w], "replaced": places[w + 1] - places[w], "ids": list(nearest[w][rank][1])}
+                       for _, w, rank in sorted((choices[i] for i in chosen), key=lambda c: c[1])]
             others.append({"score": total - loss, "changes": changes})
         return ids, total, others
 
@@ -189,6 +293,19 @@ SEGMENTED = ("struct<ids:array<int>,score:double,others:array<struct<score:doubl
              "changes:array<struct<place:int,replaced:int,ids:array<int>>>>>>")
 
 
+def _groups(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in order, in lists of about ``_GROUP_CHARS``."""
+    some, held = [], 0
+    for text in texts:
+        some.append(text.as_py() or "")
+        held += len(some[-1])
+        if held >= _GROUP_CHARS:
+            yield some
+            some, held = [], 0
+    if some:
+        yield some
+
+
 def segment(model_file: str, count: int = 3):
     """A column function: text to its ``count`` best segmentations.
 
@@ -200,12 +317,12 @@ def segment(model_file: str, count: int = 3):
     def encode(texts: pa.Array) -> pa.Array:
         run = _segmenter(model_file, count)
         flat, ends, scores, others = [], [0], [], []
-        for text in texts:
-            ids, score, rest = run(text.as_py() or "")
-            flat.append(np.array(ids, dtype=np.int32))  # small, unlike lists of numbers
-            ends.append(ends[-1] + len(ids))
-            scores.append(score)
-            others.append(rest)
+        for some in _groups(texts):
+            for ids, score, rest in run(some):
+                flat.append(np.array(ids, dtype=np.int32))  # small, unlike lists of numbers
+                ends.append(ends[-1] + len(ids))
+                scores.append(score)
+                others.append(rest)
         ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*flat, np.empty(0, np.int32)])))
         return pa.StructArray.from_arrays([ids, pa.array(scores, pa.float64()), pa.array(others, _CHANGES)],
                                           ["ids", "score", "others"])

@@ -3,7 +3,7 @@ import os
 
 import pytest
 
-from sluice.llm.pieces import Pieces, Segmenter, best_segmentations, join_pieces, segment
+from sluice.llm.pieces import Pieces, Segmenter, best_segmentations, join_pieces, segment, segment_words
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -30,10 +30,19 @@ def test_best_segmentations_equal_full_enumeration(word, pieces):
     assert found == pytest.approx(all_scores(word, pieces)[:5])
 
 
+def test_words_segmented_together_equal_single_searches(pieces):
+    words = ["▁thonre", "▁the", "ing", "...", "▁▁▁", "\n", "é", "😀", "x漢\x00", "a" * 90, "\x00"]
+    for word, (ids, score, loss) in zip(words, segment_words(words, pieces), strict=True):
+        ways = best_segmentations(word, pieces, 2)
+        assert score == pytest.approx(ways[0][0])
+        assert loss == pytest.approx(ways[0][0] - ways[1][0] if len(ways) > 1 else float("inf"))
+        assert b"".join(pieces.text[i] for i in ids).decode() == word.replace("▁", " ")
+
+
 def test_next_best_texts_equal_search_over_the_whole_text(pieces):
     text = "an inth of"
     whole = best_segmentations("▁" + text.replace(" ", "▁"), pieces, 4)
-    ids, score, others = Segmenter(MODEL, 4)(text)
+    ids, score, others = next(Segmenter(MODEL, 4)([text]))
     assert [score, *(o["score"] for o in others)] == pytest.approx([s for s, _ in whole])
     for other in others:
         changed = list(ids)
