@@ -34,13 +34,14 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ends = np.minimum(np.arange(1, blocks + 1) * BLOCK_IDS, len(ids))
     # For every id, the first selector whose ids from here on all fit and exist.
     selector = np.zeros(len(ids), dtype=np.int64)
-    left = np.repeat(ends, np.diff(np.append(0, ends))) - np.arange(len(ids))
+    left = (np.repeat(ends, np.diff(np.append(0, ends))) - np.arange(len(ids))).astype(np.int32)
+    wide = np.zeros(len(ids) + 1, dtype=np.int32)
     for choice in range(14, 0, -1):
         count, width = int(COUNTS[choice]), int(WIDTHS[choice])
-        wide = np.zeros(len(ids) + 1, dtype=np.int64)
-        np.cumsum(ids >> np.uint64(width) != 0, out=wide[1:])
-        stop = np.minimum(np.arange(len(ids)) + count, len(ids))
-        selector[(wide[stop] == wide[:-1]) & (left >= count)] = choice
+        if count <= len(ids):
+            np.cumsum(ids >> np.uint64(width) != 0, dtype=np.int32, out=wide[1:])
+            fits = (wide[count:] == wide[:-count]) & (left[:len(ids) + 1 - count] >= count)
+            selector[:len(fits)][fits] = choice
     at = np.arange(blocks) * BLOCK_IDS
     live = np.arange(blocks)
     owners, words = [], []

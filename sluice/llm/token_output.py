@@ -9,7 +9,7 @@ never read. See ``token_files`` for the file format.
 from __future__ import annotations
 
 import functools
-import re
+import itertools
 import uuid
 from collections.abc import Iterator
 
@@ -19,43 +19,59 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from sluice.llm.storage import read_bytes, shared_folder, stored, write_bytes
 from sluice.llm.token_files import decode_file, encode_file
 
 FILE_IDS = 4_000_000
 _KEPT_WORDS = 300_000  # about 100 MB
-_SPACES = re.compile(r"\s\s|^\s|\s$")
+_BREAK = "\v"
 
 
 class WordEncoder:
     """Encodes texts, remembering the ids of words between single spaces.
 
     A byte-level tokenizer starts a new piece at a single space between other characters,
-    so such parts can be encoded apart. Texts with other white space are encoded whole.
+    so such words can be encoded apart. Texts with other white space around a space, and
+    all texts of other kinds of tokenizers, are encoded whole.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.by_word = "ByteLevel" in str(self.tokenizer.pre_tokenizer)
-        self.known: dict[str, list[int]] = {}
-
-    def __call__(self, text: str) -> list[int]:
-        if not self.by_word or _SPACES.search(text):
-            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.by_word = (isinstance(self.tokenizer.pre_tokenizer, ByteLevel) and self.tokenizer.normalizer is None
+                        and not any(" " in token for token in self.added))
+        self.break_id = self._whole(_BREAK)[-1]
+        self.known: dict[str, tuple[int, ...]] = {}
+
+    def _whole(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words in one call, told apart by a white space character that none holds."""
+        odd = [word for word in words if _BREAK in word or any(token in word for token in self.added)]
+        self.known.update((word, tuple(self._whole(" " + word))) for word in odd)
+        plain = list(words.difference(odd))
+        if plain:
+            ids = self.tokenizer.encode_batch_fast(["".join([f" {word}{_BREAK}" for word in plain])],
+                                                   add_special_tokens=False)[0].ids
+            stops = np.flatnonzero(np.array(ids) == self.break_id).tolist()
+            self.known.update((word, tuple(ids[start:stop])) for word, start, stop in zip(
+                plain, [0, *(stop + 1 for stop in stops)], stops, strict=False))
+
+    def __call__(self, text: str) -> np.ndarray:
         first, *words = text.split(" ")
-        known = self.known
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) > _KEPT_WORDS:
-                known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast([" " + w for w in new], add_special_tokens=False)
-            known.update(zip(new, [e.ids for e in found], strict=True))
-        ids = self.tokenizer.encode(first, add_special_tokens=False).ids if first else []
-        for word in words:
-            ids += known[word]
-        return ids
+        if len(self.known) > _KEPT_WORDS:
+            self.known.clear()
+        new = set(words).difference(self.known)
+        # Words with white space at an end are never remembered, so they show up here.
+        if not self.by_word or words and (not first or first[-1].isspace()) or any(
+                not word or word[0].isspace() or word[-1].isspace() for word in new):
+            return np.array(self._whole(text), dtype=np.uint64)
+        self._learn(new)
+        rest = itertools.chain.from_iterable(map(self.known.__getitem__, words))
+        return np.fromiter(itertools.chain(self._whole(first), rest), np.uint64)
 
 
 @functools.cache
@@ -80,7 +96,7 @@ def _write_batches(folder: str, tokenizer_file: str, end_id: int, file_ids: int)
         held = 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                pieces.append(np.array([*encode(text.as_py() or ""), end_id], dtype=np.uint64))
+                pieces.append(np.append(encode(text.as_py() or ""), np.uint64(end_id)))
                 doc_ids.append(doc_id.as_py())
                 held += len(pieces[-1])
                 if held >= file_ids:
