@@ -19,6 +19,11 @@ def _order_struct(cols: list[str], width: int):
     return F.struct(*[c.alias(f"o{i}") for i, c in enumerate(padded)])
 
 
+def _chunk(seconds: int):
+    """Time slice of a row; rows without a time share one before all others."""
+    return F.coalesce(time_chunk(F.col("_t"), seconds).cast("bigint"), F.lit(-(1 << 62)))
+
+
 def asof_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
                 left_order: list[str], right_order: list[str], values: list[str],
                 out: str = "asof", chunk_seconds: int = 60) -> DataFrame:
@@ -26,28 +31,30 @@ def asof_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, rig
     ``key`` at or before each left row (null when there is none).
 
     Order on the time line is ``(time, side, *order)`` with right rows before left
-    rows at equal time. Right rows produce no output.
+    rows at equal time. Right rows produce no output. Left rows without a key or time are
+    kept and match nothing.
     """
     width = max(len(left_order), len(right_order), 1)
     l = left.withColumn("_t", F.col(left_time)).withColumn("_side", F.lit(1)) \
         .withColumn("_o", _order_struct(left_order, width)) \
         .withColumn("_val", F.lit(None).cast(right.select(F.struct(*values)).schema[0].dataType)) \
-        .withColumn("_k", F.col(key))
-    r = right.select(F.col(key).alias("_k"), F.col(right_time).alias("_t"),
+        .withColumn("_k", F.struct(F.col(key).alias("key")))  # equal to itself when null
+    right = right.filter(F.col(key).isNotNull() & F.col(right_time).isNotNull())
+    r = right.select(F.struct(F.col(key).alias("key")).alias("_k"), F.col(right_time).alias("_t"),
                      F.lit(0).alias("_side"), _order_struct(right_order, width).alias("_o"),
                      F.struct(*values).alias("_val"))
     for c in left.columns:
         if c not in r.columns:
             r = r.withColumn(c, F.lit(None).cast(left.schema[c].dataType))
-    merged = l.unionByName(r.select(*l.columns)).withColumn("_chunk", time_chunk(F.col("_t"), chunk_seconds))
+    merged = l.unionByName(r.select(*l.columns)).withColumn("_chunk", _chunk(chunk_seconds))
     line = F.struct("_t", "_side", "_o")
 
     # Per chunk, the last right value: aggregated over the right side only, then
     # merged with the chunks the left side occupies (a hash aggregate of keys).
-    right_last = (r.withColumn("_chunk", time_chunk(F.col("_t"), chunk_seconds))
+    right_last = (r.withColumn("_chunk", _chunk(chunk_seconds))
                   .groupBy("_k", "_chunk")
                   .agg(F.max_by(F.col("_val"), line).alias("_last")))
-    left_chunks = (l.select("_k", time_chunk(F.col("_t"), chunk_seconds).alias("_chunk"))
+    left_chunks = (l.select("_k", _chunk(chunk_seconds).alias("_chunk"))
                    .distinct()
                    .withColumn("_last", F.lit(None).cast(right_last.schema["_last"].dataType))
                    .withColumn("_left", F.lit(True)))
