@@ -259,7 +259,8 @@ class Segmenter:
 
     def _segmented(self, words: list[str]) -> tuple[list[int], float, list[dict]]:
         at = list(map(self.known.__getitem__, words))
-        ids = list(itertools.chain.from_iterable(map(self.best.__getitem__, at)))
+        parts = list(map(self.best.__getitem__, at))
+        ids = list(itertools.chain.from_iterable(parts))
         total = sum(map(self.scores.__getitem__, at))
         # The next best texts change only the words that lose least.
         few = min(self.count - 1, len(at))
@@ -268,7 +269,7 @@ class Segmenter:
         losses = np.fromiter(map(self.losses.__getitem__, at), float, len(at))
         nearest = {int(w): self._next_ways(words[w]) for w in np.argpartition(losses, few - 1)[:few]}
         choices = sorted((loss, w, rank) for w, ways in nearest.items() for rank, (loss, _) in enumerate(ways))
-        places = [0, *itertools.accumulate(len(self.best[i]) for i in at)] if choices else []
+        places = list(itertools.accumulate(map(len, parts), initial=0))
         others = []
         for loss, chosen in _combinations(choices, self.count - 1):
             changes = [{"place": places[w], "replaced": places[w + 1] - places[w], "ids": list(nearest[w][rank][1])}
@@ -333,10 +334,11 @@ def join_pieces(model_file: str):
     """A column function: piece ids back to the text they came from; null ids to null."""
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        table = _pieces(model_file).text
-        texts = []
-        for ids in column:
-            data = b"".join([table[i] for i in ids.values.to_pylist()]) if ids.is_valid else None
-            texts.append(None if data is None else data[1:].decode())
-        return pa.array(texts, pa.string())
+        joined = pa.array(_pieces(model_file).text, pa.large_binary()).take(column.values)
+        _, places, data = joined.buffers()
+        places = np.frombuffer(places, np.int64)[joined.offset:]
+        stops = places[column.offsets.to_numpy()].tolist() if len(joined) else [0] * (len(column) + 1)
+        data = memoryview(data or b"")
+        return pa.array([str(data[start + 1:stop], "utf-8") if known else None for start, stop, known in zip(
+            stops, stops[1:], column.is_valid().to_pylist(), strict=False)], pa.string())
     return decode
