@@ -29,11 +29,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
 
 
-def write_console(df: DataFrame, rows: int = 20) -> None:
-    """Print rows, for a look at a job's output."""
-    df.show(rows, truncate=False)
-
-
 def write_noop(df: DataFrame) -> None:
     """Run the whole plan and discard the rows (for timing a job)."""
     df.write.format("noop").mode("overwrite").save()

@@ -1,5 +1,7 @@
 """Physical plan checks: skew splitting, pruning and pushdown reach the plan."""
 
+import re
+
 from sluice.plans import city, flights, sensors
 
 
@@ -15,7 +17,7 @@ def test_running_totals_window_is_chunked(spark, data_root):
 
 def test_recent_transfers_push_time_filter_to_scan(spark, data_root):
     text = plan(city.recent_city_transfers(spark, f"{data_root}/sf0.001"))
-    assert "PushedFilters" in text and "ingest_ts" in text
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\w*\(ingest_ts", text)
 
 
 def test_cap_uses_partial_group_limit(spark, data_root):
