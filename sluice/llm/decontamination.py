@@ -1,19 +1,18 @@
-"""Benchmark passages in a corpus, found by fingerprints of item-sized windows.
-
-A window of a document is compared with a benchmark item of as many words. Windows that
-share no five-word shingle with any item have a similarity of zero, so only those around a
-shared shingle get a fingerprint: a SimHash of their words. To find all item fingerprints
-within a Hamming radius, fingerprints are cut into six blocks. If at most eleven bits differ,
-some block holds at most one of them, so items are indexed under every block's value and
-under each value that differs from it in one bit. Candidates
-within the radius are then verified by the exact weighted similarity of their shingles. A
-shingle of several items weighs less, so common question openings prove little.
+"""Benchmark passages in a corpus, found by item-sized windows.
+
+Every window of a document is compared with benchmark items of as many words, by the exact
+weighted similarity of their five-word shingles. A shingle of several items weighs less, so
+common question openings prove little.
+
+No window is missed, though few are compared. A window can only reach the wanted similarity
+if it holds enough of the item's weight, so it must share one of any shingles that together
+weigh more than the rest may lack. Each item is looked up by its rarest shingles of that
+weight, and only the windows around a place where one of them occurs are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +20,6 @@ from pyspark.sql import functions as F
 from sluice.llm.storage import stored
 
 WIDTH = 5
-RADIUS = 11
-_BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))  # first bit and length
 BROADCAST_ROWS = 1_000_000  # rows of up to 40 bytes sent to all executors
 
 
@@ -45,30 +42,27 @@ def _shingles(words: Column) -> Column:
     return _once(words, runs)
 
 
-def _simhash(words: Column) -> Column:
-    """64 bits, each the majority of that bit over the hashes of all words."""
-    def majority(hashes: Column) -> Column:
-        signs = lambda bit: F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, bit).cast("int") * 2 - 1)
-        one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
-        return F.aggregate(F.sequence(F.lit(0), F.lit(63)), none, lambda done, bit: done.bitwiseOR(
-            F.when(signs(bit) > 0, F.call_function("shiftleft", one, bit)).otherwise(none)))
-    return _once(F.transform(words, lambda w: F.xxhash64(w)), majority)
+def _bounded(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcast if it is small enough; otherwise joins deal out both sides."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def _block_keys(fingerprint: Column, near: bool) -> Column:
-    """``(block, value)`` of every block; with ``near`` also the values one bit away."""
-    arrays = []
-    for number, (first, length) in enumerate(_BLOCKS):
-        value = F.shiftrightunsigned(fingerprint, first).bitwiseAND(F.lit((1 << length) - 1))
-        flips = [0, *(1 << i for i in range(length))] if near else [0]
-        arrays.append(F.transform(F.array(*[F.lit(f).cast("long") for f in flips]), lambda f: F.struct(
-            F.lit(number).alias("block"), value.bitwiseXOR(f).alias("value"))))
-    return reduce(F.concat, arrays)
+def _lookup_shingles(weights: Column, similarity: float) -> Column:
+    """The heaviest of an item's ``(weight, shingle)``: windows without any of them are too different."""
+    start = F.struct(F.lit(0.0).alias("sum"), F.array().cast("array<bigint>").alias("shingles"))
+    total = F.aggregate(weights, F.lit(0.0), lambda n, e: n + e["weight"])
+    spare = total * (1 - similarity + 1e-6)  # more than similarities are rounded by
+    return _once(spare, lambda most: F.aggregate(
+        F.reverse(F.array_sort(weights)), start, lambda done, e: F.when(done["sum"] > most, done).otherwise(F.struct(
+            (done["sum"] + e["weight"]).alias("sum"), F.concat(done["shingles"], F.array(e["shingle"])).alias("shingles"))),
+        lambda done: done["shingles"]))
 
 
-def _bounded(df: DataFrame) -> DataFrame:
-    """``df`` marked for broadcast if it is small enough; otherwise joins deal out both sides."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+def _similarity(shingles: Column, weights: Column) -> Column:
+    """Shared weight of a window's distinct shingles and an item, as a part of their union's."""
+    sum_of = lambda entries: F.aggregate(entries, F.lit(0.0), lambda n, e: n + e["weight"])
+    return _once(F.filter(weights, lambda e: F.array_contains(shingles, e["shingle"])), lambda common: F.round(
+        sum_of(common) / (sum_of(weights) + F.size(shingles) - F.size(common)), 9))  # sums of fractions are not exact
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
@@ -76,45 +70,49 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     """Items of ``benchmark (item_id, text)`` that documents hold, one row per pair.
 
     Returns ``<id>, item_id, similarity, first_word, n_words`` for the best window of each pair
-    with at least ``similarity``. Case and punctuation do not count. Null and empty texts, and
-    items of fewer than five words, match nothing. Rows with one id count as one document.
+    with at least ``similarity``, which is above zero. Windows have as many words as the item,
+    or fewer where the document begins or ends within them. Case and punctuation do not count.
+    Null and empty texts, and items of fewer than five words, match nothing. Rows with one id
+    count as one document.
     """
     items = benchmark.select("item_id", _words(F.coalesce("text", F.lit(""))).alias("words")) \
-        .where(F.size("words") >= WIDTH).withColumn("shingles", _shingles(F.col("words")))
-    places = stored(items.select("item_id", F.size("words").alias("n_words"), F.posexplode("shingles")
-                                 .alias("place", "shingle")), "benchmark-shingles")
-    weights = places.groupBy("shingle").agg((1 / F.count_distinct("item_id")).alias("weight"))
-    weighted = places.join(weights, "shingle").groupBy("item_id").agg(
-        F.collect_set(F.struct("shingle", "weight")).alias("weights"))
-    items = stored(items.select("item_id", F.size("words").alias("n_words"), _simhash(F.col("words")).alias("item_print"))
-                   .distinct().join(weighted, "item_id"), "benchmark-items")
+        .where(F.size("words") >= WIDTH)
+    items = stored(items.select("item_id", F.size("words").alias("size"), F.array_distinct(_shingles(F.col("words")))
+                                .alias("shingles")).distinct().withColumn("item_no", F.monotonically_increasing_id()),
+                   "benchmark-shingles")
+    entries = items.select("item_no", "item_id", F.explode("shingles").alias("shingle"))
+    weights = entries.groupBy("shingle").agg((1 / F.count_distinct("item_id")).alias("weight"))
+    weighted = entries.join(weights, "shingle").groupBy("item_no").agg(
+        F.collect_list(F.struct("weight", "shingle")).alias("weights"))
+    items = stored(items.select("item_no", "item_id", "size").join(weighted, "item_no"), "benchmark-items")
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
-    wanted = _bounded(places.select("shingle", "place", "n_words").distinct())
+    wanted = _bounded(items.select("item_no", "size", F.explode(_lookup_shingles(F.col("weights"), similarity))
+                                   .alias("shingle")))
     found = (texts.select("id", F.posexplode(_shingles(_words(F.col("text")))).alias("at", "shingle"))
              .join(wanted, "shingle")
-             .groupBy("id").agg(F.collect_set(F.struct(
-                 F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start"), "n_words")).alias("windows")))
-    found = stored(found, "windows")
-    windows = (texts.join(_bounded(found.withColumnRenamed("id", "of")), F.col("id").eqNullSafe(F.col("of")))
-               .select("id", _words(F.col("text")).alias("words"), "windows")
-               .select("id", "words", F.inline("windows"))
-               .select("id", "start", "n_words", F.slice("words", F.col("start") + 1, F.col("n_words")).alias("words")))
-    windows = stored(windows.select("id", "start", "n_words", _simhash(F.col("words")).alias("print"),
-                                    F.array_distinct(_shingles(F.col("words"))).alias("shingles")), "fingerprints")
-
-    index = items.select("item_id", "n_words", "item_print", F.inline(_block_keys(F.col("item_print"), near=True)))
-    near = (windows.select("n_words", "print").distinct()
-            .select("n_words", "print", F.inline(_block_keys(F.col("print"), near=False)))
-            .join(index, ["n_words", "block", "value"])
-            .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-            .select("n_words", "print", "item_id").distinct())
-    pairs = windows.join(near, ["n_words", "print"]).join(items.select("item_id", "weights"), "item_id")
-    sum_of = lambda entries: F.aggregate(entries, F.lit(0.0), lambda n, e: n + e["weight"])
-    common = F.filter("weights", lambda e: F.array_contains("shingles", e["shingle"]))
-    union = sum_of(F.col("weights")) + F.size("shingles") - F.size(common)
-    return (pairs.withColumn("similarity", sum_of(common) / union).where(F.col("similarity") >= similarity)
-            .groupBy("id", "item_id").agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"), "n_words"))
-                                          .alias("best"))
+             .groupBy("id", "item_no", "size").agg(F.collect_set("at").alias("places"))
+             .groupBy("id").agg(F.collect_list(F.struct("item_no", "size", "places")).alias("items")))
+    found = stored(found, "places")
+
+    # A window from word s on holds the shingles from s to s + size - WIDTH.
+    starts = lambda item: F.array_distinct(F.flatten(F.transform(
+        item["places"], lambda at: F.sequence(at - item["size"] + WIDTH, at))))
+    window = lambda known, item, s: F.struct(
+        F.greatest(s, F.lit(0)).alias("first_word"),
+        (F.least(s + item["size"], F.size(known) + WIDTH - 1) - F.greatest(s, F.lit(0))).alias("n_words"),
+        F.array_distinct(F.slice(known, F.greatest(s, F.lit(0)) + 1, item["size"] - WIDTH + 1 + F.least(s, F.lit(0))))
+        .alias("shingles"))
+    near = (texts.join(_bounded(found.withColumnRenamed("id", "of")), F.col("id").eqNullSafe(F.col("of")))
+            .select("id", F.explode(_once(_shingles(_words(F.col("text"))), lambda known: F.transform(
+                "items", lambda item: F.struct(item["item_no"].alias("item_no"), F.transform(
+                    starts(item), lambda s: window(known, item, s)).alias("windows"))))).alias("near"))
+            .select("id", "near.*"))
+    best = F.array_max(F.transform("windows", lambda w: F.struct(
+        _similarity(w["shingles"], F.col("weights")).alias("similarity"), (-w["first_word"]).alias("back"), w["n_words"]
+        .alias("n_words"))))
+    return (near.join(_bounded(items), "item_no").select("id", "item_id", best.alias("best"))
+            .where(F.col("best.similarity") >= similarity)
+            .groupBy("id", "item_id").agg(F.max("best").alias("best"))
             .select(F.col("id").alias(id_column), "item_id", "best.similarity",
                     (-F.col("best.back")).alias("first_word"), "best.n_words"))

@@ -141,6 +141,41 @@ def test_benchmark_items_are_found_despite_case_and_one_edit(spark):
     assert benchmark_matches(docs.limit(0), tests).count() == 0
 
 
+def best_window(text, item, weight):
+    """The highest similarity of any window of ``text`` as long as ``item``, by comparing them all."""
+    runs = lambda some: {tuple(some[i:i + 5]) for i in range(len(some) - 4)}
+    wanted, best = runs(item), 0
+    for s in range(5 - len(item), len(text) - 4):
+        held = runs(text[max(s, 0):s + len(item)])
+        common = sum(weight[r] for r in held & wanted)
+        best = max(best, common / (sum(weight[r] for r in wanted) + len(held - wanted)))
+    return best
+
+
+def test_benchmark_matches_equal_all_windows(spark):
+    items = {i: words(100 + i, 15 + i) for i in range(45)}
+    items[45] = items[3][:9] + words(99, 20)
+    texts = []
+    for i, item in items.items():
+        for cut in range(1, 7):  # passages cut short or changed at either end, inside a text or at its edge
+            other = words(1000 * i + cut, 30)
+            texts += [other[:12] + item[cut:] + other[12:], other[:12] + item[:-cut] + other[12:], item[cut:] + other,
+                      other + item[:-cut], other[:5] + item[:9] + other[:cut] + item[9:] + other]
+    holders = {}
+    for i, item in items.items():
+        for k in range(len(item) - 4):
+            holders.setdefault(tuple(item[k:k + 5]), set()).add(i)
+    weight = {run: 1 / len(of) for run, of in holders.items()}
+    expected = {}
+    for d, text in enumerate(texts):
+        for i in {i for k in range(len(text) - 4) for i in holders.get(tuple(text[k:k + 5]), ())}:
+            if (best := best_window(text, items[i], weight)) >= 0.8 - 1e-12:
+                expected[d, i] = round(best, 9)
+    found = benchmark_matches(spark.createDataFrame([(d, " ".join(t)) for d, t in enumerate(texts)], DOCS),
+                              spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]): round(r["similarity"], 9) for r in found.collect()} == expected
+
+
 def test_personal_data_equals_plain_patterns(spark):
     # Made-up addresses and numbers.
     texts = ["a@b.co_x@d.ee a@@b.c 1.2.3.4.5.6.7.8 256.1.1.1", "4111 1111 1111 1111, 4111-1111-1111-1112",
