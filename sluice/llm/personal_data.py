@@ -4,6 +4,7 @@ Four kinds have patterns of their own: mail addresses, IP addresses, card number
 numbers. They are the seeds of a bootstrapped search for identifiers that no pattern covers,
 such as a mistyped card number or a phone number without its country code. Each occurrence
 of a seed, and of any other number-like token, has a lexical pattern: the word before it.
+Such a token may have spaces between groups of digits, and letters, as account numbers do.
 Patterns and instances form a graph that is scored in turns. A pattern is as trustworthy as
 the share of its occurrences whose instances are known; an instance as the best of its
 patterns. Tokens behind patterns of high confidence are added to the result.
@@ -28,7 +29,12 @@ _PATTERNS = {
     "card": r"[0-9](?<![0-9][0-9])(?<![0-9][ -][0-9])(?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-_TOKEN = r"[0-9](?<![0-9A-Za-z][0-9])[0-9A-Za-z./()-]{5,63}+"
+_TOKEN = (r"(?:\((?=[0-9]++\)[ ./-]?[0-9])[0-9]++"  # an area code in brackets
+          r"|(?<![0-9A-Za-z])(?=[A-Za-z]*+[0-9])(?:"
+          r"[A-Z]{2}[0-9]{2}(?: (?:[A-Z]{4}(?= [A-Z]{0,3}[0-9])|[A-Z]{0,3}[0-9][0-9A-Z]{0,3}+(?![0-9A-Za-z])))++"  # IBAN
+          r"|[0-9A-Za-z]++))"
+          r"(?:[./()-]++[0-9A-Za-z]++|\)? \(?[0-9]++(?![A-Za-z]))*+")
+LEAST_LENGTH = 6  # of a token
 _NEEDS = {"email": "@", "phone": "+"}  # a text without this character has no match
 _MARK, _OTHER = "\ufdd0", "\ufdd1"  # code points that Unicode keeps free for such use
 _PART_255 = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -56,6 +62,17 @@ def _matches(text: Column, pattern: str, needs: str | None = None) -> Column:
         lambda done: done["spans"])
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with the characters of all spans replaced, so that nothing matches there again."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    return F.when(F.size(spans) > 0, F.aggregate(spans, start, lambda done, s: F.when(s["stop"] > done["at"], F.struct(
+        s["stop"].alias("at"), F.concat(done["parts"], F.array(
+            F.substr(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0))),
+            F.repeat(F.lit(_OTHER), s["stop"] - F.greatest(s["start"], done["at"])))).alias("parts"))).otherwise(done),
+        lambda done: F.concat(F.array_join(done["parts"], ""), F.substr(text, done["at"] + 1, F.length(text))))
+    ).otherwise(text)
+
+
 def _luhn(value: Column) -> Column:
     digits = F.split(F.reverse(F.regexp_replace(value, "[ -]", "")), "")
     worth = F.transform(digits, lambda d, i: F.when(i % 2 == 0, d.cast("int"))
@@ -117,15 +134,14 @@ def find_personal_data(docs: DataFrame, text_column: str = "text", keep: list[st
     whole = F.coalesce(F.col(text_column), F.lit(""))
     clean = docs.withColumn("_clean", F.when(F.contains(whole, F.lit(_MARK)), F.translate(whole, _MARK, _OTHER))
                             .otherwise(whole))
-    found = clean.select(*keep, *[
+    found = clean.select(*keep, "_clean", *[
         _valid(kind, _matches(F.col("_clean"), _PATTERNS[kind], _NEEDS.get(kind))).alias(f"_{kind}")
-        for kind in KINDS],
-        _matches(F.col("_clean"), _TOKEN).alias("_tokens"))
+        for kind in KINDS])
     seeds = reduce(F.concat, [_numbered(F.col(f"_{kind}"), n) for n, kind in enumerate(KINDS)])
     rows = stored(
-        found.select(*keep, F.sort_array(seeds).alias("_seeds"), "_tokens")
-        .withColumn("_tokens", F.filter("_tokens", lambda t: ~F.exists(
-            "_seeds", lambda s: (s["start"] < t["stop"]) & (t["start"] < s["stop"]))))
+        found.select(*keep, "_clean", F.sort_array(seeds).alias("_seeds"))
+        .select(*keep, "_seeds", F.filter(_matches(_blanked(F.col("_clean"), F.col("_seeds")), _TOKEN),
+                                          lambda t: F.length(t["value"]) >= LEAST_LENGTH).alias("_tokens"))
         .withColumn("_row", F.monotonically_increasing_id()), "personal-data")
 
     seen = rows.select(F.inline("_seeds")).select("value", "before", F.col("kind_no").alias("kind")).union(

@@ -194,6 +194,19 @@ def test_identifiers_are_learned_from_their_context(spark):
     assert found.select(span_list(F.col("spans"))).first()[0] == "phone:12:23"
 
 
+def test_learned_identifiers_are_masked_whole(spark):
+    # Made-up numbers, none of which fits a fixed pattern.
+    numbers = ["4111 1111 1111 1112", "(030) 123 4567", "(017) 555-7713", "DE89 3704 0044 0532 0130 01", "C01X00T47",
+               "GB29 NWBK 6016 1331 9268 18", "1234-" * 20 + "5", "0301-998877"]
+    rows = [(i, f"please call +4930{i:07d}1 now") for i in range(200)]
+    rows += [(1000 + i, f"please call {number}, or write to 1.2.3.4") for i, number in enumerate(numbers)]
+    rows += [(2000, "please call 0301-998877 1.2.3.4")]
+    found = find_personal_data(spark.createDataFrame(rows, DOCS)).where("doc_id >= 1000")
+    texts = {r[0]: r[1] for r in found.select("doc_id", masked(F.col("text"), F.col("spans"))).collect()}
+    assert texts.pop(2000) == "please call <phone> <ip>"
+    assert texts == {1000 + i: "please call <phone>, or write to <ip>" for i in range(len(numbers))}
+
+
 def test_shards_fit_even_for_one_hot_key(spark):
     rows = [(i, "x" * (i % 50)) for i in range(500)] + [(1, "y" * 20)] * 400 + [(2, "z" * 5000), (None, None)]
     found = assign_shards(spark.createDataFrame(rows, DOCS), 1000, ["doc_id"], F.octet_length("text")).collect()
