@@ -2,7 +2,9 @@
 
 Every window of a document is compared with benchmark items of as many words, by the exact
 weighted similarity of their five-word shingles. A shingle of several items weighs less, so
-common question openings prove little.
+common question openings prove little; items of equal text count as one. What a window has
+besides weighs as much as the item's shingles do on average, so that a changed word counts
+the same however many items share a passage.
 
 No window is missed, though few are compared. A window can only reach the wanted similarity
 if it holds enough of the item's weight, so it must share one of any shingles that together
@@ -59,10 +61,13 @@ def _lookup_shingles(weights: Column, similarity: float) -> Column:
 
 
 def _similarity(shingles: Column, weights: Column) -> Column:
-    """Shared weight of a window's distinct shingles and an item, as a part of their union's."""
+    """Shared weight of a window's distinct shingles and an item, as a part of their union's.
+
+    Rounded, as sums of fractions are not exact.
+    """
     sum_of = lambda entries: F.aggregate(entries, F.lit(0.0), lambda n, e: n + e["weight"])
     return _once(F.filter(weights, lambda e: F.array_contains(shingles, e["shingle"])), lambda common: F.round(
-        sum_of(common) / (sum_of(weights) + F.size(shingles) - F.size(common)), 9))  # sums of fractions are not exact
+        sum_of(common) / (sum_of(weights) * (1 + (F.size(shingles) - F.size(common)) / F.size(weights))), 9))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
@@ -77,14 +82,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     """
     items = benchmark.select("item_id", _words(F.coalesce("text", F.lit(""))).alias("words")) \
         .where(F.size("words") >= WIDTH)
-    items = stored(items.select("item_id", F.size("words").alias("size"), F.array_distinct(_shingles(F.col("words")))
-                                .alias("shingles")).distinct().withColumn("item_no", F.monotonically_increasing_id()),
-                   "benchmark-shingles")
-    entries = items.select("item_no", "item_id", F.explode("shingles").alias("shingle"))
-    weights = entries.groupBy("shingle").agg((1 / F.count_distinct("item_id")).alias("weight"))
+    items = stored(items.groupBy("words").agg(F.collect_set(F.struct("item_id")).alias("item_ids"))
+                   .select("item_ids", F.size("words").alias("size"), F.array_distinct(_shingles(F.col("words")))
+                           .alias("shingles")).withColumn("item_no", F.monotonically_increasing_id()), "benchmark-shingles")
+    entries = items.select("item_no", F.explode("shingles").alias("shingle"))
+    weights = entries.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
     weighted = entries.join(weights, "shingle").groupBy("item_no").agg(
         F.collect_list(F.struct("weight", "shingle")).alias("weights"))
-    items = stored(items.select("item_no", "item_id", "size").join(weighted, "item_no"), "benchmark-items")
+    items = stored(items.select("item_no", "item_ids", "size").join(weighted, "item_no"), "benchmark-items")
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
     wanted = _bounded(items.select("item_no", "size", F.explode(_lookup_shingles(F.col("weights"), similarity))
@@ -111,8 +116,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     best = F.array_max(F.transform("windows", lambda w: F.struct(
         _similarity(w["shingles"], F.col("weights")).alias("similarity"), (-w["first_word"]).alias("back"), w["n_words"]
         .alias("n_words"))))
-    return (near.join(_bounded(items), "item_no").select("id", "item_id", best.alias("best"))
-            .where(F.col("best.similarity") >= similarity)
+    return (near.join(_bounded(items), "item_no").select("id", "item_ids", best.alias("best"))
+            .where(F.col("best.similarity") >= similarity).select("id", "best", F.inline("item_ids"))
             .groupBy("id", "item_id").agg(F.max("best").alias("best"))
             .select(F.col("id").alias(id_column), "item_id", "best.similarity",
                     (-F.col("best.back")).alias("first_word"), "best.n_words"))

@@ -148,7 +148,8 @@ def best_window(text, item, weight):
     for s in range(5 - len(item), len(text) - 4):
         held = runs(text[max(s, 0):s + len(item)])
         common = sum(weight[r] for r in held & wanted)
-        best = max(best, common / (sum(weight[r] for r in wanted) + len(held - wanted)))
+        whole = sum(weight[r] for r in wanted)
+        best = max(best, common / (whole + len(held - wanted) * whole / len(wanted)))
     return best
 
 
@@ -176,6 +177,15 @@ def test_benchmark_matches_equal_all_windows(spark):
     assert {(r["doc_id"], r["item_id"]): round(r["similarity"], 9) for r in found.collect()} == expected
 
 
+def test_changed_copies_of_repeated_items_are_found(spark):
+    item, passage = words(1, 50), words(2, 40)
+    tests = [" ".join(item)] * 3 + [" ".join(passage + words(10 + i, 10)) for i in range(3)]
+    texts = [item[:25] + ["edit"] + item[26:], passage[:20] + ["edit"] + passage[21:] + words(10, 10)]
+    found = benchmark_matches(spark.createDataFrame([(d, " ".join(t)) for d, t in enumerate(texts)], DOCS),
+                              spark.createDataFrame(list(enumerate(tests)), "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(0, 0), (0, 1), (0, 2), (1, 3)}
+
+
 def test_personal_data_equals_plain_patterns(spark):
     # Made-up addresses and numbers.
     texts = ["a@b.co_x@d.ee a@@b.c 1.2.3.4.5.6.7.8 256.1.1.1", "4111 1111 1111 1111, 4111-1111-1111-1112",
