@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 from sluice.llm.storage import stored
 
 WIDTH = 5
+_NO_SPACES = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 BROADCAST_ROWS = 1_000_000  # rows of up to 40 bytes sent to all executors
 
 
 def _words(text: Column) -> Column:
-    """Lower-case runs of letters and digits."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    """Lower-case runs of letters and digits, and single characters of scripts without spaces."""
+    apart = F.when(F.regexp_like(text, F.lit(_NO_SPACES)), F.regexp_replace(text, f"({_NO_SPACES})", " $1 ")).otherwise(text)
+    return F.filter(F.split(F.lower(apart), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -35,12 +37,12 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _shingles(words: Column) -> Column:
-    """Hashes of all runs of five words, in order; none for shorter texts."""
+def _shingles(words: Column, width: int = WIDTH) -> Column:
+    """Hashes of all runs of ``width`` words, in order; none for shorter texts."""
     def runs(known: Column) -> Column:
-        places = F.when(F.size(known) >= WIDTH, F.sequence(F.lit(0), F.size(known) - WIDTH)) \
+        places = F.when(F.size(known) >= width, F.sequence(F.lit(0), F.size(known) - width)) \
             .otherwise(F.array().cast("array<int>"))
-        return F.transform(places, lambda i: F.xxhash64(*[F.get(known, i + k) for k in range(WIDTH)]))
+        return F.transform(places, lambda i: F.xxhash64(*[F.get(known, i + k) for k in range(width)]))
     return _once(words, runs)
 
 
@@ -70,6 +72,22 @@ def _similarity(shingles: Column, weights: Column) -> Column:
         sum_of(common) / (sum_of(weights) * (1 + (F.size(shingles) - F.size(common)) / F.size(weights))), 9))
 
 
+def _short_matches(texts: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Places of items of fewer than ``WIDTH`` words, by their whole word sequence; none without such items."""
+    items = stored(items.where(F.size("words") < WIDTH), "short-items")
+    sizes = sorted(r[0] for r in items.select(F.size("words")).distinct().collect())
+    if not sizes:
+        return None
+    wanted = items.select("item_ids", F.size("words").alias("n_words"), F.coalesce(*[
+        F.get(_shingles(F.col("words"), n), F.lit(0)) for n in reversed(sizes)]).alias("run"))
+    placed = lambda known, n: F.transform(_shingles(known, n), lambda run, at: F.struct(
+        run.alias("run"), F.lit(n).alias("n_words"), at.alias("at")))
+    runs = _once(_words(F.col("text")), lambda known: F.concat(*[placed(known, n) for n in sizes]))
+    return (texts.select("id", F.inline(runs)).join(_bounded(wanted), ["run", "n_words"])
+            .select("id", F.struct(F.lit(1.0).alias("similarity"), (-F.col("at")).alias("back"), "n_words").alias("best"),
+                    F.inline("item_ids")))
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
                       id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Items of ``benchmark (item_id, text)`` that documents hold, one row per pair.
@@ -77,12 +95,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     Returns ``<id>, item_id, similarity, first_word, n_words`` for the best window of each pair
     with at least ``similarity``, which is above zero. Windows have as many words as the item,
     or fewer where the document begins or ends within them. Case and punctuation do not count.
-    Null and empty texts, and items of fewer than five words, match nothing. Rows with one id
-    count as one document.
+    In scripts without spaces, each character is a word. Items of fewer than five words match
+    where all their words occur in order, null and empty texts nowhere. Rows with one id count
+    as one document.
     """
     items = benchmark.select("item_id", _words(F.coalesce("text", F.lit(""))).alias("words")) \
-        .where(F.size("words") >= WIDTH)
-    items = stored(items.groupBy("words").agg(F.collect_set(F.struct("item_id")).alias("item_ids"))
+        .where(F.size("words") > 0).groupBy("words").agg(F.collect_set(F.struct("item_id")).alias("item_ids"))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
+    short = _short_matches(texts, items)
+    items = stored(items.where(F.size("words") >= WIDTH)
                    .select("item_ids", F.size("words").alias("size"), F.array_distinct(_shingles(F.col("words")))
                            .alias("shingles")).withColumn("item_no", F.monotonically_increasing_id()), "benchmark-shingles")
     entries = items.select("item_no", F.explode("shingles").alias("shingle"))
@@ -91,7 +112,6 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
         F.collect_list(F.struct("weight", "shingle")).alias("weights"))
     items = stored(items.select("item_no", "item_ids", "size").join(weighted, "item_no"), "benchmark-items")
 
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
     wanted = _bounded(items.select("item_no", "size", F.explode(_lookup_shingles(F.col("weights"), similarity))
                                    .alias("shingle")))
     found = (texts.select("id", F.posexplode(_shingles(_words(F.col("text")))).alias("at", "shingle"))
@@ -116,8 +136,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     best = F.array_max(F.transform("windows", lambda w: F.struct(
         _similarity(w["shingles"], F.col("weights")).alias("similarity"), (-w["first_word"]).alias("back"), w["n_words"]
         .alias("n_words"))))
-    return (near.join(_bounded(items), "item_no").select("id", "item_ids", best.alias("best"))
-            .where(F.col("best.similarity") >= similarity).select("id", "best", F.inline("item_ids"))
+    matches = (near.join(_bounded(items), "item_no").select("id", "item_ids", best.alias("best"))
+            .where(F.col("best.similarity") >= similarity).select("id", "best", F.inline("item_ids")))
+    return ((matches if short is None else matches.union(short))
             .groupBy("id", "item_id").agg(F.max("best").alias("best"))
             .select(F.col("id").alias(id_column), "item_id", "best.similarity",
                     (-F.col("best.back")).alias("first_word"), "best.n_words"))

@@ -186,6 +186,14 @@ def test_changed_copies_of_repeated_items_are_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(0, 0), (0, 1), (0, 2), (1, 3)}
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    tests = [(1, "Blue moon?"), (2, "吾輩は猫である名前はまだ無い"), (3, "seven"), (4, "one two three four"), (5, "?!")]
+    texts = ["a blue, blue moon", "昨日吾輩は猫である名前はまだ無いと言った", "moon blue seventy", "zero one two three four", "one two four three"]
+    found = benchmark_matches(spark.createDataFrame(list(enumerate(texts)), DOCS),
+                              spark.createDataFrame(tests, "item_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {(0, 1, 1.0, 2, 2), (1, 2, 1.0, 2, 14), (3, 4, 1.0, 1, 4)}
+
+
 def test_personal_data_equals_plain_patterns(spark):
     # Made-up addresses and numbers.
     texts = ["a@b.co_x@d.ee a@@b.c 1.2.3.4.5.6.7.8 256.1.1.1", "4111 1111 1111 1111, 4111-1111-1111-1112",
