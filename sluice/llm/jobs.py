@@ -10,12 +10,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.alignment import align_tokens
 from sluice.llm.archives import read_archives, write_archives
 from sluice.llm.chat import chat_windows, read_targets, read_turns
 from sluice.llm.decontamination import benchmark_matches
 from sluice.llm.near_duplicates import near_duplicate_classes
 from sluice.llm.personal_data import KINDS, count_kind, find_personal_data, span_list
 from sluice.llm.pieces import join_pieces, segment
+from sluice.llm.repair import repair_conversations, repair_report
+from sluice.llm.repeats import remove_repeats
 from sluice.llm.shards import assign_shards
 from sluice.llm.token_output import read_token_files, write_token_files
 from sluice.llm.top_k import top_inner_products
@@ -125,3 +128,32 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document, with shards of at most 64 MB of text."""
     return assign_shards(_table(spark, data_dir, "documents"), SHARD_BYTES, ["doc_id"],
                          F.octet_length("text"), keep=["doc_id"])
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, with a digest of the groups."""
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    found = align_tokens(_table(spark, data_dir, "documents"), f"{tokenizers}/byte_bpe_50k.json",
+                         f"{tokenizers}/piece_bpe_32k.model")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        digest.alias("groups_sha256"))
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Repair ``turns`` and report on every id of ``conversations``, also on those without turns."""
+    report = repair_report(repair_conversations(turns)).withColumnRenamed("conv_id", "found_id")
+    ids = conversations.select("conv_id").distinct()
+    number = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
+    return ids.join(report, F.col("conv_id").eqNullSafe(F.col("found_id")), "left").select(
+        "conv_id", *map(number, ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")),
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.sha2(F.coalesce("repaired", F.lit("")), 256).alias("repaired_sha256"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur more than once."""
+    found = remove_repeats(_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["stop"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
