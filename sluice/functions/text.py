@@ -101,3 +101,17 @@ def select_once(df, columns: list) -> "DataFrame":
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int"))
+
+
+# Stands for a missing time in a column of microseconds; no timestamp is that early.
+NO_TIME = -(1 << 63)
+
+
+def time_to_micros(ts: Column) -> Column:
+    """A time as whole microseconds for Python code, which cannot hold every timestamp."""
+    return F.coalesce(F.unix_micros(ts), F.lit(NO_TIME))
+
+
+def micros_to_time(micros: Column) -> Column:
+    """The time that ``time_to_micros`` turned into a number."""
+    return F.timestamp_micros(F.nullif(micros, F.lit(NO_TIME)))

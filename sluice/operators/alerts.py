@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.text import time_chunk
+from sluice.functions.text import floor_time, time_chunk
 from sluice.operators.running import running_aggregates
 
 
@@ -15,10 +15,12 @@ def running_pair_totals(transfers: DataFrame, keys: list[str], order: list[str],
     """Cumulative ``amount`` per directed pair up to and including each row.
 
     One output row per input row. The order is cut into ``chunk_seconds`` buckets of its
-    first (time) column so a hot pair is spread over many tasks.
+    first (time) column so a hot pair is spread over many tasks. Totals are 38-digit decimals, as
+    64-bit amounts can add up to more than 64 bits.
     """
     chunk = chunk if chunk is not None else time_chunk(F.col(order[0]), chunk_seconds)
-    return running_aggregates(transfers, keys, order, chunk, sums={total: amount}, position=None)
+    exact = transfers.withColumn("_exact", F.col(amount).cast("decimal(28,0)"))
+    return running_aggregates(exact, keys, order, chunk, sums={total: "_exact"}, position=None).drop("_exact")
 
 
 def above_threshold(df: DataFrame, column: str, threshold: float) -> DataFrame:
@@ -26,12 +28,18 @@ def above_threshold(df: DataFrame, column: str, threshold: float) -> DataFrame:
     return df.filter(F.col(column) > F.lit(threshold))
 
 
-def sliding_windows(df: DataFrame, ts: str, size: str, slide: str) -> DataFrame:
-    """Assign every row to each epoch-aligned sliding window that holds it."""
-    return (df.withColumn("_w", F.window(ts, size, slide))
-            .withColumn("window_start", F.col("_w.start"))
-            .withColumn("window_end", F.col("_w.end"))
-            .drop("_w"))
+def _seconds(span: str) -> int:
+    """Seconds of a span such as ``10 minutes``."""
+    count, unit = span.split()
+    return int(count) * {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+
+
+def _panes(size: str, slide: str) -> tuple[int, int]:
+    """Length of a pane in seconds, and how many panes make up a window."""
+    width, step = _seconds(size), _seconds(slide)
+    if width % step:
+        raise ValueError("the window size must be a multiple of its slide")
+    return step, width // step
 
 
 def pair_window_totals(transfers: DataFrame, keys: list[str], ts: str = "ts",
@@ -39,14 +47,19 @@ def pair_window_totals(transfers: DataFrame, keys: list[str], ts: str = "ts",
                        slide: str = "2 minutes") -> DataFrame:
     """Sum, count and first and last time per pair and sliding window.
 
-    The expansion into windows and the partial aggregation run before the shuffle, so
-    each task sends one row per pair and window it saw.
+    Windows are epoch-aligned. Each transfer is added once, to its pane of one ``slide``; only the
+    sums of panes are then copied into the windows that hold them.
     """
-    return (sliding_windows(transfers, ts, size, slide)
-            .groupBy(*keys, "window_start", "window_end")
-            .agg(F.sum(F.col(amount).cast("bigint")).alias("amount"),
-                 F.count(F.lit(1)).alias("transfers"),
-                 F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts")))
+    step, count = _panes(size, slide)
+    panes = (transfers.groupBy(*keys, floor_time(F.col(ts), step).alias("_pane"))
+             .agg(F.sum(F.col(amount).cast("bigint")).alias("amount"), F.count(F.lit(1)).alias("transfers"),
+                  F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts")))
+    starts = F.array(*[F.col("_pane") - F.expr(f"INTERVAL {i * step} SECONDS") for i in range(count)])
+    return (panes.withColumn("window_start", F.explode(starts))
+            .groupBy(*keys, "window_start",
+                     (F.col("window_start") + F.expr(f"INTERVAL {step * count} SECONDS")).alias("window_end"))
+            .agg(F.sum("amount").alias("amount"), F.sum("transfers").alias("transfers"),
+                 F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")))
 
 
 def window_alerts_with_evidence(transfers: DataFrame, keys: list[str], evidence: list[str],
@@ -55,16 +68,16 @@ def window_alerts_with_evidence(transfers: DataFrame, keys: list[str], evidence:
                                 threshold: float = 10000) -> DataFrame:
     """Windows whose pair sum exceeds ``threshold``, with their transfers.
 
-    Sums are computed first with partial aggregation; only transfers of alerting
-    windows are then gathered, so the evidence shuffle carries alert rows only. The
-    evidence is sorted by ``sort_by`` and kept whole.
+    Sums are computed first; then each alerting window looks up the transfers of its panes, so
+    transfers outside alerts are never copied. The evidence is sorted by ``sort_by`` and kept whole.
     """
+    step, count = _panes(size, slide)
     totals = pair_window_totals(transfers, keys, ts, amount, size, slide)
     alerts = above_threshold(totals, "amount", threshold).drop("transfers")
-    windowed = sliding_windows(transfers, ts, size, slide)
-    evidence_rows = windowed.join(alerts.select(*keys, "window_start"), [*keys, "window_start"],
-                                  "left_semi")
-    gathered = (evidence_rows.groupBy(*keys, "window_start")
+    held = F.array(*[F.col("window_start") + F.expr(f"INTERVAL {i * step} SECONDS") for i in range(count)])
+    panes = alerts.select(*keys, "window_start", F.explode(held).alias("_pane"))
+    gathered = (transfers.withColumn("_pane", floor_time(F.col(ts), step)).join(panes, [*keys, "_pane"])
+                .groupBy(*keys, "window_start")
                 .agg(F.array_sort(F.collect_list(F.struct(F.struct(*sort_by).alias("k"),
                                                           F.struct(*evidence).alias("v"))))
                      .alias("_ev"))

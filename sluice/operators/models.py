@@ -13,6 +13,7 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -171,6 +172,36 @@ def _with_loss(data: DataFrame, stats: DataFrame, final: DataFrame, keys: list[s
     return stats.select(*keys, "rows").join(final, keys).join(losses, keys)
 
 
+def fit_logistic(x: np.ndarray, y: np.ndarray, epochs: int = 20, l1: float = 1e-5) -> np.ndarray:
+    """The weights that ``train_logistic`` finds, for rows that are held in memory."""
+    scale = np.sqrt((x * x).mean(axis=0))
+    step = 4.0 / max((scale > 0).sum(), 1)
+    scale[scale <= 0] = 1.0
+    x, weights = x / scale, np.zeros(x.shape[1])
+    for _ in range(epochs):
+        p = 1.0 / (1.0 + np.exp(-np.clip(x @ weights, -700, 700)))
+        weights = _soft_threshold(weights - step * (x.T @ (p - y)) / len(y), step * l1 / scale)
+    return weights / scale
+
+
+def train_released_batches(df: DataFrame, keys: list[str], features: str = "features", label: str = "label",
+                           epochs: int = 20, l1: float = 1e-5) -> DataFrame:
+    """One model per released training batch: ``keys, rows, weights``.
+
+    A batch holds what arrived for one key between two ticks, so it fits in a task, and all batches
+    are trained side by side in one pass over the data. Use ``train_logistic`` for keys of any size.
+    """
+    def fit(key: tuple, rows: pa.Table) -> pa.Table:
+        x = np.stack(rows[features].to_numpy()).astype(float)
+        weights = fit_logistic(x, rows[label].to_numpy().astype(float), epochs, l1)
+        return pa.table({**{name: pa.array([value.as_py()], value.type) for name, value in zip(keys, key)},
+                         "rows": [len(x)], "weights": [weights.tolist()]})
+
+    schema = T.StructType(df.select(*keys).schema.fields + [
+        T.StructField("rows", T.LongType()), T.StructField("weights", T.ArrayType(T.DoubleType()))])
+    return df.select(*keys, features, label).groupBy(*keys).applyInArrow(fit, schema)
+
+
 def predict(df: DataFrame, weights: str = "weights", features: str = "features",
             dim: int = 10, cutoff: float = 0.5) -> DataFrame:
     """Add ``p`` = sigmoid(w.x) and ``prediction`` (``on-time`` when p > cutoff, else

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.dedup import mark_repeats
+from sluice.operators.running import running_aggregates
 from sluice.sources.ads import AD_FIELDS, CAR_KEY, parse_ads
 from sluice.sources.tables import read_table
 
@@ -81,3 +82,31 @@ def ad_duplicate_rate_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_if("is_duplicate").alias("duplicates"),
                  F.count_if(~F.col("is_duplicate")).alias("cars"))
             .withColumn("duplicate_share", F.col("duplicates") / F.col("ads")))
+
+
+def price_position(ads: DataFrame, chunk_width: int = 500) -> DataFrame:
+    """Each ad's price beside the exact median of its make, model and year.
+
+    Ads are counted per price first. A running count over these counts, cut into price ranges,
+    selects the middle prices, so a model with a large share of all ads is spread over tasks.
+    """
+    peers = F.struct("make", "model", "year").alias("peer_key")  # null equals null within a struct
+    counts = ads.groupBy(peers, "price").agg(F.count(F.lit(1)).alias("n"))
+    running = running_aggregates(counts, ["peer_key"], ["price"], F.floor(F.col("price") / chunk_width),
+                                 sums={"upto": "n"}, position=None)
+    totals = counts.groupBy("peer_key").agg(F.sum("n").alias("peers"))
+    # The middle positions are equal for an odd number of peers.
+    low, high = F.floor((F.col("peers") + 1) / 2), F.floor(F.col("peers") / 2) + 1
+    holds = lambda position: (F.col("upto") >= position) & (F.col("upto") - F.col("n") < position)
+    medians = running.join(totals, "peer_key").where(holds(low) | holds(high)).groupBy("peer_key").agg(
+        F.first("peers").alias("peers"), ((F.min("price") + F.max("price")) / 2).alias("median_price"))
+    return (ads.withColumn("peer_key", peers).join(medians, "peer_key")
+            .select(ORDER, "make", "model", "year", "price", "peers", "median_price",
+                    F.when(F.col("median_price") != 0, F.col("price") / F.col("median_price")).alias("ratio")))
+
+
+def ad_price_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-seen ads with a price, compared with the median of the same make, model and year."""
+    price = _ad_number("price")
+    ads = first_seen_ads(spark, data_dir).select(ORDER, "make", "model", "year", price.alias("price"))
+    return price_position(ads.where(F.abs("price") < float("inf")))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.render import running_alert_text
@@ -42,11 +42,16 @@ def ingest_city_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_transfers(spark, data_dir)
 
 
+def _long_total():
+    """The running total as a 64-bit integer, null where it is beyond that."""
+    return F.col("total").try_cast("bigint").alias("total")
+
+
 def running_pair_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative amount per directed account pair after every accepted transfer."""
     ok = valid_transfers(parsed_transfers(spark, data_dir))
     totals = _running_totals(ok, ["source", "target"], ARRIVAL_ORDER)
-    return totals.select("offset_id", "city", "source", "target", "amount", "total")
+    return totals.select("offset_id", "city", "source", "target", "amount", _long_total())
 
 
 def running_alerts(parsed: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
@@ -54,7 +59,7 @@ def running_alerts(parsed: DataFrame, threshold: float = ALERT_THRESHOLD) -> Dat
     ``threshold``; the pair keeps alerting on later transfers."""
     totals = _running_totals(valid_transfers(parsed), ["source", "target"], ARRIVAL_ORDER)
     return (above_threshold(totals, "total", threshold)
-            .select("offset_id", "city", "ingest_ts", "source", "target", "amount", "total",
+            .select("offset_id", "city", "ingest_ts", "source", "target", "amount", _long_total(),
                     running_alert_text(F.col("source_token"), F.col("target_token"),
                                        F.col("total")).alias("alert")))
 
@@ -148,3 +153,24 @@ def city_hourly_volume_wide(spark: SparkSession, data_dir: str) -> DataFrame:
         sum((F.coalesce(c, F.lit(0)) for c in present[1:]), F.coalesce(present[0], F.lit(0))))
     return filled.select("hour_start", *[F.col(c).alias(cols[c]) for c in CITY_ORDER],
                          total.alias("total"))
+
+
+def account_daily_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money sent and received per account and UTC day, and the running balance.
+
+    Redelivered messages count once. A transfer becomes an entry for each of its accounts; sums are
+    38-digit decimals, which 64-bit amounts cannot overflow. The running balance is taken over an
+    account's days, not its transfers.
+    """
+    ok = valid_transfers(parsed_transfers(spark, data_dir)).dropDuplicates(["offset_id"])
+    amount, none = F.col("amount").cast("decimal(28,0)"), F.lit(0).cast("decimal(28,0)")
+    entries = ok.select(utc_date(F.col("ingest_ts")).alias("day"), F.inline(F.array(
+        F.struct(F.col("source").alias("account"), amount.alias("sent"), none.alias("received"), F.lit(1).alias("n")),
+        F.struct(F.col("target").alias("account"), none.alias("sent"), amount.alias("received"),
+                 (F.col("source") != F.col("target")).cast("int").alias("n")))))
+    whole = "decimal(38,0)"
+    days = entries.groupBy("account", "day").agg(
+        F.sum("sent").cast(whole).alias("sent"), F.sum("received").cast(whole).alias("received"),
+        F.sum("n").alias("transfers"))
+    so_far = Window.partitionBy("account").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.withColumn("balance", F.sum(F.col("received") - F.col("sent")).over(so_far).cast(whole))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sluice.functions.render import flight_prediction_text
 from sluice.operators.asof import asof_latest
 from sluice.operators.batches import assign_batches
-from sluice.operators.models import auc_per_key, predict, train_logistic, with_hashed_features
+from sluice.operators.models import auc_per_key, predict, train_logistic, train_released_batches, with_hashed_features
 from sluice.operators.sampling import first_n_per_key, ordered_split, seeded_sample_per_key
 from sluice.sources.changelog import latest_by_key
 from sluice.sources.flights import accepted, allowed_origin_flights
@@ -242,7 +242,7 @@ def flight_online_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     flights = features_of(allowed_airport_flights(spark, data_dir))
     batched = assign_batches(flights, "origin", "received_ts", TICK_SECONDS, MIN_BATCH) \
         .filter(F.col("batch_tick").isNotNull())
-    models = train_logistic(batched, ["origin", "batch_tick"], DIM)
+    models = train_released_batches(batched, ["origin", "batch_tick"])
     base = (read_table(spark, data_dir, "model_changelog").groupBy(F.col("airport").alias("origin"))
             .agg(F.max("version").alias("_base")))
     order = Window.partitionBy("origin").orderBy("batch_tick")

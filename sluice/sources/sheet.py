@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.text import FLOAT_TEXT, parse_iso_utc
@@ -36,6 +36,20 @@ def melt_sensors(wide: DataFrame, columns: list[str] | None = None,
     return wide.select(*keep, F.inline(pairs))
 
 
+def reading_value(raw: str) -> Column:
+    """A reading as a 32-bit float (NaN and infinity included), null if it is no number."""
+    text = F.regexp_replace(F.col(raw), r"^\s+|\s+\z", "")
+    return F.when(text.rlike(FLOAT_TEXT), text.try_cast("float"))
+
+
+def type_sheet(wide: DataFrame, columns: list[str] | None = None, date: str = "date") -> DataFrame:
+    """The sheet with every sensor column as finite 32-bit floats; a line without a valid date has none."""
+    columns = columns or SENSOR_COLUMNS
+    staged = wide.withColumns({c: reading_value(c) for c in columns} | {"_dated": parse_iso_utc(F.col(date)).isNotNull()})
+    return staged.select(*[c for c in wide.columns if c not in columns], *[
+        F.when(F.col("_dated") & (F.abs(c) < float("inf")), F.col(c)).alias(c) for c in columns])
+
+
 def type_readings(melted: DataFrame, date: str = "date", raw: str = "raw") -> DataFrame:
     """Type a reading as a UTC instant and a 32-bit float.
 
@@ -43,11 +57,9 @@ def type_readings(melted: DataFrame, date: str = "date", raw: str = "raw") -> Da
     is kept. A value that parses to NaN or infinity is null while the time is kept.
     """
     ts = parse_iso_utc(F.col(date))
-    text = F.regexp_replace(F.col(raw), r"^\s+|\s+\z", "")
-    value = F.when(text.rlike(FLOAT_TEXT), text.try_cast("float"))
     return (melted
             .withColumn("_ts", ts)
-            .withColumn("_v", value)
+            .withColumn("_v", reading_value(raw))
             .select(*[c for c in melted.columns if c not in (date, raw)],
                     F.when(F.col("_ts").isNotNull() & F.col("_v").isNotNull(), F.col("_ts")).alias("ts"),
                     F.when(F.col("_ts").isNotNull() & F.col("_v").isNotNull()

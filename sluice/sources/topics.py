@@ -9,6 +9,8 @@ from the broker's ``topic`` column.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,16 +20,16 @@ def read_topic_folders(spark: SparkSession, root: str, topics: list[str], schema
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge the topic folders ``root/topic=<name>`` for ``topics`` into one DataFrame
     (or stream) with the topic name in ``topic_column``."""
-    reader = spark.readStream if stream else spark.read
-    reader = reader.schema(f"{schema}, topic string").option("basePath", root)
-    if stream and max_files_per_trigger:
+    if not stream:
+        df = spark.read.schema(f"{schema}, topic string").option("basePath", root).parquet(
+            *[f"{root}/topic={t}" for t in topics])
+        return df.withColumnRenamed("topic", topic_column)
+    # Each topic is a source of its own, with its own progress in the checkpoint.
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if stream:
-        # A stream watches the whole root; unwanted topics are filtered by partition.
-        df = reader.parquet(root).filter(F.col("topic").isin(topics))
-    else:
-        df = reader.parquet(*[f"{root}/topic={t}" for t in topics])
-    return df.withColumnRenamed("topic", topic_column)
+    return reduce(DataFrame.unionByName, [
+        reader.parquet(f"{root}/topic={t}").withColumn(topic_column, F.lit(t)) for t in topics])
 
 
 def read_broker_topics(spark: SparkSession, servers: str, topics: list[str],

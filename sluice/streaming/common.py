@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluice.sources.tables import SCHEMAS
 
 
 def read_feed_stream(spark: SparkSession, folder: str, feed: str,
-                     max_files_per_trigger: int = 1) -> DataFrame:
-    """A feed folder of Parquet files as a stream, oldest files first."""
-    return (spark.readStream.schema(SCHEMAS[feed])
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(folder))
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """A feed folder of Parquet files as a stream, oldest files first.
+
+    A micro-batch takes all files that are there, or at most ``max_files_per_trigger``.
+    """
+    reader = spark.readStream.schema(SCHEMAS[feed])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
 
 
 def batch_writer(*outputs: tuple[str, callable]):
@@ -37,6 +42,16 @@ def drain(query_builder, checkpoint: str) -> None:
         raise query.exception()
 
 
-def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All batch folders of a stream sink as one DataFrame."""
-    return spark.read.schema(schema).parquet(folder)
+def batch_path(folder: str, batch_id: int) -> str:
+    """The folder of one micro-batch; written with overwrite, a replayed batch changes nothing."""
+    return f"{folder}/batch={batch_id}"
+
+
+def read_before(spark: SparkSession, folder: str, schema: str, batch_id: int) -> DataFrame:
+    """What the micro-batches before ``batch_id`` wrote to ``folder``, with their number as ``batch``.
+
+    A batch that failed halfway is run again under its number, so its own leftovers are not read.
+    """
+    if batch_id == 0:
+        return spark.createDataFrame([], f"{schema}, batch bigint")
+    return spark.read.schema(f"{schema}, batch bigint").parquet(folder).where(F.col("batch") < batch_id)

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from sluice.functions.text import micros_to_time, time_to_micros
 from sluice.operators.ordering import watermark_before
 from sluice.sources.points import ingest_controls, ingest_points
 from sluice.streaming.common import batch_writer, drain, read_feed_stream
 
 # Points and controls merged into one message stream.
 SIGNAL_SCHEMA = "offset_id bigint, kind string, t timestamp, line string"
-AMPLIFIED_SCHEMA = ("offset_id bigint, key string, ts timestamp, value double, gain double, "
+AMPLIFIED_SCHEMA = ("offset_id bigint, key string, ts bigint, value double, gain double, "
                     "amplified double")
 
 
@@ -76,16 +77,16 @@ def amplified_stream(signals: DataFrame, default_gain: float = 0.0) -> DataFrame
     """Amplified points of a merged point-and-control stream."""
     pts = ingest_points(signals.filter(F.col("kind") == "point"))
     pts = pts.filter(F.col("reject_reason").isNull() & F.col("value").isNotNull()).select(
-        "offset_id", "key", F.col("ts").alias("t"), F.lit(1).alias("side"), "value",
+        "offset_id", "key", time_to_micros(F.col("ts")).alias("t"), F.lit(1).alias("side"), "value",
         F.lit(None).cast("double").alias("amplitude"))
     ctl = ingest_controls(signals.filter(F.col("kind") == "control")
                           .withColumnRenamed("t", "received_ts"))
     ctl = ctl.filter(F.col("reject_reason").isNull()).select(
-        "offset_id", "key", F.col("received_ts").alias("t"), F.lit(0).alias("side"),
+        "offset_id", "key", time_to_micros(F.col("received_ts")).alias("t"), F.lit(0).alias("side"),
         F.lit(None).cast("double").alias("value"), "amplitude")
     return pts.unionByName(ctl).groupBy("key").applyInPandasWithState(
         _apply_gain(default_gain), AMPLIFIED_SCHEMA, "gain double", "append",
-        GroupStateTimeout.NoTimeout)
+        GroupStateTimeout.NoTimeout).withColumn("ts", micros_to_time(F.col("ts")))
 
 
 def run_amplified_points(spark: SparkSession, source: str, output: str, checkpoint: str) -> None:

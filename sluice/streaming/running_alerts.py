@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sluice.functions.render import running_alert_text
+from sluice.functions.text import micros_to_time, time_to_micros
 from sluice.sources.transfers import ingest_city_transfers
 from sluice.streaming.common import batch_writer, drain, read_feed_stream
 
-ALERT_SCHEMA = ("offset_id bigint, city string, ingest_ts timestamp, source bigint, target bigint, "
+ALERT_SCHEMA = ("offset_id bigint, city string, ingest_ts bigint, source bigint, target bigint, "
                 "amount bigint, total bigint, source_token string, target_token string")
 
 
@@ -44,11 +45,12 @@ def _apply_totals(threshold: float):
 
 def running_alert_stream(raw: DataFrame, threshold: float = 10000) -> DataFrame:
     """Alerts of a raw city-transfer stream, with the same rows as the batch job."""
-    parsed = ingest_city_transfers(raw).filter(F.col("reject_reason").isNull())
+    parsed = (ingest_city_transfers(raw).filter(F.col("reject_reason").isNull())
+              .withColumn("ingest_ts", time_to_micros(F.col("ingest_ts"))))
     alerts = (parsed.groupBy("source", "target")
               .applyInPandasWithState(_apply_totals(threshold), ALERT_SCHEMA, "total long",
                                       "append", GroupStateTimeout.NoTimeout))
-    return alerts.select("offset_id", "city", "ingest_ts", "source", "target", "amount", "total",
+    return alerts.select("offset_id", "city", micros_to_time(F.col("ingest_ts")).alias("ingest_ts"), "source", "target", "amount", "total",
                          running_alert_text(F.col("source_token"), F.col("target_token"),
                                             F.col("total")).alias("alert"))
 

@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from sluice.functions.text import micros_to_time, time_to_micros
 from sluice.operators.anomaly import window_quartiles
 from sluice.sinks.index import index_documents
 from sluice.sources.sheet import melt_sensors, type_readings
 from sluice.streaming.common import batch_writer, drain, read_feed_stream
 
-OUTPUT_SCHEMA = ("line_no bigint, source_file string, sensor string, ts timestamp, value float, "
+OUTPUT_SCHEMA = ("line_no bigint, source_file string, sensor string, ts bigint, value float, "
                  "score double")
 STATE_SCHEMA = "tail array<double>, started boolean"
 
@@ -64,11 +65,12 @@ def _scorer(size: int, mild: float, extreme: float):
 def sensor_score_stream(lines: DataFrame, size: int = 100, mild: float = 1.5,
                         extreme: float = 3.0) -> DataFrame:
     """Scored readings of a raw sheet-line stream, equal to the batch scoring."""
-    readings = type_readings(melt_sensors(lines))
+    readings = type_readings(melt_sensors(lines)).withColumn("ts", time_to_micros(F.col("ts")))
     scored = readings.groupBy("source_file", "sensor").applyInPandasWithState(
         _scorer(size, mild, extreme), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
-    return scored.withColumn("score", F.when(~F.isnan("score"), F.col("score")))
+    return scored.withColumns({"ts": micros_to_time(F.col("ts")),
+                               "score": F.when(~F.isnan("score"), F.col("score"))})
 
 
 def run_sensor_scores(spark: SparkSession, source: str, output: str, checkpoint: str) -> None:
