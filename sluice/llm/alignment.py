@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from sluice.llm.storage import stored
+from sluice.llm.word_store import byte_characters
 
 SPACE = "▁"
 PAIRS_AT_ONCE = 6_000_000   # id pairs with their counts that every task holds (about 100 MB)
@@ -65,13 +66,6 @@ class Vocabulary(NamedTuple):
         return data.to_pybytes()[:int(self.sizes[ids].sum())] if data else b""
 
 
-def _byte_characters() -> dict[str, int]:
-    """The character that stands for each byte in a byte-level vocabulary."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [byte for byte in range(256) if byte not in plain]
-    return {chr(byte): byte for byte in plain} | {chr(256 + i): byte for i, byte in enumerate(others)}
-
-
 class ByteLevelEncoder:
     """Byte-pair encoding by a tokenizer file with a byte-level vocabulary."""
 
@@ -81,7 +75,7 @@ class ByteLevelEncoder:
         if settings["pre_tokenizer"]["type"] != "ByteLevel" or settings["normalizer"]:
             raise ValueError("not a byte-level tokenizer without normalisation")
         added = {token["id"] for token in settings["added_tokens"]}
-        byte_of = _byte_characters()
+        byte_of = byte_characters()
         ranks = {bytes([byte_of[c] for c in token]): i
                  for token, i in settings["model"]["vocab"].items() if i not in added}
         self.encoding = tiktoken.Encoding("byte-level", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})

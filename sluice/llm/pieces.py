@@ -24,6 +24,8 @@ import regex
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from sluice.llm.word_store import WordStore
+
 SPACE = "▁"
 _KEPT_WORDS = 250_000  # about 100 MB
 _GROUP_CHARS = 1_000_000  # of texts whose new words are looked up together
@@ -117,8 +119,9 @@ def _steps(chars: np.ndarray, word: np.ndarray, last: np.ndarray, pieces: Pieces
     return [np.concatenate(column) for column in zip(*found, strict=True)]
 
 
-def segment_words(words: list[str], pieces: Pieces) -> list[tuple[tuple[int, ...], float, float]]:
-    """Ids and score of each word's best segmentation, and what the second best loses.
+def segment_words(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The best segmentation of each word: all ids in a row, how many each word has, and two
+    numbers a word, its score and what the second best loses.
 
     The Viterbi pass runs over all words at once, one position after the other.
     """
@@ -155,15 +158,17 @@ def segment_words(words: list[str], pieces: Pieces) -> list[tuple[tuple[int, ...
         at = at[back[at] >= 0]
         used[at] = True
         at = back[at]
-    flat = chosen[used].tolist()
-    stops = np.cumsum(used)[ends].tolist()
-    found = []
-    for low, high, score, other in zip([0, *stops], stops, best[ends].tolist(), second[ends].tolist(), strict=False):
-        ids = flat[low:high]
-        if min(ids) < 0:
-            ids = [i for step in ids for i in ([pieces.bytes[b] for b in chr(-1 - step).encode()] if step < 0 else [step])]
-        found.append((tuple(ids), score, score - other))
-    return found
+    flat, counts = chosen[used], np.diff(np.cumsum(used)[ends], prepend=0)
+    bare = np.flatnonzero(flat < 0)
+    if len(bare):
+        # A character without a piece becomes one id per byte.
+        spelled = [[pieces.bytes[b] for b in chr(-1 - step).encode()] for step in flat[bare].tolist()]
+        sizes = np.ones(len(flat), dtype=np.int64)
+        sizes[bare] = [len(ids) for ids in spelled]
+        counts = np.add.reduceat(sizes, np.cumsum(counts) - counts)
+        flat = np.repeat(flat, sizes)
+        flat[flat < 0] = list(itertools.chain.from_iterable(spelled))
+    return flat, counts, np.stack([best[ends], best[ends] - second[ends]])
 
 
 def _piece(text: str, pieces: Pieces) -> tuple[float, tuple[int, ...]] | None:
@@ -212,70 +217,62 @@ def _combinations(choices: list[tuple[float, int, int]], count: int) -> list[tup
 
 
 class Segmenter:
-    """Segments texts, remembering the best segmentation of every word met."""
+    """Segments texts, remembering the best segmentation of the words it met."""
 
     def __init__(self, path: str, count: int) -> None:
         self.pieces, self.count = _pieces(path), count
-        self._clear()
-
-    def _clear(self) -> None:
-        self.known: dict[str, int] = {}
-        self.best: list[tuple[int, ...]] = []
-        self.scores: list[float] = []
-        self.losses: list[float] = []  # of the second best
-
-        data = SPACE.encode()
-        self._keep(_LITERAL, tuple(self.pieces.bytes[b] for b in data), -_BYTE_COST * len(data), math.inf)
-
-    def _keep(self, word: str, ids: tuple[int, ...], score: float, loss: float) -> None:
-        self.known[word] = len(self.best)
-        self.best.append(ids)
-        self.scores.append(score)
-        self.losses.append(loss)
-
-    def _next_ways(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
+        self.known = WordStore(_KEPT_WORDS, numbers=2)
+
+    def _learn(self, words: list[str]) -> None:
+        if _LITERAL in words:
+            words.remove(_LITERAL)
+            data = SPACE.encode()
+            self.known.add([_LITERAL], np.array([self.pieces.bytes[b] for b in data]), np.array([len(data)]),
+                           np.array([[-_BYTE_COST * len(data)], [math.inf]]))
+        if words:
+            self.known.add(words, *segment_words(words, self.pieces))
+
+    def _next_ways(self, word: str, place: int) -> list[tuple[float, tuple[int, ...]]]:
         """The best segmentations but the one remembered, each with what it loses to that."""
         if word == _LITERAL:
             return []
-        at = self.known[word]
+        own = tuple(self.known.tokens(np.array([place]))[0].tolist())
         ways = best_segmentations(word, self.pieces, self.count)
-        return [(self.scores[at] - score, ids) for score, ids in ways if ids != self.best[at]][:self.count - 1]
+        return [(float(self.known.numbers[0, place]) - score, ids) for score, ids in ways if ids != own][:self.count - 1]
 
-    def __call__(self, texts: list[str]) -> Iterator[tuple[list[int], float, list[dict]]]:
+    def __call__(self, texts: list[str]) -> pa.StructArray:
         """Per text the best ids, their score, and the next best segmentations as changes to them."""
-        if len(self.known) > _KEPT_WORDS:
-            self._clear()
-        split = []
+        self.known.trim()
+        words, ends = [], [0]
         for text in texts:
-            words = []
             for i, part in enumerate(text.split(SPACE) if text else []):
                 words += [_LITERAL] * bool(i) + _WORD.findall(SPACE * (not i) + part.replace(" ", SPACE))
-            split.append(words)
-        new = sorted(set().union(*split).difference(self.known))
-        if new:
-            for word, found in zip(new, segment_words(new, self.pieces), strict=True):
-                self._keep(word, *found)
-        return map(self._segmented, split)
-
-    def _segmented(self, words: list[str]) -> tuple[list[int], float, list[dict]]:
-        at = list(map(self.known.__getitem__, words))
-        parts = list(map(self.best.__getitem__, at))
-        ids = list(itertools.chain.from_iterable(parts))
-        total = sum(map(self.scores.__getitem__, at))
-        # The next best texts change only the words that lose least.
+            ends.append(len(words))
+        self._learn(sorted(set(words).difference(self.known.place)))
+        at = self.known.find(words)
+        ids, stops = self.known.tokens(at)
+        stops = np.concatenate(([0], stops))
+        scores, losses = self.known.numbers[:, at]
+        totals = [float(scores[low:high].sum()) for low, high in itertools.pairwise(ends)]
+        others = [self._others(words[low:high], at[low:high], losses[low:high], stops[low:high + 1] - stops[low], total)
+                  for (low, high), total in zip(itertools.pairwise(ends), totals, strict=True)]
+        return pa.StructArray.from_arrays(
+            [pa.ListArray.from_arrays(pa.array(stops[ends], pa.int32()), pa.array(ids)), pa.array(totals, pa.float64()),
+             pa.array(others, _CHANGES)], ["ids", "score", "others"])
+
+    def _others(self, words: list[str], at: np.ndarray, losses: np.ndarray, places: np.ndarray, total: float) -> list[dict]:
+        """The next best segmentations of a text. They change only the words that lose least."""
         few = min(self.count - 1, len(at))
         if not few:
-            return ids, total, []
-        losses = np.fromiter(map(self.losses.__getitem__, at), float, len(at))
-        nearest = {int(w): self._next_ways(words[w]) for w in np.argpartition(losses, few - 1)[:few]}
+            return []
+        nearest = {int(w): self._next_ways(words[w], int(at[w])) for w in np.argpartition(losses, few - 1)[:few]}
         choices = sorted((loss, w, rank) for w, ways in nearest.items() for rank, (loss, _) in enumerate(ways))
-        places = list(itertools.accumulate(map(len, parts), initial=0))
         others = []
         for loss, chosen in _combinations(choices, self.count - 1):
-            changes = [{"place": places[w], "replaced": places[w + 1] - places[w], "ids": list(nearest[w][rank][1])}
+            changes = [{"place": int(places[w]), "replaced": int(places[w + 1] - places[w]), "ids": list(nearest[w][rank][1])}
                        for _, w, rank in sorted((choices[i] for i in chosen), key=lambda c: c[1])]
             others.append({"score": total - loss, "changes": changes})
-        return ids, total, others
+        return others
 
 
 @functools.cache
@@ -283,11 +280,6 @@ def _pieces(path: str) -> Pieces:
     return Pieces(path)
 
 
-@functools.cache
-def _segmenter(path: str, count: int) -> Segmenter:
-    return Segmenter(path, count)
-
-
 _CHANGES = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(pa.struct([
     ("place", pa.int32()), ("replaced", pa.int32()), ("ids", pa.list_(pa.int32()))])))]))
 SEGMENTED = ("struct<ids:array<int>,score:double,others:array<struct<score:double,"
@@ -315,18 +307,10 @@ def segment(model_file: str, count: int = 3):
     Null and empty texts have no ids and no others.
     """
     @F.arrow_udf(SEGMENTED)
-    def encode(texts: pa.Array) -> pa.Array:
-        run = _segmenter(model_file, count)
-        flat, ends, scores, others = [], [0], [], []
-        for some in _groups(texts):
-            for ids, score, rest in run(some):
-                flat.append(np.array(ids, dtype=np.int32))  # small, unlike lists of numbers
-                ends.append(ends[-1] + len(ids))
-                scores.append(score)
-                others.append(rest)
-        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*flat, np.empty(0, np.int32)])))
-        return pa.StructArray.from_arrays([ids, pa.array(scores, pa.float64()), pa.array(others, _CHANGES)],
-                                          ["ids", "score", "others"])
+    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        run = Segmenter(model_file, count)  # lives as long as its task
+        for texts in columns:
+            yield pa.concat_arrays([run([]), *map(run, _groups(texts))])
     return encode
 
 

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,18 +24,27 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from sluice.llm.storage import read_bytes, shared_folder, stored, write_bytes
 from sluice.llm.token_files import decode_file, encode_file
+from sluice.llm.word_store import WordStore, byte_characters
 
 FILE_IDS = 4_000_000
-_KEPT_WORDS = 300_000  # about 100 MB
+_KEPT_WORDS = 500_000  # about 100 MB
+_GROUP_BYTES = 8_000_000  # of texts whose new words are encoded together
 _BREAK = "\v"
+_SIGNS = ".,;:!?"
+_CHARACTER_OF = {byte: character for character, byte in byte_characters().items()}
+
+
+def _as_characters(text: str) -> str:
+    """The text as a byte-level model sees it: a character for every byte."""
+    return text.encode().decode("latin-1").translate(_CHARACTER_OF)
 
 
 class WordEncoder:
     """Encodes texts, remembering the ids of words between single spaces.
 
     A byte-level tokenizer starts a new piece at a single space between other characters,
-    so such words can be encoded apart. Texts with other white space around a space, and
-    all texts of other kinds of tokenizers, are encoded whole.
+    so such words can be encoded apart, all new ones of many texts in one call. Texts with other
+    white space around a space, and all texts of other kinds of tokenizers, are encoded whole.
     """
 
     def __init__(self, path: str) -> None:
@@ -43,35 +53,77 @@ class WordEncoder:
         self.by_word = (isinstance(self.tokenizer.pre_tokenizer, ByteLevel) and self.tokenizer.normalizer is None
                         and not any(" " in token for token in self.added))
         self.break_id = self._whole(_BREAK)[-1]
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def _whole(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode new words in one call, told apart by a white space character that none holds."""
+        self.known = WordStore(_KEPT_WORDS)
+        self.signs: dict[str, list[int]] = {}
+
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words in one call, told apart by a white space character that none holds.
+
+        A word has a space before it; a text's first word has one behind it instead, which is no
+        part of it.
+        """
+        # Letters, and signs behind them, are pieces that the model can merge without a split.
+        merge = self.tokenizer.model.tokenize
+        found, sizes, simple, others = [], [], [], []
+        for word in words:
+            text = word[:-1] if word[-1] == " " else f" {word}"
+            stem = text.rstrip(_SIGNS)
+            if not stem.removeprefix(" ").isalpha():
+                others.append(word)
+                continue
+            ids = [token.id for token in merge(_as_characters(stem))]
+            if len(stem) < len(text):
+                signs = text[len(stem):]
+                if signs not in self.signs:
+                    self.signs[signs] = [token.id for token in merge(signs)]
+                ids += self.signs[signs]
+            simple.append(word)
+            found += ids
+            sizes.append(len(ids))
+        self.known.add(simple, np.array(found, dtype=np.int64), np.array(sizes, dtype=np.int64))
+        words = others
         odd = [word for word in words if _BREAK in word or any(token in word for token in self.added)]
-        self.known.update((word, tuple(self._whole(" " + word))) for word in odd)
-        plain = list(words.difference(odd))
+        for word in odd:
+            ids = self._whole(word[:-1] if word[-1] == " " else f" {word}")
+            self.known.add([word], ids, np.array([len(ids)]))
+        plain = list(set(words).difference(odd)) if odd else words
         if plain:
-            ids = self.tokenizer.encode_batch_fast(["".join([f" {word}{_BREAK}" for word in plain])],
-                                                   add_special_tokens=False)[0].ids
-            stops = np.flatnonzero(np.array(ids) == self.break_id).tolist()
-            self.known.update((word, tuple(ids[start:stop])) for word, start, stop in zip(
-                plain, [0, *(stop + 1 for stop in stops)], stops, strict=False))
-
-    def __call__(self, text: str) -> np.ndarray:
-        first, *words = text.split(" ")
-        if len(self.known) > _KEPT_WORDS:
-            self.known.clear()
-        new = set(words).difference(self.known)
+            joined = "".join([word[:-1] + _BREAK if word[-1] == " " else f" {word}{_BREAK}" for word in plain])
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids)
+            ends = np.flatnonzero(ids == self.break_id)
+            self.known.add(plain, np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of every text."""
+        self.known.trim()
+        split = pc.split_pattern(texts, " ")
+        starts = split.offsets.to_numpy()[:-1] - split.offsets[0].as_py()
+        # Words are looked up once each, not at every place.
+        distinct = split.flatten().dictionary_encode()
+        word, words = distinct.indices.to_numpy(), distinct.dictionary.to_pylist()
+        firsts = [f"{words[i]} " for i in word[starts].tolist()]
+        new = set(words).union(firsts).difference(self.known.place)
         # Words with white space at an end are never remembered, so they show up here.
-        if not self.by_word or words and (not first or first[-1].isspace()) or any(
-                not word or word[0].isspace() or word[-1].isspace() for word in new):
-            return np.array(self._whole(text), dtype=np.uint64)
-        self._learn(new)
-        rest = itertools.chain.from_iterable(map(self.known.__getitem__, words))
-        return np.fromiter(itertools.chain(self._whole(first), rest), np.uint64)
+        odd = {w for w in new if not w or w[0].isspace() or w.removesuffix(" ")[-1].isspace()}
+        whole = np.zeros(len(texts), dtype=bool)
+        if not self.by_word:
+            whole[:] = True
+        elif odd:
+            at = np.flatnonzero(np.fromiter((w in odd for w in words), bool, len(words))[word])
+            whole[np.searchsorted(starts, at, side="right") - 1] = True
+        self._learn(sorted(new - odd) if self.by_word else [])
+        place = self.known.find(words, np.bincount(word, minlength=len(words)))[word]
+        plain = np.flatnonzero(~whole)
+        place[starts[plain]] = self.known.find([firsts[i] for i in plain.tolist()])
+        kept = np.repeat(~whole, np.diff(np.append(starts, len(word))))
+        ids, ends = self.known.tokens(place[kept])
+        counts = np.diff(np.append(starts, len(word)))[plain]
+        stops = np.concatenate(([0], ends))[np.cumsum(np.append(0, counts))].tolist()
+        parts = iter([ids[low:high] for low, high in itertools.pairwise(stops)])
+        return [self._whole(texts[i].as_py()) if alone else next(parts) for i, alone in enumerate(whole.tolist())]
 
 
 @functools.cache
@@ -79,6 +131,16 @@ def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], pa.Array]]:
+    """Ids and texts in order, in parts of about ``_GROUP_BYTES``."""
+    for batch in batches:
+        texts = batch.column(1).fill_null("")
+        sizes = np.cumsum(pc.binary_length(texts).to_numpy())
+        cuts = np.flatnonzero(np.diff(sizes // _GROUP_BYTES)) + 1
+        for low, high in itertools.pairwise([0, *cuts.tolist(), len(texts)]):
+            yield batch.column(0)[low:high].to_pylist(), texts[low:high]
+
+
 def _write_batches(folder: str, tokenizer_file: str, end_id: int, file_ids: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, task = _encoder(tokenizer_file), TaskContext.get().partitionId()
@@ -89,15 +151,15 @@ def _write_batches(folder: str, tokenizer_file: str, end_id: int, file_ids: int)
         def write() -> pa.RecordBatch:
             path = f"{folder}/{task:06d}-{files:05d}-{uuid.uuid4().hex}.tok"
             lengths = np.array([len(p) for p in pieces], dtype=np.int64)
-            write_bytes(path, [encode_file(doc_ids, lengths, np.concatenate(pieces))])
+            write_bytes(path, [encode_file(doc_ids, lengths, np.concatenate(pieces).astype(np.uint64))])
             return pa.RecordBatch.from_pylist([{
                 "task": task, "place": files, "path": path, "documents": len(pieces), "ids": int(lengths.sum())}])
 
         held = 0
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                pieces.append(np.append(encode(text.as_py() or ""), np.uint64(end_id)))
-                doc_ids.append(doc_id.as_py())
+        for some_ids, texts in _groups(batches):
+            for doc_id, ids in zip(some_ids, encode(texts), strict=True):
+                pieces.append(np.append(ids, end_id).astype(np.uint32))
+                doc_ids.append(doc_id)
                 held += len(pieces[-1])
                 if held >= file_ids:
                     yield write()

@@ -1,6 +1,7 @@
 import itertools
 import os
 
+import numpy as np
 import pytest
 
 from sluice.llm.pieces import Pieces, Segmenter, best_segmentations, join_pieces, segment, segment_words
@@ -32,7 +33,9 @@ def test_best_segmentations_equal_full_enumeration(word, pieces):
 
 def test_words_segmented_together_equal_single_searches(pieces):
     words = ["▁thonre", "▁the", "ing", "...", "▁▁▁", "\n", "é", "😀", "x漢\x00", "a" * 90, "\x00"]
-    for word, (ids, score, loss) in zip(words, segment_words(words, pieces), strict=True):
+    flat, counts, numbers = segment_words(words, pieces)
+    parts = np.split(flat, np.cumsum(counts)[:-1])
+    for word, ids, score, loss in zip(words, parts, *numbers, strict=True):
         ways = best_segmentations(word, pieces, 2)
         assert score == pytest.approx(ways[0][0])
         assert loss == pytest.approx(ways[0][0] - ways[1][0] if len(ways) > 1 else float("inf"))
@@ -42,7 +45,7 @@ def test_words_segmented_together_equal_single_searches(pieces):
 def test_next_best_texts_equal_search_over_the_whole_text(pieces):
     text = "an inth of"
     whole = best_segmentations("▁" + text.replace(" ", "▁"), pieces, 4)
-    ids, score, others = next(Segmenter(MODEL, 4)([text]))
+    ids, score, others = Segmenter(MODEL, 4)([text])[0].as_py().values()
     assert [score, *(o["score"] for o in others)] == pytest.approx([s for s, _ in whole])
     for other in others:
         changed = list(ids)
