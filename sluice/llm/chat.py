@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from sluice.operators.running import running_aggregates
 
 START, END = "<|im_start|>", "<|im_end|>"
+MARKUP_TOKENS = 4  # of a turn's marks, which tokenizers for chats know as special tokens, and its role
 _CHUNK_TURNS = 1024  # turns of one conversation that are summed in one task
 
 
@@ -32,21 +33,23 @@ def unescape(text: Column) -> Column:
 
 
 def token_estimate(text: Column) -> Column:
-    """Words and marks of a text, plus those of its turn's markup."""
-    return (F.regexp_count(text, F.lit(r"\w+|[^\w\s]")) + 4).cast("long")
+    """About the most tokens that a byte-level tokenizer makes of prose: one for two letters, and
+    more for characters of several bytes."""
+    return (F.ceil(F.length(text) / 2) + F.octet_length(text) - F.length(text)).cast("long")
 
 
 def _marked(role: Column, text: Column) -> Column:
     return F.concat(F.lit(START), F.url_encode(role), F.lit("\n"), escape(text), F.lit(END + "\n"))
 
 
-def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256) -> DataFrame:
+def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256, tokens: Column | None = None) -> DataFrame:
     """Format ``turns (conv_id, turn, role, text)`` into windows of at most ``budget`` tokens.
 
     Returns ``conv_id, window, text, loss_spans, n_turns, n_repeated``; windows are numbered
     upwards with gaps. The first ``n_repeated`` turns of a window repeat earlier ones.
     ``loss_spans`` holds ``start`` and ``stop`` of each target in code points of ``text``.
-    ``history`` limits the repeated tokens besides the system turn; a system turn of over a
+    ``tokens`` counts a turn's text exactly, for example by a tokenizer; without it, counts are
+    estimated from above. ``history`` limits the repeated tokens besides the system turn; a system turn of over a
     quarter of the budget is not repeated. A turn too long for the budget has its own window.
 
     Null texts and roles are empty. Turns are in order of ``turn``, nulls first; rows with equal
@@ -54,9 +57,11 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256) -> Da
     conversation. Other columns are ignored; an empty table gives no windows.
     """
     rows = turns.select("conv_id", F.coalesce(F.col("turn").cast("long"), F.lit(-(1 << 62))).alias("turn"),
-                        F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("content"))
+                        F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("content"),
+                        (F.coalesce(token_estimate(F.col("text")) if tokens is None else tokens, F.lit(0)) + MARKUP_TOKENS)
+                        .cast("long").alias("tokens"))
     rows = running_aggregates(
-        rows.withColumn("tokens", token_estimate(F.col("content"))), ["conv_id"], ["turn", "role", "content"],
+        rows, ["conv_id"], ["turn", "role", "content"],
         F.floor(F.col("turn") / _CHUNK_TURNS), sums={"upto": "tokens"}, position="place",
         key_first={"first_role": "role", "first_tokens": "tokens"})
     is_system = (F.col("first_role") == "system") & (F.col("first_tokens") <= budget // 4)

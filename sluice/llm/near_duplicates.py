@@ -36,7 +36,7 @@ from sluice.llm.components import connected_components
 from sluice.llm.storage import stored
 from sluice.llm.words import mix, shingle_hashes
 
-BITS = 512                    # of the small sketch that pre-checks a pair
+BITS = 2048                   # of the small sketch that pre-checks a pair
 BROADCAST_IDS = 4_000_000     # rows of candidate ids (at most 64 MB) sent to all executors
 _WORDS = BITS // 64
 _SMALL = 64                   # sets below this size get one block per shingle

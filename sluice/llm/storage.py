@@ -21,6 +21,8 @@ def shared_folder(spark: SparkSession, name: str) -> str:
             or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
             or spark.sparkContext.getCheckpointDir())
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="sluice-")
         spark.sparkContext.setCheckpointDir(root)
     if "://" not in root and not root.startswith("file:"):

@@ -3,7 +3,7 @@
 Every word scores the log-odds that it comes from a toxic text, with a Dirichlet prior and
 less one standard error, so that rare words say little. Words are known by their first
 bytes at several lengths, and the strongest of these counts; word forms never seen still
-score by their beginning. Less a constant, scores of ordinary text drift down, and toxic
+score by their beginning. In scripts without spaces, every character begins a word. Less a constant, scores of ordinary text drift down, and toxic
 passages are the segments of highest sum. In ordinary texts the highest sum follows an
 extreme-value distribution that grows with the logarithm of the length; this turns a sum
 into the number of such passages expected by chance, and that into a probability.
@@ -23,7 +23,7 @@ from sluice.llm.storage import stored
 from sluice.llm.words import word_hashes
 
 FIT_TEXTS = 40_000            # labelled texts at most (in the mean) that a model is fitted on
-PREFIXES = (4, 5, 6, 8, 12)   # bytes of a word's beginning
+PREFIXES = (4, 5, 6, 8, 12, 1 << 20)  # bytes of a word's beginning; the last takes in the whole word
 SLOT_BITS = 18                # hashed table size per length
 DRIFT = 0.7                   # taken off every word's score
 _SLOTS = len(PREFIXES) << SLOT_BITS
@@ -32,7 +32,7 @@ FOUND = "struct<score:double,expected:double,passages:array<struct<first:int,las
 
 def _word_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Table slots of every word at every length, and where each text's words start."""
-    hashes, bounds = word_hashes(texts, PREFIXES)
+    hashes, bounds = word_hashes(texts, PREFIXES, runs=True)
     slots = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
     return slots + (np.arange(len(PREFIXES)) << SLOT_BITS)[:, None], bounds
 

@@ -72,12 +72,19 @@ def _pieces(gap: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         start = end
 
 
-def word_hashes(column: pa.Array, prefixes: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
+def _unspaced(raw: np.ndarray) -> np.ndarray:
+    """First bytes of characters of scripts that put no spaces between words (and of some others)."""
+    return (raw == 0xE0) | (raw >= 0xE3) & (raw <= 0xE9)
+
+
+def word_hashes(column: pa.Array, prefixes: tuple[int, ...] = (), runs: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the column, and where each text's words start.
 
     The second array has ``len(column) + 1`` entries: text ``i`` owns the words from
     entry ``i`` up to entry ``i + 1``. With ``prefixes``, the first array has a row of
-    hashes per length in bytes, each of the words' beginnings of at most that length.
+    hashes per length in bytes, each of the words' beginnings of at most that length. With ``runs``,
+    every character of a script without spaces starts a word of its own that reaches up to the next
+    space, so its beginnings are short runs of characters.
     """
     raw, ends = text_buffer(column)
     values, gaps = _byte_values()
@@ -90,16 +97,20 @@ def word_hashes(column: pa.Array, prefixes: tuple[int, ...] = ()) -> tuple[np.nd
         before = np.empty_like(here)
         before[0] = False
         before[1:] = here[:-1]
-        starts = np.flatnonzero(here & (~before | cuts[low:high]))
-        if not len(starts):
+        first = here & (~before | cuts[low:high])
+        spaced = np.flatnonzero(first)
+        if not len(spaced):
             continue
+        starts = np.flatnonzero(first | _unspaced(raw[low:high])) if runs else spaced
         count = 1 << max(int(high - low).bit_length(), _PIECE_BYTES.bit_length())
         powers, inverses = _power_tables(count)
         sums = np.empty(high - low + 1, dtype=np.uint64)
         sums[0] = 0
         np.cumsum(values[raw[low:high]] * powers[:high - low], out=sums[1:])
         # Gaps add nothing, so a word's sum reaches up to the next word's start.
-        stops = np.append(starts[1:], high - low)
+        stops = np.append(spaced[1:], high - low)
+        if runs:
+            stops = stops[np.searchsorted(spaced, starts, side="right") - 1]
         ends_of = [np.minimum(starts + length, stops) for length in prefixes] or [stops]
         hashes.append(mix((np.array([sums[e] for e in ends_of]) - sums[starts]) * inverses[starts]))
         starts_all.append(starts + low)

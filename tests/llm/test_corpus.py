@@ -261,3 +261,14 @@ def test_toxicity_on_held_out_texts(spark):
     assert right >= 190 and rows[600]["score"] == rows[601]["score"] < 0.3
     assert any(p["first"] <= 81 <= p["last"] for p in rows[404]["passages"])
     assert fit_toxicity(docs, labels.limit(0)).probability(0, 10) < 0.3
+
+
+def test_toxic_passages_late_in_a_clause_without_spaces_are_found(spark):
+    rnd = random.Random(2)
+    # Made-up clauses of random characters; the last two characters of the insult mark toxic texts.
+    clause = lambda toxic: "".join(chr(0x4E00 + rnd.randrange(300)) for _ in range(30)) + ("\u9f98\u9f96" if toxic else "\u4e01\u4e03")
+    docs = spark.createDataFrame([(i, clause(i % 4 == 0)) for i in range(500)], DOCS)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
+    find = fit_toxicity(docs, labels).passages()
+    rows = {r["doc_id"]: r["score"] for r in docs.select("doc_id", find("text")["score"].alias("score")).collect()}
+    assert sum((rows[i] >= 0.3) == (i % 4 == 0) for i in range(300, 500)) >= 190
