@@ -91,8 +91,7 @@ def amplified_stream(signals: DataFrame, default_gain: float = 0.0) -> DataFrame
 
 def run_amplified_points(spark: SparkSession, source: str, output: str, checkpoint: str) -> None:
     """Amplified points to ``output/amplified``, written per micro-batch."""
-    signals = (spark.readStream.schema(SIGNAL_SCHEMA).option("maxFilesPerTrigger", 1)
-               .parquet(source))
+    signals = spark.readStream.schema(SIGNAL_SCHEMA).parquet(source)
     drain(amplified_stream(signals).writeStream.foreachBatch(
         batch_writer((f"{output}/amplified", lambda b: b))), f"{checkpoint}/amplified")
 
