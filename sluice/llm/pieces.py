@@ -27,7 +27,7 @@ from sentencepiece import SentencePieceProcessor
 from sluice.llm.word_store import WordStore
 
 SPACE = "▁"
-_KEPT_WORDS = 250_000  # about 100 MB
+_KEPT_WORDS = 100_000  # about 20 MB
 _GROUP_CHARS = 1_000_000  # of texts whose new words are looked up together
 _BYTE_COST = 20.0  # of each byte of a character that no piece covers
 
@@ -311,18 +311,24 @@ def segment(model_file: str, count: int = 3):
         run = Segmenter(model_file, count)  # lives as long as its task
         for texts in columns:
             yield pa.concat_arrays([run([]), *map(run, _groups(texts))])
+            pa.default_memory_pool().release_unused()  # workers live on, beside those of other stages
     return encode
 
 
 def join_pieces(model_file: str):
     """A column function: piece ids back to the text they came from; null ids to null."""
-    @F.arrow_udf("string")
-    def decode(column: pa.Array) -> pa.Array:
-        joined = pa.array(_pieces(model_file).text, pa.large_binary()).take(column.values)
+    def decoded(column: pa.Array) -> pa.Array:
+        low, high = column.offsets[0].as_py(), column.offsets[-1].as_py()
+        joined = pa.array(_pieces(model_file).text, pa.large_binary()).take(column.values[low:high])
         _, places, data = joined.buffers()
         places = np.frombuffer(places, np.int64)[joined.offset:]
-        stops = places[column.offsets.to_numpy()].tolist() if len(joined) else [0] * (len(column) + 1)
+        stops = places[column.offsets.to_numpy() - low].tolist() if len(joined) else [0] * (len(column) + 1)
         data = memoryview(data or b"")
         return pa.array([str(data[start + 1:stop], "utf-8") if known else None for start, stop, known in zip(
             stops, stops[1:], column.is_valid().to_pylist(), strict=False)], pa.string())
+
+    @F.arrow_udf("string")
+    def decode(column: pa.Array) -> pa.Array:
+        parts = [decoded(column[low:low + 500]) for low in range(0, len(column), 500)]
+        return pa.concat_arrays([pa.array([], pa.string()), *parts])
     return decode
