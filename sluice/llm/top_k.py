@@ -1,12 +1,13 @@
 """Exact top-k inner products by a three-phase uniform threshold.
 
-A score is the sum of partial scores over slices of the vectors' components. As in the
-threshold algorithms for distributed lists:
-
-1. every block of vectors gathers, per query, the best entries of each slice's list and
-   completes their scores; the k-th best complete score over all blocks is a safe cutoff;
-2. the cutoff travels with the queries to all blocks. A vector that reaches it must reach
-   an equal share of it in at least one slice, so only entries above the share are collected;
+A score is the sum of partial scores over the two halves of the vectors' components. As in
+the threshold algorithm for distributed lists:
+
+1. every block of vectors gathers, per query, the best entries of its list of first halves
+   and completes their scores; the k-th best complete score over all blocks is a safe cutoff;
+2. the cutoff travels with the queries to all blocks. What the first half lacks to the cutoff,
+   the second must add, and it adds no more than the product of both vectors' lengths there.
+   Only entries that can still reach the cutoff are collected;
 3. the scores of those entries are completed exactly, and the k best per query remain.
 
 Queries and vectors are both cut into blocks of bounded size that meet by an equi-join on
@@ -22,9 +23,9 @@ from pyspark.sql import functions as F
 
 from sluice.llm.storage import stored
 
-SLICES = 2
 BLOCK_ROWS = 4096
 _CHUNK = 256  # queries scored at a time within a block
+_PAIRS = 100_000  # scores completed at a time
 
 
 def whole_numbers(vector: Column, scale: int) -> Column:
@@ -43,6 +44,14 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return out
 
 
+def _products(left: np.ndarray, right: np.ndarray, r: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Inner products of the row pairs ``r, c`` only; of all pairs, if most are wanted anyway."""
+    if len(r) * 16 > len(left) * len(right):
+        return (left @ right.T)[r, c]
+    parts = [np.einsum("ij,ij->i", left[r[i:i + _PAIRS]], right[c[i:i + _PAIRS]]) for i in range(0, len(r), _PAIRS)]
+    return np.concatenate([np.empty(0, left.dtype), *parts])
+
+
 def _block_scores(k: int):
     """Best entries per query of one block of vectors, above the query's cutoff if it has one."""
     def run(queries: pa.Table, vectors: pa.Table) -> pa.Table:
@@ -59,28 +68,26 @@ def _block_scores(k: int):
         query_rows, item_rows = queries["query"].to_numpy(), vectors["item"].to_numpy()
         item_ids = vectors["item_id"].to_numpy()
         cutoffs = queries["cutoff"].to_numpy(zero_copy_only=False).astype(float)
-        edges = np.linspace(0, width, SLICES + 1).astype(int)
+        half = -(-width // 2)
+        rest = np.linalg.norm(left[:, half:].astype(float), axis=1), np.linalg.norm(right[:, half:].astype(float), axis=1)
         parts_out = []
         for start in range(0, len(left), _CHUNK):
             some = slice(start, start + _CHUNK)
-            partial = [left[some, a:b] @ right[:, a:b].T for a, b in zip(edges[:-1], edges[1:], strict=True)]
-            total = sum(partial)
-            own = query_rows[some, None] == item_rows[None, :]
+            first_half = left[some, :half] @ right[:, :half].T
             cutoff = cutoffs[some, None]
-            if np.isnan(cutoff).any():  # first phase, or too few vectors for a cutoff
-                local = np.zeros(total.shape, dtype=bool)
-                most = min(k + 1, total.shape[1])  # the query's own row may be among them
-                for part in partial:
-                    best = np.argpartition(-part, most - 1, axis=1)[:, :most]
-                    np.put_along_axis(local, best, True, axis=1)
-                wanted = local
+            if np.isnan(cutoff).any():  # first phase
+                wanted = np.zeros(first_half.shape, dtype=bool)
+                most = min(k + 1, first_half.shape[1])  # the query's own row may be among them
+                np.put_along_axis(wanted, np.argpartition(-first_half, most - 1, axis=1)[:, :most], True, axis=1)
             else:
-                wanted = np.zeros(total.shape, dtype=bool)
-                for part in partial:
-                    wanted |= part * SLICES >= cutoff
-                wanted &= total >= cutoff
-            r, c = np.nonzero(wanted & ~own)
-            score = total[r, c].astype(np.int64)
+                # The other half adds at most the product of its lengths, here with room for rounding.
+                added = rest[0][some, None] * rest[1][None, :] * (1 + 1e-9) + np.abs(first_half) * 1e-12 + 1e-6
+                wanted = first_half + added >= cutoff
+            wanted &= query_rows[some, None] != item_rows[None, :]
+            r, c = np.nonzero(wanted)
+            score = first_half[r, c] + _products(left[some, half:], right[:, half:], r, c)
+            reached = score >= np.nan_to_num(cutoff[r, 0], nan=-np.inf)
+            r, c, score = r[reached], c[reached], score[reached].astype(np.int64)
             order = np.lexsort((item_ids[c], -score, r))
             r, c, score = r[order], c[order], score[order]
             first = np.searchsorted(r, r)
