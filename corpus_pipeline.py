@@ -18,7 +18,7 @@ from sluice.llm.decontamination import benchmark_matches
 from sluice.llm.jobs import TOXIC_SCORE, toxicity_model
 from sluice.llm.near_duplicates import near_duplicate_classes
 from sluice.llm.personal_data import find_personal_data, masked
-from sluice.llm.pieces import join_pieces, segment
+from sluice.llm.pieces import segment
 from sluice.llm.storage import stored
 
 BROADCAST_ROWS = 1_000_000  # rows of ids and hashes sent to all executors at most
@@ -33,12 +33,13 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     dropped = stored(dropped.select("row_key").distinct().toDF("gone"), "dropped")
     if dropped.count() <= BROADCAST_ROWS:
         dropped = F.broadcast(dropped)
-    return docs.join(dropped, _row_key().eqNullSafe(F.col("gone")), "left_anti")
+    return docs.join(dropped, _row_key().eqNullSafe(dropped["gone"]), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the texts that score below ``TOXIC_SCORE``; null and empty ones are scored like others."""
     find = toxicity_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet")).passages()
-    return docs.withColumn("_found", find("text")).where(F.col("_found.score") < TOXIC_SCORE).drop("_found")
+    return docs.where(find("text")["score"] < TOXIC_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,28 +51,30 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     if repeated.isEmpty():
         return kept
     # Whole rows that occur several times have one key between them.
-    again = kept.join(repeated.toDF("again"), _row_key().eqNullSafe(F.col("again")), "left_semi")
+    again = kept.join(repeated, _row_key().eqNullSafe(repeated["row_key"]), "left_semi")
     return _without(kept, repeated).union(again.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the texts that hold no item of the benchmark table; null and empty ones stay."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     return _without(docs, benchmark_matches(docs.select(_row_key(), "text"), benchmark, id_column="row_key"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    found = find_personal_data(docs).withColumn("text", masked(F.col("text"), F.col("spans")))
+    """Replace personal data and secrets by their kind, and count characters anew; all rows stay."""
+    found = find_personal_data(docs.select(F.struct(*docs.columns).alias("row")), "row.text")
+    row = F.col("row").withField("text", masked(F.col("row.text"), F.col("spans")))
     if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return found.select(*docs.columns)
+        row = row.withField("n_chars", F.length(row["text"]).cast(docs.schema["n_chars"].dataType))
+    return found.select(row.alias("row")).select("row.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Piece ids of every document, with its next best segmentations; decoding is checked."""
     model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
-    found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("found", segment(model)("text"))
-    return found.select("doc_id", "found.ids", "found.score", "found.others",
-                        (join_pieces(model)("found.ids") == F.col("text")).alias("exact"))
+    found = docs.select("doc_id", segment(model)("text").alias("found"))
+    return found.select("doc_id", "found.ids", "found.score", "found.others", "found.exact")
 
 
 STAGES = [

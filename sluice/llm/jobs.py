@@ -15,11 +15,11 @@ from sluice.llm.archives import read_archives, write_archives
 from sluice.llm.chat import chat_windows, read_targets, read_turns
 from sluice.llm.decontamination import benchmark_matches
 from sluice.llm.near_duplicates import near_duplicate_classes
-from sluice.llm.personal_data import KINDS, count_kind, find_personal_data, span_list
-from sluice.llm.pieces import join_pieces, segment
+from sluice.llm.personal_data import PATTERN_KINDS, count_kind, find_personal_data, span_list
+from sluice.llm.pieces import segment
 from sluice.llm.repair import repair_conversations, repair_report
 from sluice.llm.repeats import remove_repeats
-from sluice.llm.shards import assign_shards
+from sluice.llm.shards import write_shards
 from sluice.llm.token_output import read_token_files, write_token_files
 from sluice.llm.top_k import top_inner_products
 from sluice.llm.toxicity import ToxicityModel, fit_toxicity
@@ -83,10 +83,8 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """The best segmentations of every document, and whether decoding gives its text back."""
     model = f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
-    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = docs.withColumn("found", segment(model)("text"))
-    return found.select("doc_id", "found.ids", "found.score", "found.others",
-                        (join_pieces(model)("found.ids") == F.col("text")).alias("exact"))
+    found = _table(spark, data_dir, "documents").select("doc_id", segment(model)("text").alias("found"))
+    return found.select("doc_id", "found.ids", "found.score", "found.others", "found.exact")
 
 
 def formatted_conversations(turns: DataFrame) -> DataFrame:
@@ -114,9 +112,10 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, counts and digest of the pattern matches, and the list of all spans."""
     found = find_personal_data(_table(spark, data_dir, "documents"), keep=["doc_id"])
-    counts = [count_kind(F.col("base"), kind).alias(f"n_{kind}") for kind in KINDS]
+    counts = [count_kind(F.col("base"), kind).alias(f"n_{kind}") for kind in PATTERN_KINDS]
     return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
-                        span_list(F.col("spans")).alias("spans"))
+                        span_list(F.col("spans")).alias("spans"), count_kind(F.col("spans"), "secret").alias("n_secret"),
+                        F.size("spans").cast("long").alias("n_spans"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,9 +124,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document, with shards of at most 64 MB of text."""
-    return assign_shards(_table(spark, data_dir, "documents"), SHARD_BYTES, ["doc_id"],
-                         F.octet_length("text"), keep=["doc_id"])
+    """Write all documents to shards of at most 64 MB of text, and describe each one read back."""
+    shards = write_shards(_table(spark, data_dir, "documents"), SHARD_BYTES, ["doc_id"], F.octet_length("text"))
+    return shards.select("doc_id", "shard", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
 
 
 def aligned_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:

@@ -9,6 +9,9 @@ Patterns and instances form a graph that is scored in turns. A pattern is as tru
 the share of its occurrences whose instances are known; an instance as the best of its
 patterns. Tokens behind patterns of high confidence are added to the result.
 
+Secrets, such as access tokens, are seeds too: long strings of letters and digits that a text
+assigns to a name in quotes. So other values of the same name are found in any form.
+
 All positions are in code points, ends exclusive.
 """
 
@@ -21,7 +24,8 @@ from pyspark.sql import functions as F
 
 from sluice.llm.storage import stored
 
-KINDS = ("email", "ip", "card", "phone")
+PATTERN_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*PATTERN_KINDS, "secret")
 # Matches start at the first possible character, so long runs are read once only.
 _PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -29,6 +33,9 @@ _PATTERNS = {
     "card": r"[0-9](?<![0-9][0-9])(?<![0-9][ -][0-9])(?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+_ASSIGNED = r"[=:] {0,2}[\x22']"
+_SECRET = (rf"(?<={_ASSIGNED})(?=[0-9_+/=-]*+[A-Za-z])(?=(?:[A-Za-z_+/=-]*+[0-9]){{4}})"
+           r"[0-9A-Za-z_+/=-]{20,}+(?=[\x22'])")
 _TOKEN = (r"(?:\((?=[0-9]++\)[ ./-]?[0-9])[0-9]++"  # an area code in brackets
           r"|(?<![0-9A-Za-z])(?=[A-Za-z]*+[0-9])(?:"
           r"[A-Z]{2}[0-9]{2}(?: (?:[A-Z]{4}(?= [A-Z]{0,3}[0-9])|[A-Z]{0,3}[0-9][0-9A-Z]{0,3}+(?![0-9A-Za-z])))++"  # IBAN
@@ -125,22 +132,24 @@ def _learned_patterns(occurrences: DataFrame) -> DataFrame:
 def find_personal_data(docs: DataFrame, text_column: str = "text", keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``base`` and ``spans``: arrays of ``start, kind_no, stop`` in order.
 
-    ``base`` holds the matches of the four patterns, ``spans`` also the identifiers learned
-    from context that overlap none of them. ``kind_no`` is a place in ``KINDS``. Null and
-    empty texts have empty arrays. ``keep`` names the columns to return besides (all, unless
-    given); columns of ``docs`` named ``base``, ``spans`` or ``_row`` are replaced.
+    ``base`` holds the matches of the four patterns. ``spans`` also holds secrets, which may cover
+    such matches, and identifiers learned from context, which overlap nothing else. ``kind_no`` is
+    a place in ``KINDS``. Null and empty texts have empty arrays. ``keep`` names the columns to
+    return besides (all, unless given); columns of ``docs`` named ``base`` or ``spans`` are replaced.
     """
-    keep = [c for c in (docs.columns if keep is None else keep) if c not in ("base", "spans", "_row")]
+    keep = [c for c in (docs.columns if keep is None else keep) if c not in ("base", "spans")]
     whole = F.coalesce(F.col(text_column), F.lit(""))
-    clean = docs.withColumn("_clean", F.when(F.contains(whole, F.lit(_MARK)), F.translate(whole, _MARK, _OTHER))
-                            .otherwise(whole))
-    found = clean.select(*keep, "_clean", *[
+    unmarked = F.when(F.contains(whole, F.lit(_MARK)), F.translate(whole, _MARK, _OTHER)).otherwise(whole)
+    clean = docs.select(F.struct(*keep).alias("kept"), unmarked.alias("_clean"))
+    found = clean.select("kept", "_clean", *[
         _valid(kind, _matches(F.col("_clean"), _PATTERNS[kind], _NEEDS.get(kind))).alias(f"_{kind}")
-        for kind in KINDS])
+        for kind in PATTERN_KINDS],
+        _matches(F.when(F.regexp_like("_clean", F.lit(_ASSIGNED)), F.col("_clean")).otherwise(F.lit("")), _SECRET)
+        .alias("_secret"))
     seeds = reduce(F.concat, [_numbered(F.col(f"_{kind}"), n) for n, kind in enumerate(KINDS)])
     rows = stored(
-        found.select(*keep, "_clean", F.sort_array(seeds).alias("_seeds"))
-        .select(*keep, "_seeds", F.filter(_matches(_blanked(F.col("_clean"), F.col("_seeds")), _TOKEN),
+        found.select("kept", "_clean", F.sort_array(seeds).alias("_seeds"))
+        .select("kept", "_seeds", F.filter(_matches(_blanked(F.col("_clean"), F.col("_seeds")), _TOKEN),
                                           lambda t: F.length(t["value"]) >= LEAST_LENGTH).alias("_tokens"))
         .withColumn("_row", F.monotonically_increasing_id()), "personal-data")
 
@@ -151,11 +160,12 @@ def find_personal_data(docs: DataFrame, text_column: str = "text", keep: list[st
                                         .alias("_added")), "added")
     if added.count() <= BROADCAST_ROWS:
         added = F.broadcast(added)
-    base = F.transform("_seeds", lambda s: F.struct(s["start"], s["kind_no"], s["stop"]))
-    return (rows.join(added, "_row", "left").withColumn("base", base)
-            .withColumn("spans", F.sort_array(F.when(F.col("_added").isNull(), F.col("base"))
-                                              .otherwise(F.concat("base", "_added"))))
-            .select(*keep, "base", "spans"))
+    known = F.transform("_seeds", lambda s: F.struct(s["start"], s["kind_no"], s["stop"]))
+    return (rows.join(added, "_row", "left").withColumn("_known", known)
+            .withColumn("base", F.filter("_known", lambda s: s["kind_no"] < len(PATTERN_KINDS)))
+            .withColumn("spans", F.sort_array(F.when(F.col("_added").isNull(), F.col("_known"))
+                                              .otherwise(F.concat("_known", "_added"))))
+            .select("kept.*", "base", "spans"))
 
 
 def count_kind(spans: Column, kind: str) -> Column:

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -283,7 +284,19 @@ def _pieces(path: str) -> Pieces:
 _CHANGES = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(pa.struct([
     ("place", pa.int32()), ("replaced", pa.int32()), ("ids", pa.list_(pa.int32()))])))]))
 SEGMENTED = ("struct<ids:array<int>,score:double,others:array<struct<score:double,"
-             "changes:array<struct<place:int,replaced:int,ids:array<int>>>>>>")
+             "changes:array<struct<place:int,replaced:int,ids:array<int>>>>>,exact:boolean>")
+
+
+def _decoded(column: pa.ListArray, pieces: Pieces) -> pa.StringArray:
+    """The text that each list of ids stands for, without the space added before it."""
+    low, high = column.offsets[0].as_py(), column.offsets[-1].as_py()
+    joined = pa.array(pieces.text, pa.large_binary()).take(column.values[low:high])
+    _, places, data = joined.buffers()
+    places = np.frombuffer(places, np.int64)[joined.offset:]
+    stops = places[column.offsets.to_numpy() - low].tolist() if len(joined) else [0] * (len(column) + 1)
+    data = memoryview(data or b"")
+    return pa.array([str(data[start + 1:stop], "utf-8") if known else None for start, stop, known in zip(
+        stops, stops[1:], column.is_valid().to_pylist(), strict=False)], pa.string())
 
 
 def _groups(texts: pa.Array) -> Iterator[list[str]]:
@@ -304,31 +317,28 @@ def segment(model_file: str, count: int = 3):
 
     ``ids`` and ``score`` are the best one. ``others`` holds the next ones by falling score,
     each as changes: at ``place`` of the best ids, ``replaced`` ids give way to other ``ids``.
-    Null and empty texts have no ids and no others.
+    ``exact`` tells whether decoding the best ids gives the text back; it is found out in the same
+    task, so that ids need no second way to Python. Null and empty texts have no ids and no others.
     """
     @F.arrow_udf(SEGMENTED)
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         run = Segmenter(model_file, count)  # lives as long as its task
+
+        def checked(texts: list[str]) -> pa.StructArray:
+            ids, score, others = run(texts).flatten()
+            exact = pc.equal(_decoded(ids, run.pieces), pa.array(texts, pa.string()))
+            return pa.StructArray.from_arrays([ids, score, others, exact], ["ids", "score", "others", "exact"])
+
         for texts in columns:
-            yield pa.concat_arrays([run([]), *map(run, _groups(texts))])
+            yield pa.concat_arrays([checked([]), *map(checked, _groups(texts))])
             pa.default_memory_pool().release_unused()  # workers live on, beside those of other stages
     return encode
 
 
 def join_pieces(model_file: str):
     """A column function: piece ids back to the text they came from; null ids to null."""
-    def decoded(column: pa.Array) -> pa.Array:
-        low, high = column.offsets[0].as_py(), column.offsets[-1].as_py()
-        joined = pa.array(_pieces(model_file).text, pa.large_binary()).take(column.values[low:high])
-        _, places, data = joined.buffers()
-        places = np.frombuffer(places, np.int64)[joined.offset:]
-        stops = places[column.offsets.to_numpy() - low].tolist() if len(joined) else [0] * (len(column) + 1)
-        data = memoryview(data or b"")
-        return pa.array([str(data[start + 1:stop], "utf-8") if known else None for start, stop, known in zip(
-            stops, stops[1:], column.is_valid().to_pylist(), strict=False)], pa.string())
-
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        parts = [decoded(column[low:low + 500]) for low in range(0, len(column), 500)]
+        parts = [_decoded(column[low:low + 500], _pieces(model_file)) for low in range(0, len(column), 500)]
         return pa.concat_arrays([pa.array([], pa.string()), *parts])
     return decode

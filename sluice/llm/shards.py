@@ -15,7 +15,7 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.storage import stored
+from sluice.llm.storage import shared_folder, stored
 
 _FINER = 4  # bits by which cells are finer than shards of the limit's size
 
@@ -43,26 +43,40 @@ def assign_shards(docs: DataFrame, limit: int, keys: list[str], size: Column,
     """
     keep = [c for c in (docs.columns if keep is None else keep) if c not in ("shard", "n_bytes")]
     rows = stored(docs.select(
-        *keep, F.xxhash64(*keys, *[F.col(k).isNull() for k in keys]).alias("_hash"),
-        F.coalesce(size, F.lit(0)).cast("long").alias("n_bytes"), F.lit("").alias("_path"))
-        .withColumn("_row", F.monotonically_increasing_id()), "sized")
+        F.struct(*keep).alias("kept"), F.xxhash64(*keys, *[F.col(k).isNull() for k in keys]).alias("hash"),
+        F.coalesce(size, F.lit(0)).cast("long").alias("n_bytes"), F.lit("").alias("path"))
+        .withColumn("row", F.monotonically_increasing_id()), "sized")
     result = None
     turn = 0
     while True:
-        largest = rows.groupBy("_path").agg(F.sum("n_bytes").alias("bytes")).agg(F.max("bytes")).first()[0] or 0
+        largest = rows.groupBy("path").agg(F.sum("n_bytes").alias("bytes")).agg(F.max("bytes")).first()[0] or 0
         bits = max(ceil(log2(max(largest / limit, 1))), 0) + _FINER
-        code = F.col("_hash") if turn == 0 else F.xxhash64("_row", F.lit(turn))
-        rows = rows.withColumn("_cell", F.shiftrightunsigned(code, 64 - bits))
-        cells = stored(rows.groupBy(F.col("_path").alias("path"), F.col("_cell").alias("cell"))
-                       .agg(F.sum("n_bytes").alias("bytes"), F.count("*").alias("rows")), "cells")
-        depths = _depths(cells, bits, limit).toDF("_path", "_cell", "_depth")
-        code_text = F.lpad(F.bin("_cell"), bits, "0")
-        placed = stored(rows.join(depths, ["_path", "_cell"], "left").withColumn(
-            "shard", F.concat("_path", F.substr(code_text, F.lit(1), F.coalesce("_depth", F.lit(bits))))), "placed")
-        fitting = placed.where("_depth is not null").select(*keep, "shard", "n_bytes")
+        code = F.col("hash") if turn == 0 else F.xxhash64("row", F.lit(turn))
+        rows = rows.withColumn("cell", F.shiftrightunsigned(code, 64 - bits))
+        cells = stored(rows.groupBy("path", "cell").agg(F.sum("n_bytes").alias("bytes"), F.count("*").alias("rows")),
+                       "cells")
+        depths = stored(cells.select("path", "cell").join(_depths(cells, bits, limit), ["path", "cell"], "left"), "depths")
+        code_text = F.lpad(F.bin("cell"), bits, "0")
+        placed = rows.join(depths, ["path", "cell"]).withColumn(
+            "shard", F.concat("path", F.substr(code_text, F.lit(1), F.coalesce("depth", F.lit(bits)))))
+        fitting = placed.where("depth is not null").select("kept.*", "shard", "n_bytes")
         result = fitting if result is None else result.union(fitting)
-        rest = placed.where("_depth is null")
-        if rest.isEmpty():
+        if depths.where("depth is null").isEmpty():
             return result
-        rows = rest.select(*keep, "_hash", "n_bytes", F.col("shard").alias("_path"), "_row")
+        rows = stored(placed.where("depth is null").select("kept", "hash", "n_bytes", F.col("shard").alias("path"), "row"),
+                      "crowded")
         turn += 1
+
+
+def write_shards(docs: DataFrame, limit: int, keys: list[str], size: Column) -> DataFrame:
+    """Write ``docs`` as one file per shard of ``assign_shards``, and return them read back.
+
+    The files lie in a new shared folder, one folder per shard; ``inputFiles()`` lists them. A
+    shard fits in one task, so tasks hold no more than they write at a time. ``shard`` is the
+    letter ``s`` and the shard's bits.
+    """
+    spark = docs.sparkSession
+    folder = shared_folder(spark, "shards")
+    placed = assign_shards(docs, limit, keys, size).drop("n_bytes").withColumn("shard", F.concat(F.lit("s"), "shard"))
+    placed.repartition("shard").write.partitionBy("shard").parquet(folder)
+    return spark.read.schema(placed.schema).parquet(folder)

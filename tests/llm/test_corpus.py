@@ -14,7 +14,7 @@ from sluice.llm.components import connected_components
 from sluice.llm.decontamination import benchmark_matches
 from sluice.llm.near_duplicates import near_duplicate_classes
 from sluice.llm.personal_data import find_personal_data, masked, span_list
-from sluice.llm.shards import assign_shards
+from sluice.llm.shards import assign_shards, write_shards
 from sluice.llm.token_files import decode_file, encode_file, pack, unpack
 from sluice.llm.token_output import read_token_files, write_token_files
 from sluice.llm.top_k import top_inner_products
@@ -72,6 +72,25 @@ def test_top_scores_equal_brute_force(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+@pytest.mark.parametrize("scale", [256, 2**28])
+def test_top_scores_over_several_blocks_equal_brute_force(spark, monkeypatch, scale):
+    monkeypatch.setattr("sluice.llm.top_k.BLOCK_ROWS", 60)
+    made = np.random.default_rng(4)
+    centres = made.normal(size=(7, 9))
+    vectors = centres[made.integers(0, 7, 400)] + made.normal(size=(400, 9)) / 8
+    vectors[200:230] = vectors[5]  # ties
+    rows = [(i, v) for i, v in enumerate(vectors.tolist())]
+    found = top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 5 == 0,
+                               scale=scale)
+    whole = np.floor(scale * vectors).astype(np.int64)
+    scores = whole @ whole.T
+    expected = set()
+    for q in range(0, 400, 5):
+        best = sorted((-int(s), i) for i, s in enumerate(scores[q]) if i != q)[:5]
+        expected |= {(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)}
+    assert {tuple(r) for r in found.collect()} == expected
+
+
 @pytest.mark.parametrize("ids", [[], [0] * 700, [2**64 - 1, 5, 2**61], list(range(50_000)), [1 << (i % 60) for i in range(999)]])
 def test_packed_ids_round_trip(ids):
     ids = np.array(ids, dtype=np.uint64)
@@ -212,6 +231,18 @@ def test_identifiers_are_learned_from_their_context(spark):
     assert found.select(span_list(F.col("spans"))).first()[0] == "phone:12:23"
 
 
+def test_secrets_and_other_values_of_their_names_are_found(spark):
+    # Made-up access tokens.
+    rows = [(i, f'the token = "{i:08x}9b8c45435718dcc700c184a7e303cdc6" of') for i in range(40)]
+    rows += [(97, "a token: Zq81-77x, and 'quoted words'"), (98, 'note: "plain quoted words in a row"'),
+             (99, "key='AB12cd34EF56gh78IJ90' end")]
+    docs = spark.createDataFrame(rows, DOCS).withColumn("_seeds", F.lit(1)).withColumn("kept", F.lit(2))
+    found = {r["doc_id"]: r for r in find_personal_data(docs).withColumn("said", masked(F.col("text"), F.col("spans"))).collect()}
+    assert found[7]["said"] == 'the token = "<secret>" of' and found[7]["base"] == [] and found[7]["kept"] == 2
+    assert found[97]["said"] == "a token: <secret>, and 'quoted words'"
+    assert found[98]["spans"] == [] and found[99]["said"] == "key='<secret>' end"
+
+
 def test_learned_identifiers_are_masked_whole(spark):
     # Made-up numbers, none of which fits a fixed pattern.
     numbers = ["4111 1111 1111 1112", "(030) 123 4567", "(017) 555-7713", "DE89 3704 0044 0532 0130 01", "C01X00T47",
@@ -236,6 +267,20 @@ def test_shards_fit_even_for_one_hot_key(spark):
     assert not any(b.startswith(a) for a, b in zip(names, names[1:]))
 
 
+def test_shards_are_written_whole(spark):
+    rows = [(i, "x" * (i % 50)) for i in range(500)] + [(1, "y" * 20)] * 400 + [(None, None)]
+    docs = spark.createDataFrame(rows, DOCS).withColumn("path", F.lit("p")).withColumn("_hash", F.lit(1))
+    found = write_shards(docs, 1000, ["doc_id"], F.octet_length("text"))
+    back = found.collect()
+    assert sorted([(r["doc_id"], r["text"]) for r in back], key=repr) == sorted(rows, key=repr)
+    assert {(r["path"], r["_hash"]) for r in back} == {("p", 1)}
+    sizes = {}
+    for r in back:
+        sizes[r["shard"]] = sizes.get(r["shard"], 0) + len(r["text"] or "")
+    assert max(sizes.values()) <= 1000 and len(found.inputFiles()) == len(sizes)
+    assert write_shards(docs.limit(0), 1000, ["doc_id"], F.octet_length("text")).count() == 0
+
+
 def test_maximal_segments_equal_their_definition():
     def slow(scores, first=0):
         sums = [(sum(scores[a:b]), -(b - a), a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
