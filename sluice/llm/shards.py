@@ -38,33 +38,34 @@ def assign_shards(docs: DataFrame, limit: int, keys: list[str], size: Column,
 
     The sum of ``size`` in a shard is at most ``limit`` bytes, unless it is one larger row.
     Rows with equal ``keys`` share a shard as far as they fit; nulls are a key like others, and
-    a null size counts 0. ``keep`` names the columns to return besides (all, unless given);
+    a null size counts 0. ``docs`` is read twice and only rows of crowded keys are stored between. ``keep`` names the columns to return besides (all, unless given);
     columns named ``shard`` or ``n_bytes`` are replaced.
     """
     keep = [c for c in (docs.columns if keep is None else keep) if c not in ("shard", "n_bytes")]
-    rows = stored(docs.select(
+    rows = docs.select(
         F.struct(*keep).alias("kept"), F.xxhash64(*keys, *[F.col(k).isNull() for k in keys]).alias("hash"),
         F.coalesce(size, F.lit(0)).cast("long").alias("n_bytes"), F.lit("").alias("path"))
-        .withColumn("row", F.monotonically_increasing_id()), "sized")
+    sizes = stored(rows.drop("kept"), "sizes")
     result = None
     turn = 0
     while True:
-        largest = rows.groupBy("path").agg(F.sum("n_bytes").alias("bytes")).agg(F.max("bytes")).first()[0] or 0
+        largest = sizes.groupBy("path").agg(F.sum("n_bytes").alias("bytes")).agg(F.max("bytes")).first()[0] or 0
         bits = max(ceil(log2(max(largest / limit, 1))), 0) + _FINER
         code = F.col("hash") if turn == 0 else F.xxhash64("row", F.lit(turn))
-        rows = rows.withColumn("cell", F.shiftrightunsigned(code, 64 - bits))
-        cells = stored(rows.groupBy("path", "cell").agg(F.sum("n_bytes").alias("bytes"), F.count("*").alias("rows")),
+        cell = F.shiftrightunsigned(code, 64 - bits).alias("cell")
+        cells = stored(sizes.groupBy("path", cell).agg(F.sum("n_bytes").alias("bytes"), F.count("*").alias("rows")),
                        "cells")
         depths = stored(cells.select("path", "cell").join(_depths(cells, bits, limit), ["path", "cell"], "left"), "depths")
         code_text = F.lpad(F.bin("cell"), bits, "0")
-        placed = rows.join(depths, ["path", "cell"]).withColumn(
+        placed = rows.select("*", cell).join(depths, ["path", "cell"]).withColumn(
             "shard", F.concat("path", F.substr(code_text, F.lit(1), F.coalesce("depth", F.lit(bits)))))
         fitting = placed.where("depth is not null").select("kept.*", "shard", "n_bytes")
         result = fitting if result is None else result.union(fitting)
         if depths.where("depth is null").isEmpty():
             return result
-        rows = stored(placed.where("depth is null").select("kept", "hash", "n_bytes", F.col("shard").alias("path"), "row"),
-                      "crowded")
+        # Rows are numbered as they are written, so that each keeps its number.
+        rows = sizes = stored(placed.where("depth is null").select(
+            "kept", "n_bytes", F.col("shard").alias("path"), F.monotonically_increasing_id().alias("row")), "crowded")
         turn += 1
 
 
