@@ -4,8 +4,7 @@ Each series is numbered along its order (skew-safe running count), then cut into
 blocks of ``block_rows`` consecutive numbers. The ``size - 1`` rows before a block are
 copied into it as context, so a trailing frame of ``size`` rows is exact inside every
 block and a long series spreads over many tasks instead of one. Quartiles of the
-trailing frames are computed per block from the sliding-window matrix with numpy
-(only the needed order statistics are placed); plain trailing lists stay JVM window
+trailing frames are computed per block from the sliding-window matrix with numpy; plain trailing lists stay JVM window
 functions.
 
 Quartiles use the ``p * (n + 1)`` position rule with linear interpolation, clamped to
@@ -20,6 +19,8 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,30 +78,25 @@ def _np_quantile(srt: np.ndarray, n: int, p: float) -> np.ndarray:
     pos = p * (n + 1)
     lo = math.floor(pos)
     frac = pos - lo
+    at = lambda i: srt[:, i].astype(np.float64)
     if lo < 1:
-        return srt[:, 0]
+        return at(0)
     if lo >= n:
-        return srt[:, n - 1]
-    return srt[:, lo - 1] + frac * (srt[:, lo] - srt[:, lo - 1])
+        return at(n - 1)
+    return at(lo - 1) + frac * (at(lo) - at(lo - 1))
 
 
-def _order_stat_indices(n: int, probs=(0.25, 0.75)) -> list[int]:
-    """0-based sorted positions the ``p * (n + 1)`` rule reads for ``probs``."""
-    idx = set()
-    for p in probs:
-        lo = math.floor(p * (n + 1))
-        idx.update(i for i in (lo - 1, lo) if 0 <= i < n)
-    return sorted(idx) or [0]
-
-
-def window_quartiles(windows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+def window_quartiles(windows: np.ndarray, n: int, rows: int = 10_000) -> tuple[np.ndarray, np.ndarray]:
     """Q1 and Q3 of each row of a ``(rows, n)`` window matrix.
 
-    Only the few order statistics the position rule reads are placed (``np.partition``),
-    which is linear per window instead of a full sort.
+    ``rows`` windows are copied and sorted at a time: numpy sorts short rows with vector
+    instructions, several times as fast as it places single order statistics.
     """
-    part = np.partition(windows, _order_stat_indices(n), axis=1)
-    return _np_quantile(part, n, 0.25), _np_quantile(part, n, 0.75)
+    q1, q3 = np.empty(len(windows)), np.empty(len(windows))
+    for i in range(0, len(windows), rows):
+        srt = np.sort(windows[i:i + rows], axis=1)
+        q1[i:i + rows], q3[i:i + rows] = _np_quantile(srt, n, 0.25), _np_quantile(srt, n, 0.75)
+    return q1, q3
 
 
 def _quartile_block(rank: str, value: str, size: int):
@@ -133,7 +129,7 @@ def trailing_quartiles(df: DataFrame, keys: list[str], rank: str, value: str, si
 
     Each group handed to pandas is one block of one key, at most ``block_rows`` rows
     plus ``size - 1`` context rows; inside it the quartiles of all windows come from one
-    vectorised partition of the sliding-window matrix.
+    vectorised sort of the sliding-window matrix.
     """
     # pandas times end in 2262, so times travel as whole microseconds.
     times = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)]
@@ -211,42 +207,80 @@ def count_windows(readings: DataFrame, keys: list[str], order: str, value: str,
             .drop("_win", "_rank"))
 
 
+def _replayed_block(keys: list[str], order: str, value: str, window: int, size: int):
+    """Firings of one block from its rows, the ``window - 1`` rows before them and the values last pushed."""
+    def fn(rows: pa.Table) -> pa.Table:
+        rows = rows.take(pc.sort_indices(rows, [("_past", "ascending"), ("_k", "ascending")])).combine_chunks()
+        past, k = rows["_past"].to_numpy(), rows["_k"].to_numpy()
+        values = rows[value].to_numpy()
+        here = int(np.count_nonzero(~past))
+        context = int(np.count_nonzero(rows[_CTX].to_numpy()[:here]))
+        firing = k[context:here]
+        first = k[context - 1] + 1 if context else 1
+        # Earlier values were pushed once by every firing that held them; the last ones are still in the buffer.
+        pushed_by = k[here:, None] + np.arange(window)
+        reading, _ = np.nonzero(pushed_by < first)
+        by = pushed_by[pushed_by < first]
+        pushed = values[here:][reading[np.lexsort((reading, by))]][max(0, len(by) - size + 1):]
+
+        length = np.minimum(firing, window)
+        offsets = np.concatenate(([0], np.cumsum(length)))
+        held = np.arange(offsets[-1]) + np.repeat(np.arange(context, here) - length + 1 - offsets[:-1], length)
+        taken = ~np.isnan(values[held])
+        buffer = np.concatenate((pushed, values[held][taken]))
+        iqr = np.full(len(buffer), np.nan)
+        if len(buffer) >= size:
+            q1, q3 = window_quartiles(sliding_window_view(buffer, size), size)
+            iqr[size - 1:] = q3 - q1
+        spread = np.full(len(held), np.nan)
+        spread[taken] = iqr[len(pushed):]
+        column = lambda name: rows[name].combine_chunks().take(pa.array(held))
+        entries = pa.StructArray.from_arrays(
+            [column(order), column(value), pa.array(spread, mask=np.isnan(spread))], [order, value, "iqr"])
+        own = rows.slice(context, here - context)
+        return pa.table([*[own[key] for key in keys], pa.array(firing),
+                         pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), entries)], [*keys, "firing", "_win"])
+    return fn
+
+
 def replayed_window_scores(readings: DataFrame, keys: list[str], order: str, value: str,
                            window: int = 100, size: int = 100,
-                           block_rows: int = 100_000) -> DataFrame:
+                           block_rows: int = 2_000) -> DataFrame:
     """What window-replay scoring emits: firing ``k`` re-emits readings
     ``max(1, k - window + 1) .. k``; each non-null value is pushed into one buffer per
     key before its row is scored, so the buffer holds re-pushed values.
 
-    Push numbers are computed arithmetically (valid counts per window, summed over
-    earlier firings), then scores come from a trailing frame over the push sequence.
+    Only readings are shuffled, never their ``window`` copies: a block of ``block_rows`` firings
+    replays itself. The buffer it starts with was filled by the last ``size - 1`` firings that held a
+    value, and these held no more than the last ``window + size - 2`` values before the block.
     """
-    valid_flag = F.col(value).isNotNull().cast("bigint")
-    numbered = running_aggregates(readings.withColumn("_valid", valid_flag), keys, [order],
-                                  int_chunk(F.col(order), 1_000_000), sums={"_vc": "_valid"},
-                                  position="_k")
-    # Window k holds readings s..k with s = max(1, k - window + 1). Its valid count is
-    # V(k) - V(s - 1), read from the frame's first row before any list is built.
-    meta = trailing_frame(numbered, keys, "_k", window,
-                          {"_fvc": F.first("_vc"), "_fvalid": F.first("_valid")}, block_rows)
-    meta = (meta.withColumn("_base", F.col("_fvc") - F.col("_fvalid"))
-            .withColumn("_wvalid", F.col("_vc") - F.col("_base")).drop("_fvc", "_fvalid"))
-    pushed_before = running_aggregates(meta, keys, ["_k"], int_chunk(F.col("_k"), 1_000_000),
-                                       sums={"_pb": "_wvalid"}, position=None)
-    pushed_before = pushed_before.withColumn("_pb", F.col("_pb") - F.col("_wvalid"))
-    # The window lists are built last and exploded where they are built.
-    framed = trailing_frame(pushed_before, keys, "_k", window,
-                            {"_win": F.collect_list(F.struct(order, value, "_vc"))}, block_rows)
-    exploded = framed.select(
-        *keys, F.col("_k").alias("firing"), "_pb", "_base",
-        F.posexplode("_win").alias("_pos", "_e"))
-    rows = exploded.select(
-        *keys, "firing", (F.col("_pos") + 1).cast("int").alias("position"),
-        F.col("_e")[order].alias(order), F.col("_e")[value].alias(value),
-        (F.col("_pb") + F.col("_e")["_vc"] - F.col("_base")).alias("_push"))
-    # Null readings ride along with the push number before them and take no slot.
-    framed_push = trailing_quartiles(rows.withColumn("_qv", F.col(value).cast("double")), keys,
-                                     "_push", "_qv", size)
-    iqr = F.col("q3") - F.col("q1")
-    return (framed_push.withColumn("score", iqr_score(F.col(value), iqr))
-            .drop("q1", "q3", "_push", "_qv"))
+    valued = F.col(value).isNotNull() & ~F.isnan(value)
+    numbered = running_aggregates(readings.withColumn("_valid", valued.cast("bigint")), keys, [order],
+                                  int_chunk(F.col(order), 1_000_000), sums={"_vc": "_valid"}, position="_k")
+    numbered = numbered.select(*keys, order, value, "_k", "_vc", "_valid")
+    reach = max(window + size - 2, 1)
+    key = F.struct(*keys).alias("_key")
+    starts = (numbered.groupBy(*keys, int_chunk(F.col("_k") - 1, block_rows).alias(_BLOCK))
+              .agg(F.min(F.col("_vc") - F.col("_valid")).alias("_before")).where("_before > 0")
+              .select(key, _BLOCK, "_before", F.explode(F.sequence(
+                  int_chunk(F.greatest(F.col("_before") - reach, F.lit(0)), reach),
+                  int_chunk(F.col("_before") - 1, reach))).alias("_part")))
+    past = (numbered.where("_valid = 1").withColumns({"_key": key, "_part": int_chunk(F.col("_vc") - 1, reach)})
+            .join(starts, ["_key", "_part"])
+            .where((F.col("_vc") <= F.col("_before")) & (F.col("_vc") > F.col("_before") - reach)))
+    columns = [*keys, _BLOCK, order, value, "_k"]
+    rows = (_spread_blocks(numbered, "_k", window, block_rows).select(*columns, _CTX, F.lit(False).alias("_past"))
+            .unionByName(past.select(*columns, F.lit(True).alias(_CTX), F.lit(True).alias("_past"))))
+    types = {f.name: f.dataType for f in numbered.schema.fields}
+    entry = T.StructType([T.StructField(order, types[order]), T.StructField(value, types[value]),
+                          T.StructField("iqr", T.DoubleType())])
+    schema = T.StructType([*[T.StructField(k, types[k]) for k in keys], T.StructField("firing", T.LongType()),
+                           T.StructField("_win", T.ArrayType(entry))])
+    # Output is ``window`` times the input, so partitions must not be merged for their small input.
+    parts = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    firings = (rows.repartition(parts, *keys, _BLOCK).groupBy(*keys, _BLOCK)
+               .applyInArrow(_replayed_block(keys, order, value, window, size), schema))
+    return (firings.select(*keys, "firing", F.posexplode("_win").alias("_pos", "_e"))
+            .select(*keys, "firing", (F.col("_pos") + 1).cast("int").alias("position"),
+                    F.col("_e")[order].alias(order), F.col("_e")[value].alias(value),
+                    iqr_score(F.col("_e")[value], F.col("_e")["iqr"]).alias("score")))

@@ -5,6 +5,7 @@ import datetime as dt
 import math
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -105,6 +106,22 @@ def test_replay_matches_brute_force(spark, values):
     assert got == brute_replay(values, 4, 4)
 
 
+@pytest.mark.parametrize("window, size", [(3, 6), (5, 3)])
+def test_replay_carries_pushed_values_over_empty_blocks(spark, window, size):
+    rnd = random.Random(4)
+    values = [float(rnd.randrange(30)) if i % 31 < 4 or i > 70 else None for i in range(90)]
+    df = spark.createDataFrame([(None, i, v) for i, v in enumerate(values)], "k string, line_no bigint, value float")
+    got = replayed_window_scores(df, ["k"], "line_no", "value", window, size, block_rows=6)
+    assert sorted((r["firing"], r["position"], r["line_no"], r["score"]) for r in got.collect()) == \
+        brute_replay(values, window, size)
+
+
+def test_replay_shuffles_readings_and_not_their_copies(spark):
+    df = spark.createDataFrame([("s", 1, 1.0)], "k string, line_no bigint, value float")
+    plan = replayed_window_scores(df, ["k"], "line_no", "value")._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate posexplode") < plan.index("Exchange")
+
+
 def test_asof_across_many_chunks(spark):
     rnd = random.Random(7)
     points, controls = [], []
