@@ -7,12 +7,14 @@ from compare import rows_of_spark
 from pyspark.sql import functions as F
 
 from sluice.plans.city import running_alerts
+from sluice.plans.fraud import window_alerts
 from sluice.sources.ads import CAR_KEY, parse_ads
 from sluice.operators.dedup import mark_repeats
 from sluice.sources.tables import SCHEMAS
-from sluice.sources.transfers import ingest_city_transfers
+from sluice.sources.transfers import ingest_city_transfers, ingest_fraud_feed
 from sluice.streaming.ad_dedup import run_ad_dedup
 from sluice.streaming.running_alerts import run_running_alerts
+from sluice.streaming.window_alerts import run_window_alerts
 
 T0 = dt.datetime(2026, 3, 1)
 
@@ -41,6 +43,24 @@ def test_running_alerts_stream_equals_batch(spark, tmp_path):
     assert sorted(r[0] for r in quarantine) == ["account", "fields"]
 
 
+def test_window_alerts_stream_equals_batch_and_keeps_open_transfers_once(spark, tmp_path):
+    # Made-up transfers: two pairs every 50 seconds, some out of order, a bad line, and a last one that closes all windows.
+    times = [T0 + dt.timedelta(seconds=50 * i - (120 if i % 7 == 3 else 0)) for i in range(60)]
+    lines = [f"{t:%Y-%m-%dT%H:%M:%SZ};1;{2 + i % 2};{900 + 40 * i}" for i, t in enumerate(times)]
+    lines[5:5] = ["yesterday;1;2;5"]
+    lines.append("2100-01-01T00:00:00Z;-1;-1;0")
+    rows = [(i, T0, line) for i, line in enumerate(lines)]
+    run = lambda spark_, src, out, ckpt: run_window_alerts(spark_, src, out, ckpt, "3 minutes")
+    out = replay(spark, rows, SCHEMAS["fraud_feed"], run, tmp_path, 40)
+    feed = ingest_fraud_feed(spark.createDataFrame(rows, SCHEMAS["fraud_feed"])).filter("reject_reason is null")
+    want = window_alerts(feed)
+    got = spark.read.parquet(f"{out}/frauds").select(*want.columns)
+    assert rows_of_spark(got) == rows_of_spark(want) and got.count() > 10
+    assert spark.read.parquet(f"{out}/quarantine").count() == 1
+    waiting = [r[0] for r in spark.read.parquet(f"{out}/_state/open/batch=0").select("offset_id").collect()]
+    assert 10 < len(waiting) == len(set(waiting)) < 25
+
+
 def test_ad_dedup_stream_two_outputs(spark, tmp_path):
     # Made-up ads: the same car three times (one exact re-post), another car, a truncated line.
     lines = ['{"make": "A", "model": "M"}', '{"make": "B", "model": "M"}', '{"make": "A", "model": "M"}',
