@@ -1,70 +1,57 @@
 """Running-total laundering alerts over the city topics as a stream.
 
-State is one running total per directed pair, kept in the state store and never
-expired. Within a micro-batch a pair's rows are applied in arrival order; across
-batches the stream's own order holds.
+State is one running total per directed pair and never expires. Each micro-batch runs the batch
+job's running totals over its own transfers, adds what the pairs had before, and writes the totals
+of all pairs for the next one. Within a micro-batch a pair's rows are applied in arrival order;
+across batches the stream's own order holds.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sluice.functions.render import running_alert_text
-from sluice.functions.text import micros_to_time, time_to_micros
-from sluice.sources.transfers import ingest_city_transfers
-from sluice.streaming.common import batch_writer, drain, read_feed_stream
-
-ALERT_SCHEMA = ("offset_id bigint, city string, ingest_ts bigint, source bigint, target bigint, "
-                "amount bigint, total bigint, source_token string, target_token string")
-
-
-def _apply_totals(threshold: float):
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        parts = list(pdfs)
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        if rows.empty:
-            return
-        if len(rows) > 1:
-            rows = rows.sort_values(["ingest_ts", "offset_id"], kind="stable")
-        start = state.get[0] if state.exists else 0
-        totals = start + rows["amount"].astype("int64").cumsum()
-        state.update((int(totals.iloc[-1]),))
-        hot = totals > threshold
-        # Most pairs do not alert; only alerting rows are sent back.
-        if hot.any():
-            yield rows.assign(total=totals).loc[hot, [
-                "offset_id", "city", "ingest_ts", "source", "target", "amount", "total",
-                "source_token", "target_token"]]
-    return fn
-
-
-def running_alert_stream(raw: DataFrame, threshold: float = 10000) -> DataFrame:
-    """Alerts of a raw city-transfer stream, with the same rows as the batch job."""
-    parsed = (ingest_city_transfers(raw).filter(F.col("reject_reason").isNull())
-              .withColumn("ingest_ts", time_to_micros(F.col("ingest_ts"))))
-    alerts = (parsed.groupBy("source", "target")
-              .applyInPandasWithState(_apply_totals(threshold), ALERT_SCHEMA, "total long",
-                                      "append", GroupStateTimeout.NoTimeout))
-    return alerts.select("offset_id", "city", micros_to_time(F.col("ingest_ts")).alias("ingest_ts"), "source", "target", "amount", "total",
-                         running_alert_text(F.col("source_token"), F.col("target_token"),
-                                            F.col("total")).alias("alert"))
+from sluice.operators.alerts import above_threshold, running_pair_totals
+from sluice.sources.transfers import ingest_city_transfers, valid_transfers
+from sluice.streaming.common import batch_path, drain, read_feed_stream
+
+PAIR = ["source", "target"]
+TOTALS = "source bigint, target bigint, before decimal(38,0)"
+
+
+def write_running_alerts(spark: SparkSession, batch: DataFrame, batch_id: int, output: str,
+                         threshold: float = 10000) -> None:
+    """Process one micro-batch of raw messages; a replayed batch writes the same again."""
+    totals = f"{output}/_state/totals"
+    # Without the totals of the batch before, this fails instead of starting again from zero.
+    known = (spark.read.schema(TOTALS).parquet(batch_path(totals, batch_id - 1)) if batch_id
+             else spark.createDataFrame([], TOTALS))
+    parsed = ingest_city_transfers(batch, keep=("line",)).persist()
+    try:
+        (parsed.filter(F.col("reject_reason").isNotNull())
+         .select("offset_id", "city", "ingest_ts", "line", "reject_reason")
+         .write.mode("overwrite").parquet(batch_path(f"{output}/quarantine", batch_id)))
+        accepted = valid_transfers(parsed).drop("line", "reject_reason")
+        running = running_pair_totals(accepted, PAIR, ["ingest_ts", "offset_id"]).join(known, PAIR, "left")
+        running = running.withColumn("total", F.col("total") + F.coalesce("before", F.lit(0)))
+        (above_threshold(running, "total", threshold)
+         .select("offset_id", "city", "ingest_ts", *PAIR, "amount", F.col("total").try_cast("bigint").alias("total"),
+                 running_alert_text(F.col("source_token"), F.col("target_token"), F.col("total")).alias("alert"))
+         .write.mode("overwrite").parquet(batch_path(f"{output}/alerts", batch_id)))
+        added = accepted.select(*PAIR, F.col("amount").cast("decimal(28,0)").alias("before"))
+        (known.unionByName(added).groupBy(*PAIR).agg(F.sum("before").cast("decimal(38,0)").alias("before"))
+         .write.mode("overwrite").parquet(batch_path(totals, batch_id)))
+    finally:
+        parsed.unpersist()
 
 
 def run_running_alerts(spark: SparkSession, source: str, output: str, checkpoint: str,
                        threshold: float = 10000) -> None:
     """Process everything available in ``source``: alerts to ``output/alerts``, rejected
     lines to ``output/quarantine``. Call again after new files arrive to resume."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_running_alerts(batch.sparkSession, batch, batch_id, output, threshold)
+
     raw = read_feed_stream(spark, source, "city_transfers")
-    alerts = running_alert_stream(raw, threshold)
-    drain(alerts.writeStream.foreachBatch(batch_writer((f"{output}/alerts", lambda b: b))),
-          f"{checkpoint}/alerts")
-    rejected = (ingest_city_transfers(raw, keep=("line",))
-                .filter(F.col("reject_reason").isNotNull())
-                .select("offset_id", "city", "ingest_ts", "line", "reject_reason"))
-    drain(rejected.writeStream.format("parquet").option("path", f"{output}/quarantine"),
-          f"{checkpoint}/quarantine")
+    drain(raw.writeStream.foreachBatch(write), f"{checkpoint}/alerts")

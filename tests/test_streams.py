@@ -43,6 +43,15 @@ def test_running_alerts_stream_equals_batch(spark, tmp_path):
     assert sorted(r[0] for r in quarantine) == ["account", "fields"]
 
 
+def test_running_alerts_stream_adds_up_beyond_64_bits(spark, tmp_path):
+    # Made-up transfers of one pair, as large as a message can state.
+    rows = [(i, "NYC", T0 + dt.timedelta(seconds=i), f"1 2 {2**63 - 1}") for i in range(3)]
+    out = replay(spark, rows, SCHEMAS["city_transfers"], run_running_alerts, tmp_path, 2)
+    got = rows_of_spark(spark.read.parquet(f"{out}/alerts").drop("batch"))
+    want = rows_of_spark(running_alerts(ingest_city_transfers(spark.createDataFrame(rows, SCHEMAS["city_transfers"]))))
+    assert got == want and sum(got.values()) == 3
+
+
 def test_window_alerts_stream_equals_batch_and_keeps_open_transfers_once(spark, tmp_path):
     # Made-up transfers: two pairs every 50 seconds, some out of order, a bad line, and a last one that closes all windows.
     times = [T0 + dt.timedelta(seconds=50 * i - (120 if i % 7 == 3 else 0)) for i in range(60)]
