@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.text import floor_time, time_chunk
@@ -47,19 +47,27 @@ def pair_window_totals(transfers: DataFrame, keys: list[str], ts: str = "ts",
                        slide: str = "2 minutes") -> DataFrame:
     """Sum, count and first and last time per pair and sliding window.
 
-    Windows are epoch-aligned. Each transfer is added once, to its pane of one ``slide``; only the
-    sums of panes are then copied into the windows that hold them.
+    Windows are epoch-aligned. Each transfer is added once, to its pane of one ``slide``. A window is
+    then made at its first pane, from the few panes that follow it, so the ``size / slide`` copies of a
+    pane are never held or shuffled. A pair has as many panes as time allows, however busy it is.
     """
     step, count = _panes(size, slide)
     panes = (transfers.groupBy(*keys, floor_time(F.col(ts), step).alias("_pane"))
              .agg(F.sum(F.col(amount).cast("bigint")).alias("amount"), F.count(F.lit(1)).alias("transfers"),
                   F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts")))
-    starts = F.array(*[F.col("_pane") - F.expr(f"INTERVAL {i * step} SECONDS") for i in range(count)])
-    return (panes.withColumn("window_start", F.explode(starts))
-            .groupBy(*keys, "window_start",
-                     (F.col("window_start") + F.expr(f"INTERVAL {step * count} SECONDS")).alias("window_end"))
-            .agg(F.sum("amount").alias("amount"), F.sum("transfers").alias("transfers"),
-                 F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")))
+    by_time = Window.partitionBy(*keys).orderBy("_pane")
+    span = lambda steps: F.expr(f"INTERVAL {steps * step} SECONDS")
+    panes = panes.withColumn("_prior", F.lag("_pane").over(by_time))
+    for i in range(1, count):
+        panes = panes.withColumn(f"_next{i}", F.lead(F.struct("_pane", "amount", "transfers", "last_ts"), i).over(by_time))
+    starts = F.array(*[F.col("_pane") - span(back) for back in range(count)])
+    windows = panes.withColumn("window_start", F.explode(starts)).where("_prior is null or _prior < window_start")
+    windows = windows.withColumn("window_end", F.col("window_start") + span(count))
+    more = [F.when(F.col(f"_next{i}._pane") < F.col("window_end"), F.col(f"_next{i}")) for i in range(1, count)]
+    total = lambda name: sum((F.coalesce(pane[name], F.lit(0)) for pane in more), F.col(name))
+    last = F.greatest("last_ts", *[pane["last_ts"] for pane in more]) if more else F.col("last_ts")
+    return windows.select(*keys, "window_start", "window_end", total("amount").alias("amount"),
+                          total("transfers").alias("transfers"), "first_ts", last.alias("last_ts"))
 
 
 def window_alerts_with_evidence(transfers: DataFrame, keys: list[str], evidence: list[str],

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sluice.functions.text import int_chunk
+from sluice.operators.alerts import pair_window_totals
 from sluice.operators.anomaly import count_windows, replayed_window_scores, rolling_quartiles
 from sluice.operators.asof import asof_latest
 from sluice.operators.running import prefix_max_before, running_aggregates
@@ -122,6 +123,21 @@ def test_replay_shuffles_readings_and_not_their_copies(spark):
     assert plan.index("Generate posexplode") < plan.index("Exchange")
 
 
+def test_sliding_sums_come_from_panes_without_holding_their_copies(spark):
+    rnd = random.Random(9)
+    rows = [(rnd.choice("ab"), T0 + dt.timedelta(seconds=rnd.randrange(6000)), rnd.randrange(100)) for _ in range(60)]
+    got = pair_window_totals(spark.createDataFrame(rows, "k string, ts timestamp, amount int"), ["k"])
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("HashAggregate")
+    want = {}
+    for k, t, amount in rows:
+        pane = T0 + (t - T0) // dt.timedelta(minutes=2) * dt.timedelta(minutes=2)
+        for i in range(5):
+            want.setdefault((k, pane - i * dt.timedelta(minutes=2)), []).append((t, amount))
+    assert sorted((r.k, r.window_start, r.amount, r.transfers, r.first_ts, r.last_ts) for r in got.collect()) == sorted(
+        (*key, sum(a for _, a in held), len(held), min(held)[0], max(held)[0]) for key, held in want.items())
+
+
 def test_asof_across_many_chunks(spark):
     rnd = random.Random(7)
     points, controls = [], []
