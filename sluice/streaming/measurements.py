@@ -73,7 +73,8 @@ def write_measurements(spark: SparkSession, batch: DataFrame, batch_id: int, out
                     for kind, parsed in (("point", points), ("control", controls))]
         rejected[0].unionByName(rejected[1]).write.mode("overwrite").parquet(batch_path(f"{output}/quarantine", batch_id))
         (points.where("reject_reason is null").drop("reject_reason")
-         .withColumn("hour", time_chunk(F.col("ts"), _HOUR)).repartition("hour", "key")
+         # By range, a quiet hour is one file and a busy one is split: files do not multiply with keys.
+         .withColumn("hour", time_chunk(F.col("ts"), _HOUR)).repartitionByRange("hour", "key")
          .write.mode("overwrite").partitionBy("hour").parquet(batch_path(f"{state}/points", batch_id)))
         (controls.where("reject_reason is null").drop("reject_reason")
          .write.mode("overwrite").parquet(batch_path(f"{state}/controls", batch_id)))

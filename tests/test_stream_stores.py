@@ -64,6 +64,24 @@ def test_late_controls_and_points_correct_what_was_written(spark, tmp_path):
         ("amplifiedSensors", "b", far, 21.0)])
 
 
+def test_points_of_an_hour_share_files_whatever_their_keys(spark, tmp_path):
+    start = int(T0.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    # Made-up points: 40 keys in each of 12 hours.
+    points = [(h * 40 + k, f"{start + h * 3_600_000 + k},key{k},1") for h in range(12) for k in range(40)]
+    for name, rows in (("points", points), ("controls", [])):
+        schema = SCHEMAS["sensor_points" if name == "points" else "gain_controls"]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / name))
+    # Few points would otherwise be merged into one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        run_measurements(spark, str(tmp_path / "points"), str(tmp_path / "controls"), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert 12 <= len(list((tmp_path / "out" / "_state" / "points").rglob("*.parquet"))) < 12 + partitions
+    assert current_measurements(spark, str(tmp_path / "out")).count() == 12 * 40 * 2 + 12 * 40
+
+
 def test_online_models_do_not_depend_on_micro_batches(spark, tmp_path):
     rnd = random.Random(5)
     # Made-up flights of two airports, four a second; late departures arrive late.
