@@ -29,7 +29,7 @@ from sluice.llm.word_store import WordStore
 
 SPACE = "▁"
 _KEPT_WORDS = 100_000  # about 20 MB
-_GROUP_CHARS = 1_000_000  # of texts whose new words are looked up together
+_GROUP_CHARS = 200_000  # of texts that are segmented and handed on together
 _BYTE_COST = 20.0  # of each byte of a character that no piece covers
 
 
@@ -330,7 +330,7 @@ def segment(model_file: str, count: int = 3):
             return pa.StructArray.from_arrays([ids, score, others, exact], ["ids", "score", "others", "exact"])
 
         for texts in columns:
-            yield pa.concat_arrays([checked([]), *map(checked, _groups(texts))])
+            yield from map(checked, _groups(texts))  # ids take twice the memory of their texts
             pa.default_memory_pool().release_unused()  # workers live on, beside those of other stages
     return encode
 

@@ -2,6 +2,7 @@ import itertools
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sluice.llm.pieces import Pieces, Segmenter, best_segmentations, join_pieces, segment, segment_words
@@ -63,3 +64,12 @@ def test_decoding_gives_back_odd_texts(spark):
     back = found.select("text", join_pieces(MODEL)("found.ids").alias("back"), "found.others").collect()
     assert [r["back"] for r in back] == [t or "" for t in texts]
     assert back[0]["others"] == []
+
+
+def test_long_batches_are_handed_on_in_small_parts(monkeypatch):
+    monkeypatch.setattr("sluice.llm.pieces._GROUP_CHARS", 100)
+    texts = [None, "", *(f"some text {i} " * 5 for i in range(40))]
+    parts = list(segment(MODEL).func(iter([pa.array(texts), pa.array([], pa.string())])))
+    assert max(map(len, parts)) <= 4 and sum(map(len, parts)) == len(texts)
+    whole = Segmenter(MODEL, 3)([t or "" for t in texts])
+    assert [row["ids"] for part in parts for row in part.to_pylist()] == [row["ids"] for row in whole.to_pylist()]
