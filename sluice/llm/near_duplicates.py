@@ -14,10 +14,15 @@ reaches a threshold (0.8 by default). No link between different texts is lost:
    So blocks seen once, and sets with too few shared blocks, drop out, and of the rest
    each set keeps only its rarest blocks. This is what removes texts that merely have a
    line or passage in common.
-3. **Verify.** Blocks propose pairs with their lowest and highest member first. The exact
-   links join most groups; afterwards only pairs of different components are still
-   proposed. A small bit sketch bounds the difference of a pair from below before the
-   exact intersection is computed.
+3. **Verify.** Blocks propose pairs with their most central member first, the one whose
+   blocks occur most often: in a large group of near copies it is the one closest to all
+   others. The exact links join most groups.
+4. **Rest.** Only pairs of different components are still open. Sets that may have one send
+   all their blocks. Linked sets share most of these, so a set with many changes of its own
+   has no block left to be paired by, and members of a large group are not all compared.
+
+A small bit sketch bounds the difference of a pair from below before the exact intersection
+is computed.
 
 Texts with equal shingle sets are one member throughout, so copies are never paired.
 """
@@ -40,6 +45,7 @@ BITS = 2048                   # of the small sketch that pre-checks a pair
 BROADCAST_IDS = 4_000_000     # rows of candidate ids (at most 64 MB) sent to all executors
 _WORDS = BITS // 64
 _SMALL = 64                   # sets below this size get one block per shingle
+_SENT = pa.schema([("set_id", pa.int64()), ("bits", pa.int32()), ("shared", pa.int32()), ("keys", pa.list_(pa.int64()))])
 
 
 def _band_bits(size: int) -> list[int]:
@@ -87,8 +93,8 @@ def _sketch_batches(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()  # sets that this task has already sent: copies add nothing
         for batch in batches:
-            for start in range(0, batch.num_rows, 2000):
-                part = batch.slice(start, 2000)
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
                 sizes, ids, bands = [], [], []
                 for found in shingle_hashes(part.column(1)):
                     shingles = np.unique(found)
@@ -114,6 +120,23 @@ def _sketch_batches(percent: int):
     return run
 
 
+def _all_block_batches(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                rows = []
+                part = batch.slice(start, 500)
+                for set_id, found in zip(part.column(0).to_pylist(), part.column(1), strict=True):
+                    shingles = found.values.to_numpy().view(np.uint64)
+                    differ = _limits(len(shingles), percent)[0]
+                    for bits in _band_bits(len(shingles)):
+                        keys = _blocks(shingles, bits, len(shingles))
+                        rows.append({"set_id": set_id, "bits": bits, "shared": max(0, len(keys) - differ - 1),
+                                     "keys": keys.view(np.int64)})
+                yield pa.RecordBatch.from_pylist(rows, _SENT)
+    return run
+
+
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
@@ -146,6 +169,31 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(common * 100 >= union * percent).select("a", "b"))
 
 
+def _sent_if_few(ids: DataFrame) -> DataFrame:
+    """``ids``, stored, and sent to all executors by the next join unless there are too many."""
+    ids = stored(ids, "candidates")
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+def _rarest_shared(sent: DataFrame) -> DataFrame:
+    """The blocks that suffice to find all links: ``set_id, key``, and ``weight``, how often all those of the set occur.
+
+    ``sent`` has rows ``set_id, bits, shared, keys``: linked sets have more than ``shared`` keys in common.
+    """
+    # Blocks that at least two different sets sent, and how often.
+    of_key = Window.partitionBy("key")
+    shared_keys = (
+        sent.select("set_id", "bits", "shared", F.explode("keys").alias("key"))
+        .select("*", F.min("set_id").over(of_key).alias("low"), F.max("set_id").over(of_key).alias("high"),
+                F.count("*").over(of_key).alias("seen"))
+        .where("low <> high").select("set_id", "bits", "shared", "key", "seen").distinct())
+    # Linked sets share more than `shared` of these; the rarest ones suffice to find them.
+    of_set = Window.partitionBy("set_id", "bits")
+    return (shared_keys.select("*", F.row_number().over(of_set.orderBy("seen", "key")).alias("place"),
+                               F.count("*").over(of_set).alias("found"), F.sum("seen").over(of_set).alias("weight"))
+            .where("place <= found - shared").select("set_id", "key", "weight"))
+
+
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                            percent: int = 80) -> DataFrame:
     """Per row of ``docs``: ``id, n_shingles, class_id, component_id``.
@@ -167,40 +215,24 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
         f"id {id_type}, n_shingles long, set_id long, "
         "bands array<struct<bits:int,shared:int,keys:array<long>>>"), "sketches")
 
-    # Blocks that at least two different sets sent, and how often.
-    of_key = Window.partitionBy("key")
-    shared_keys = (
-        sketched.select("set_id", F.inline("bands"))
-        .select("set_id", "bits", "shared", F.explode("keys").alias("key"))
-        .select("*", F.min("set_id").over(of_key).alias("low"), F.max("set_id").over(of_key).alias("high"),
-                F.count("*").over(of_key).alias("seen"))
-        .where("low <> high").select("set_id", "bits", "shared", "key", "seen").distinct())
-    # Linked sets share more than `shared` of these; the rarest ones suffice to find them.
-    of_set = Window.partitionBy("set_id", "bits")
-    kept = stored(
-        shared_keys.select("*", F.row_number().over(of_set.orderBy("seen", "key")).alias("place"),
-                           F.count("*").over(of_set).alias("found"))
-        .where("place <= found - shared").select("set_id", "key"), "blocks")
+    kept = stored(_rarest_shared(sketched.select("set_id", F.inline("bands"))), "blocks")
 
     # The sets that are left, read from one text each.
     firsts = (kept.select("set_id").distinct()
               .join(sketched.select("set_id", "id"), "set_id")
               .groupBy("set_id").agg(F.min("id").alias("first_id")))
-    firsts = stored(firsts.select("first_id").distinct(), "candidates")
-    if firsts.count() <= BROADCAST_IDS:
-        firsts = F.broadcast(firsts)
+    firsts = _sent_if_few(firsts.select("first_id").distinct())
     sets = (docs.join(firsts, docs["id"].eqNullSafe(firsts["first_id"]), "left_semi").select("text")
             .mapInArrow(_set_batches, "set_id long, size long, parity array<long>, shingles array<long>")
             .dropDuplicates(["set_id"]))
     sets = stored(sets, "sets")
-    members = kept.join(sets.select(
-        "set_id", "size", *[F.col("parity")[i].alias(f"p{i}") for i in range(_WORDS)]), "set_id")
 
-    # First the pairs of each block's lowest and highest member with all others.
-    ends = kept.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high")
+    # First the pairs of each block's most central and lowest member with all others.
+    ends = (kept.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"),
+                                    F.max_by("set_id", "weight").alias("central")).where("low <> high"))
     spokes = kept.join(ends, "key")
-    pairs = (spokes.select(F.col("low").alias("a"), F.col("set_id").alias("b"))
-             .union(spokes.select(F.col("set_id").alias("a"), F.col("high").alias("b")))
+    pairs = (spokes.select(F.least("low", "set_id").alias("a"), F.greatest("low", "set_id").alias("b"))
+             .union(spokes.select(F.least("central", "set_id"), F.greatest("central", "set_id")))
              .where("a <> b").distinct())
     info = sets.select("set_id", F.struct("size", *[F.col("parity")[i].alias(f"p{i}")
                                                     for i in range(_WORDS)]).alias("info"))
@@ -212,12 +244,17 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     roots = connected_components(links)
 
     # Then every pair that shares a block and is not yet in one component.
-    placed = stored(
-        members.join(roots.toDF("set_id", "root"), "set_id", "left")
-        .withColumn("root", F.coalesce("root", "set_id")), "members")
-    mixed = (placed.groupBy("key").agg(F.min("root").alias("r0"), F.max("root").alias("r1"))
-             .where("r0 <> r1").select("key"))
-    open_rows = placed.join(mixed, "key", "left_semi")
+    rooted = lambda rows: (rows.join(roots.toDF("set_id", "root"), "set_id", "left")
+                           .withColumn("root", F.coalesce("root", "set_id")))
+    mixed = lambda rows: (rows.groupBy("key").agg(F.min("root").alias("r0"), F.max("root").alias("r1"))
+                          .where("r0 <> r1").select("key"))
+    placed = stored(rooted(kept.select("set_id", "key")), "members")
+    unsettled = _sent_if_few(placed.join(mixed(placed), "key", "left_semi").select("set_id").distinct())
+    sent = (sets.select("set_id", "shingles").join(unsettled, "set_id", "left_semi")
+            .mapInArrow(_all_block_batches(percent), "set_id long, bits int, shared int, keys array<long>"))
+    placed = stored(rooted(_rarest_shared(sent).select("set_id", "key")), "members")
+    open_rows = placed.join(mixed(placed), "key", "left_semi").join(sets.select(
+        "set_id", "size", *[F.col("parity")[i].alias(f"p{i}") for i in range(_WORDS)]), "set_id")
     rest = (open_rows.alias("a").join(
         open_rows.alias("b"),
         (F.col("a.key") == F.col("b.key")) & (F.col("a.set_id") < F.col("b.set_id"))

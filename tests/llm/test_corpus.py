@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.archives import parse_record, read_archive, read_archives, write_archive, write_archives
 from sluice.llm.chat import chat_windows, read_targets, read_turns
+from sluice.llm import near_duplicates
 from sluice.llm.components import connected_components
 from sluice.llm.decontamination import benchmark_matches
 from sluice.llm.near_duplicates import near_duplicate_classes
@@ -53,6 +54,29 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert sorted([(r[0], r[1], r[3]) for r in found.collect()], key=repr) == expected
 
 
+def test_large_group_of_near_copies_is_not_paired_with_itself(spark, monkeypatch):
+    # Made-up copies of one text, each with up to six words of its own.
+    text, chosen = words(1, 150), random.Random(2)
+    rows = []
+    for i in range(300):
+        changed = list(text)
+        for k in chosen.sample(range(150), i % 7):
+            changed[k] = f"x{i}y{k}"
+        rows.append((i, " ".join(changed)))
+    proposed = []
+    links = near_duplicates._links
+    monkeypatch.setattr(near_duplicates, "_links", lambda pairs, *rest: proposed.append(pairs.count()) or links(pairs, *rest))
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicate_classes(spark.createDataFrame(rows, DOCS)).collect()}
+    sets = [{tuple(w[i:i + 5]) for i in range(146)} for w in (r[1].split() for r in rows)]
+    group = list(range(300))
+    for a, b in itertools.combinations(range(300), 2):
+        if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    assert found == dict(enumerate(group))
+    assert len(proposed) == 2 and proposed[1] < 30
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(200)] + [(500, 501), (7, 7)]
     roots = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
