@@ -12,8 +12,8 @@ four ``uint64``       counts of documents, ids, blocks and words
 ====================  =====================================================
 
 A word's top four bits select how many ids share its other 60 bits. Selector 0 is the
-escape: the next word holds one raw 64-bit id. Blocks are independent, so packing and
-unpacking handle all blocks at once, one word position after the other.
+escape: the next word holds one raw 64-bit id. Blocks are independent, so all of them are
+packed at once.
 """
 
 from __future__ import annotations
@@ -27,72 +27,77 @@ COUNTS = np.array([0, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 1], dtype=
 WIDTHS = np.array([64, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60, 60], dtype=np.int64)
 
 
+def _selectors(ids: np.ndarray) -> np.ndarray:
+    """For every id, the first selector whose ids from here on all fit and exist in its block."""
+    blocks = -(-len(ids) // BLOCK_IDS)
+    # The first selector wide enough for each id; none is for the places behind the last id.
+    need = np.full(blocks * BLOCK_IDS, 255, dtype=np.uint8)
+    need[:len(ids)] = 1
+    for width in WIDTHS[1:15].tolist():
+        over = ids >= np.uint64(1 << width)
+        if not over.any():
+            break
+        need[:len(ids)] += over
+    # Later selectors take fewer and wider ids, so an id fits all selectors behind its first one.
+    need = need.reshape(blocks, BLOCK_IDS)
+    fitting = np.zeros_like(need)
+    most, held = need, 1
+    for choice in range(14, 0, -1):
+        count = int(COUNTS[choice])
+        starts = BLOCK_IDS + 1 - count
+        most = np.maximum(most[:, :starts], most[:, count - held:count - held + starts])
+        held = count
+        fitting[:, :starts] += most <= choice
+    return np.where(fitting, 15 - fitting, 0).ravel()
+
+
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words for ``ids`` (``uint64``) and the first word of every block."""
     ids = np.asarray(ids, dtype=np.uint64)
-    blocks = -(-len(ids) // BLOCK_IDS)
-    ends = np.minimum(np.arange(1, blocks + 1) * BLOCK_IDS, len(ids))
-    # For every id, the first selector whose ids from here on all fit and exist.
-    selector = np.zeros(len(ids), dtype=np.int64)
-    left = (np.repeat(ends, np.diff(np.append(0, ends))) - np.arange(len(ids))).astype(np.int32)
-    wide = np.zeros(len(ids) + 1, dtype=np.int32)
-    for choice in range(14, 0, -1):
-        count, width = int(COUNTS[choice]), int(WIDTHS[choice])
-        if count <= len(ids):
-            np.cumsum(ids >> np.uint64(width) != 0, dtype=np.int32, out=wide[1:])
-            fits = (wide[count:] == wide[:-count]) & (left[:len(ids) + 1 - count] >= count)
-            selector[:len(fits)][fits] = choice
-    at = np.arange(blocks) * BLOCK_IDS
-    live = np.arange(blocks)
-    owners, words = [], []
-    while len(live):
-        chosen = selector[at]
-        word = chosen.astype(np.uint64) << np.uint64(60)
-        for choice in np.unique(chosen):
-            rows = np.flatnonzero(chosen == choice)
-            if choice:
-                count, width = int(COUNTS[choice]), int(WIDTHS[choice])
-                for k in range(count):
-                    word[rows] |= ids[at[rows] + k] << np.uint64(k * width)
-        owners.append(live)
-        words.append(word)
-        escaped = chosen == 0
-        if escaped.any():
-            owners.append(live[escaped])
-            words.append(ids[at[escaped]])
-        at = at + np.where(escaped, 1, COUNTS[chosen])
-        going = at < ends[live]
-        at, live = at[going], live[going]
-    if not blocks:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64)
-    owner = np.concatenate(owners)
-    order = np.argsort(owner, kind="stable")
-    starts = np.searchsorted(owner[order], np.arange(blocks)).astype(np.uint64)
-    return np.concatenate(words)[order], starts
+    selectors = _selectors(ids)
+    steps = np.maximum(COUNTS, 1)
+    first = np.zeros(len(selectors), dtype=bool)  # ids that start a word
+    at = np.arange(0, len(ids), BLOCK_IDS)
+    ends = np.minimum(at + BLOCK_IDS, len(ids))
+    while len(at):
+        first[at] = True
+        at = at + steps[selectors[at]]
+        going = at < ends
+        at, ends = at[going], ends[going]
+    at = np.flatnonzero(first)
+    chosen = selectors[at]
+    packed = chosen.astype(np.uint64) << np.uint64(60)
+    for choice in np.unique(chosen[chosen > 0]).tolist():
+        rows = np.flatnonzero(chosen == choice)
+        for k in range(int(COUNTS[choice])):
+            packed[rows] |= ids[at[rows] + k] << np.uint64(k * int(WIDTHS[choice]))
+    escaped = chosen == 0
+    place = np.arange(len(at)) + np.cumsum(escaped) - escaped
+    words = np.empty(len(at) + int(escaped.sum()), dtype=np.uint64)
+    words[place] = packed
+    words[place[escaped] + 1] = ids[at[escaped]]
+    return words, place[at % BLOCK_IDS == 0].astype(np.uint64)
 
 
 def unpack(words: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
     """The ``count`` ids that ``pack`` turned into ``words`` with block ``starts``."""
-    ids = np.zeros(count, dtype=np.uint64)
-    ends = np.append(starts[1:], len(words)).astype(np.int64)
-    word_at = starts.astype(np.int64)
-    id_at = np.arange(len(starts)) * BLOCK_IDS
-    while len(word_at):
-        word = words[word_at]
-        chosen = (word >> np.uint64(60)).astype(np.int64)
-        for choice in np.unique(chosen):
-            rows = np.flatnonzero(chosen == choice)
-            if choice == 0:
-                ids[id_at[rows]] = words[word_at[rows] + 1]
-                continue
-            width = int(WIDTHS[choice])
-            mask = np.uint64((1 << width) - 1)
-            for k in range(int(COUNTS[choice])):
-                ids[id_at[rows] + k] = (word[rows] >> np.uint64(k * width)) & mask
-        id_at = id_at + np.where(chosen == 0, 1, COUNTS[chosen])
-        word_at = word_at + np.where(chosen == 0, 2, 1)
-        going = word_at < ends
-        word_at, id_at, ends = word_at[going], id_at[going], ends[going]
+    chosen = (words >> np.uint64(60)).astype(np.uint8)
+    # Only ids of more than 60 bits are escaped, so a raw id never looks like an escape itself.
+    escapes = np.flatnonzero(chosen == 0)
+    held = COUNTS[chosen]
+    held[escapes] = 1
+    held[escapes + 1] = 0
+    at = np.cumsum(held) - held
+    if held.sum() != count or (at[starts.astype(np.int64)] != np.arange(0, count, BLOCK_IDS)).any():
+        raise ValueError("packed words do not hold the stated ids")
+    ids = np.empty(count, dtype=np.uint64)
+    ids[at[escapes]] = words[escapes + 1]
+    chosen[escapes + 1] = 0
+    for choice in np.unique(chosen[chosen > 0]).tolist():
+        rows = np.flatnonzero(chosen == choice)
+        width = int(WIDTHS[choice])
+        for k in range(int(COUNTS[choice])):
+            ids[at[rows] + k] = (words[rows] >> np.uint64(k * width)) & np.uint64((1 << width) - 1)
     return ids
 
 

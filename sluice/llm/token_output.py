@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import itertools
+import string
 import uuid
 from collections.abc import Iterator
 
@@ -24,19 +25,28 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from sluice.llm.storage import read_bytes, shared_folder, stored, write_bytes
 from sluice.llm.token_files import decode_file, encode_file
-from sluice.llm.word_store import WordStore, byte_characters
+from sluice.llm.word_store import WordStore, byte_characters, joined_ids
 
 FILE_IDS = 4_000_000
 _KEPT_WORDS = 500_000  # about 100 MB
 _GROUP_BYTES = 8_000_000  # of texts whose new words are encoded together
 _BREAK = "\v"
-_SIGNS = ".,;:!?"
-_CHARACTER_OF = {byte: character for character, byte in byte_characters().items()}
+_SIGNS = string.punctuation
+# The character that stands for each byte in a byte-level vocabulary, as its code point.
+_CHARACTERS = np.zeros(256, dtype="<u4")
+_CHARACTERS[list(byte_characters().values())] = [ord(character) for character in byte_characters()]
+_LINE_END = chr(_CHARACTERS[10])
 
 
-def _as_characters(text: str) -> str:
-    """The text as a byte-level model sees it: a character for every byte."""
-    return text.encode().decode("latin-1").translate(_CHARACTER_OF)
+def _strings(column: pa.Array) -> list[str]:
+    """``to_pylist`` for text without nulls, several times as fast."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
+def _in_letters(token: str) -> bool:
+    """Whether lines of letters with signs behind them can hold the token."""
+    stems = [line.rstrip(_SIGNS) for line in token.split("\n")]
+    return all(not stem or stem.isalpha() for stem in stems)
 
 
 class WordEncoder:
@@ -44,84 +54,115 @@ class WordEncoder:
 
     A byte-level tokenizer starts a new piece at a single space between other characters,
     so such words can be encoded apart, all new ones of many texts in one call. Texts with other
-    white space around a space, and all texts of other kinds of tokenizers, are encoded whole.
+    white space around a space, and all texts of other kinds of tokenizers, are encoded whole. So are
+    all texts if a token added to the vocabulary could stand among plain letters or hold a space.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_word = (isinstance(self.tokenizer.pre_tokenizer, ByteLevel) and self.tokenizer.normalizer is None
-                        and not any(" " in token for token in self.added))
+                        and not any(" " in token or _in_letters(token) for token in self.added))
         self.break_id = self._whole(_BREAK)[-1]
+        self.line_end = self._whole("\n")
         self.known = WordStore(_KEPT_WORDS)
-        self.signs: dict[str, list[int]] = {}
 
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words in one call, told apart by a white space character that none holds.
+    def _merge(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pieces that the model can merge without a split, in a row, and each piece's number of them."""
+        data = np.frombuffer("\n".join(pieces).encode(), np.uint8)
+        merge = self.tokenizer.model.tokenize
+        found = [[token.id for token in merge(piece)]
+                 for piece in _CHARACTERS[data].tobytes().decode("utf-32-le").split(_LINE_END)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(itertools.chain.from_iterable(found), np.int64, int(sizes.sum())), sizes
+
+    def _learn_letters(self, words: pa.Array, names: list[str], before: str) -> np.ndarray:
+        """Remember the words of letters with signs behind them, also several on lines; says which those are.
 
-        A word has a space before it; a text's first word has one behind it instead, which is no
-        part of it.
+        Letters, signs and single line ends are pieces of their own, which many words share.
         """
-        # Letters, and signs behind them, are pieces that the model can merge without a split.
-        merge = self.tokenizer.model.tokenize
-        found, sizes, simple, others = [], [], [], []
-        for word in words:
-            text = word[:-1] if word[-1] == " " else f" {word}"
-            stem = text.rstrip(_SIGNS)
-            if not stem.removeprefix(" ").isalpha():
-                others.append(word)
+        split = pc.split_pattern(words, "\n")
+        lines, bounds = split.flatten(), split.offsets.to_numpy() - split.offsets[0].as_py()
+        stems = pc.utf8_rtrim(lines, _SIGNS)
+        simple = np.logical_and.reduceat(pc.utf8_is_alpha(stems).to_numpy(zero_copy_only=False), bounds[:-1])
+        if not simple.any():
+            return simple
+        kept = np.repeat(simple, np.diff(bounds))
+        first = np.isin(np.arange(len(lines)), bounds)[kept]  # a word's first line
+        lines, stems = lines.filter(pa.array(kept)), stems.filter(pa.array(kept))
+        signs = pa.array([line[size:] for line, size in zip(
+            _strings(lines), pc.utf8_length(stems).to_numpy().tolist(), strict=True)]).dictionary_encode()
+        stems = pc.binary_join_element_wise(pc.if_else(pa.array(first), before, ""), stems, "").dictionary_encode()
+        ids, sizes = self._merge(_strings(stems.dictionary) + _strings(signs.dictionary))
+        # Behind the pieces' ids come those of a line end, and of nothing.
+        ends = np.cumsum([0, *sizes.tolist(), len(self.line_end), 0])
+        parts = np.column_stack((np.where(first, len(sizes) + 1, len(sizes)), stems.indices.to_numpy(),
+                                 signs.indices.to_numpy() + len(stems.dictionary))).ravel()
+        ids, stops = joined_ids(np.append(ids, self.line_end), ends, parts)
+        last = 3 * np.cumsum(np.diff(bounds)[simple]) - 1
+        self.known.add([names[i] for i in np.flatnonzero(simple).tolist()], ids, np.diff(stops[last], prepend=0))
+        return simple
+
+    def _learn(self, words: pa.Array, names: list[str], before: str) -> None:
+        """Remember new words, with ``before`` in front of each, under their names.
+
+        Words with white space at an end are left out, since their ids depend on what is around them.
+        """
+        rest = np.flatnonzero(~self._learn_letters(words, names, before))
+        # The others are encoded in one call, told apart by a white space character that none holds.
+        plain, texts = [], []
+        for i, word in zip(rest.tolist(), _strings(words.take(pa.array(rest))), strict=True):
+            if not word or word[0].isspace() or word[-1].isspace():
                 continue
-            ids = [token.id for token in merge(_as_characters(stem))]
-            if len(stem) < len(text):
-                signs = text[len(stem):]
-                if signs not in self.signs:
-                    self.signs[signs] = [token.id for token in merge(signs)]
-                ids += self.signs[signs]
-            simple.append(word)
-            found += ids
-            sizes.append(len(ids))
-        self.known.add(simple, np.array(found, dtype=np.int64), np.array(sizes, dtype=np.int64))
-        words = others
-        odd = [word for word in words if _BREAK in word or any(token in word for token in self.added)]
-        for word in odd:
-            ids = self._whole(word[:-1] if word[-1] == " " else f" {word}")
-            self.known.add([word], ids, np.array([len(ids)]))
-        plain = list(set(words).difference(odd)) if odd else words
+            if _BREAK in word or any(token in word for token in self.added):
+                ids = self._whole(before + word)
+                self.known.add([names[i]], ids, np.array([len(ids)]))
+            else:
+                plain.append(names[i])
+                texts.append(f"{before}{word}{_BREAK}")
         if plain:
-            joined = "".join([word[:-1] + _BREAK if word[-1] == " " else f" {word}{_BREAK}" for word in plain])
-            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids)
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(texts)], add_special_tokens=False)[0].ids)
             ends = np.flatnonzero(ids == self.break_id)
             self.known.add(plain, np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
 
+    def _places(self, words: pa.Array, times: np.ndarray, first: bool) -> np.ndarray:
+        """Where the ids of distinct words are remembered; -1 for those that cannot be encoded apart.
+
+        A word has a space before it; a text's first word has none, and its name one behind it.
+        """
+        names = _strings(words)
+        if first:
+            names = [f"{name} " for name in names]
+        places = self.known.find(names, times)
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            names = [names[i] for i in new.tolist()]
+            self._learn(words.take(pa.array(new)), names, "" if first else " ")
+            places[new] = self.known.find(names, times[new])
+        return places
+
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of every text."""
+        if not self.by_word:
+            return [self._whole(text) for text in texts.to_pylist()]
+        if not len(texts):
+            return []
         self.known.trim()
         split = pc.split_pattern(texts, " ")
-        starts = split.offsets.to_numpy()[:-1] - split.offsets[0].as_py()
+        bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
+        starts = bounds[:-1]
         # Words are looked up once each, not at every place.
         distinct = split.flatten().dictionary_encode()
-        word, words = distinct.indices.to_numpy(), distinct.dictionary.to_pylist()
-        firsts = [f"{words[i]} " for i in word[starts].tolist()]
-        new = set(words).union(firsts).difference(self.known.place)
-        # Words with white space at an end are never remembered, so they show up here.
-        odd = {w for w in new if not w or w[0].isspace() or w.removesuffix(" ")[-1].isspace()}
-        whole = np.zeros(len(texts), dtype=bool)
-        if not self.by_word:
-            whole[:] = True
-        elif odd:
-            at = np.flatnonzero(np.fromiter((w in odd for w in words), bool, len(words))[word])
-            whole[np.searchsorted(starts, at, side="right") - 1] = True
-        self._learn(sorted(new - odd) if self.by_word else [])
-        place = self.known.find(words, np.bincount(word, minlength=len(words)))[word]
-        plain = np.flatnonzero(~whole)
-        place[starts[plain]] = self.known.find([firsts[i] for i in plain.tolist()])
-        kept = np.repeat(~whole, np.diff(np.append(starts, len(word))))
-        ids, ends = self.known.tokens(place[kept])
-        counts = np.diff(np.append(starts, len(word)))[plain]
-        stops = np.concatenate(([0], ends))[np.cumsum(np.append(0, counts))].tolist()
+        word = distinct.indices.to_numpy()
+        place = self._places(distinct.dictionary, np.bincount(word), first=False)[word]
+        firsts, first, times = np.unique(word[starts], return_inverse=True, return_counts=True)
+        place[starts] = self._places(distinct.dictionary.take(pa.array(firsts)), times, first=True)[first]
+        whole = np.minimum.reduceat(place, starts) < 0
+        ids, ends = self.known.tokens(place[np.repeat(~whole, np.diff(bounds))])
+        stops = np.append(0, ends)[np.cumsum(np.append(0, np.diff(bounds)[~whole]))].tolist()
         parts = iter([ids[low:high] for low, high in itertools.pairwise(stops)])
         return [self._whole(texts[i].as_py()) if alone else next(parts) for i, alone in enumerate(whole.tolist())]
 

@@ -14,6 +14,17 @@ def byte_characters() -> dict[str, int]:
     return {chr(byte): byte for byte in plain} | {chr(256 + i): byte for i, byte in enumerate(others)}
 
 
+def joined_ids(ids: np.ndarray, ends: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``ids`` at ``places`` in a row, and where each of them ends there.
+
+    Run ``i`` reaches from ``ends[i]`` up to ``ends[i + 1]``.
+    """
+    sizes = ends[places + 1] - ends[places]
+    stops = np.cumsum(sizes)
+    shift = ends[places] - (stops - sizes)
+    return ids[np.arange(stops[-1] if len(stops) else 0) + np.repeat(shift, sizes)], stops
+
+
 class WordStore:
     """Remembers ids, and numbers such as a score, of up to about ``limit`` words.
 
@@ -46,10 +57,7 @@ class WordStore:
 
     def tokens(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words at ``places`` in a row, and where each word's ids end."""
-        sizes = self.ends[places + 1] - self.ends[places]
-        ends = np.cumsum(sizes)
-        shift = self.ends[places] - (ends - sizes)
-        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(shift, sizes)], ends
+        return joined_ids(self.ids, self.ends, places)
 
     def trim(self) -> None:
         """Forget rare words if there are more than ``limit``."""

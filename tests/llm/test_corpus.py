@@ -125,6 +125,13 @@ def test_packed_ids_round_trip(ids):
         decode_file(data[:-1])
 
 
+def test_packed_words_hold_the_stated_number_of_ids():
+    words, starts = pack(np.arange(600, dtype=np.uint64))
+    for bad in ((words, starts, 601), (words[1:], starts, 600), (words, starts + np.uint64(1), 600)):
+        with pytest.raises(ValueError):
+            unpack(*bad)
+
+
 def test_token_files_keep_id_order(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

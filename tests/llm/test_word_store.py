@@ -1,4 +1,5 @@
 import os
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -31,3 +32,27 @@ def test_encoding_by_words_equals_encoding_whole_texts(monkeypatch):
     encode = WordEncoder(FILE)
     for _ in range(3):
         assert [ids.tolist() for ids in encode(pa.array(texts))] == want
+
+
+def test_words_share_the_pieces_that_the_model_merges():
+    encode = WordEncoder(FILE)
+    whole, merged = encode.tokenizer, []
+
+    def tokenize(piece):
+        merged.append(piece)
+        return whole.model.tokenize(piece)
+
+    # Only pieces are merged: a call for whole texts or words would fail here.
+    encode.tokenizer = SimpleNamespace(model=SimpleNamespace(tokenize=tokenize))
+    text = 'a river, river. river! river; river... river"\nriver, over\nriver.'
+    assert encode(pa.array([text]))[0].tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert merged.count("Ġriver") == 1
+
+
+def test_added_tokens_among_letters_and_signs_are_found(tmp_path):
+    path = str(tmp_path / "added.json")
+    whole = Tokenizer.from_file(FILE)
+    whole.add_tokens(["##", "river"])
+    whole.save(path)
+    text = "a driver## by rivers, a ## b"
+    assert WordEncoder(path)(pa.array([text]))[0].tolist() == whole.encode(text, add_special_tokens=False).ids
