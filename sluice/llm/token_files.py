@@ -33,11 +33,12 @@ def _selectors(ids: np.ndarray) -> np.ndarray:
     # The first selector wide enough for each id; none is for the places behind the last id.
     need = np.full(blocks * BLOCK_IDS, 255, dtype=np.uint8)
     need[:len(ids)] = 1
+    most = int(ids.max(initial=0))
+    small = ids.astype(np.min_scalar_type(most))  # narrow numbers are compared faster
     for width in WIDTHS[1:15].tolist():
-        over = ids >= np.uint64(1 << width)
-        if not over.any():
+        if most < 1 << width:
             break
-        need[:len(ids)] += over
+        need[:len(ids)] += small >= 1 << width
     # Later selectors take fewer and wider ids, so an id fits all selectors behind its first one.
     need = need.reshape(blocks, BLOCK_IDS)
     fitting = np.zeros_like(need)
@@ -69,8 +70,11 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     packed = chosen.astype(np.uint64) << np.uint64(60)
     for choice in np.unique(chosen[chosen > 0]).tolist():
         rows = np.flatnonzero(chosen == choice)
-        for k in range(int(COUNTS[choice])):
-            packed[rows] |= ids[at[rows] + k] << np.uint64(k * int(WIDTHS[choice]))
+        source = at[rows]
+        held = ids[source]
+        for k in range(1, int(COUNTS[choice])):
+            held |= ids[source + k] << np.uint64(k * int(WIDTHS[choice]))
+        packed[rows] |= held
     escaped = chosen == 0
     place = np.arange(len(at)) + np.cumsum(escaped) - escaped
     words = np.empty(len(at) + int(escaped.sum()), dtype=np.uint64)
@@ -96,8 +100,9 @@ def unpack(words: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
     for choice in np.unique(chosen[chosen > 0]).tolist():
         rows = np.flatnonzero(chosen == choice)
         width = int(WIDTHS[choice])
+        target, held = at[rows], words[rows]
         for k in range(int(COUNTS[choice])):
-            ids[at[rows] + k] = (words[rows] >> np.uint64(k * width)) & np.uint64((1 << width) - 1)
+            ids[target + k] = (held >> np.uint64(k * width)) & np.uint64((1 << width) - 1)
     return ids
 
 

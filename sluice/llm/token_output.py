@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import functools
 import itertools
-import string
+import unicodedata
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,146 +26,132 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from sluice.llm.storage import read_bytes, shared_folder, stored, write_bytes
 from sluice.llm.token_files import decode_file, encode_file
-from sluice.llm.word_store import WordStore, byte_characters, joined_ids
+from sluice.llm.word_store import PieceStore, byte_characters
 
 FILE_IDS = 4_000_000
-_KEPT_WORDS = 500_000  # about 100 MB
-_GROUP_BYTES = 8_000_000  # of texts whose new words are encoded together
-_BREAK = "\v"
-_SIGNS = string.punctuation
+_KEPT_WORDS = 1_000_000  # about 50 MB
+_GROUP_BYTES = 20_000_000  # of texts whose pieces are looked up together
 # The character that stands for each byte in a byte-level vocabulary, as its code point.
 _CHARACTERS = np.zeros(256, dtype="<u4")
 _CHARACTERS[list(byte_characters().values())] = [ord(character) for character in byte_characters()]
-_LINE_END = chr(_CHARACTERS[10])
+_BREAK = 255  # a byte that UTF-8 never holds
+_APOSTROPHE = ord("'")
+# Kinds of characters; those from _BLANK on are white space.
+_LETTER, _NUMBER, _SIGN, _UNSURE, _BLANK, _SPACE, _WIDE_SPACE = range(7)
 
 
-def _strings(column: pa.Array) -> list[str]:
-    """``to_pylist`` for text without nulls, several times as fast."""
-    return column.to_numpy(zero_copy_only=False).tolist()
+def _character_kinds() -> np.ndarray:
+    """The kind of every code point.
+
+    Beyond the first 65,536 each version of Unicode adds letters and numbers, so all but pictures are unsure there.
+    """
+    kinds = np.full(0x110000, _UNSURE, dtype=np.uint8)
+    known = {"L": _LETTER, "N": _NUMBER}
+    kinds[:0x10000] = [known.get(unicodedata.category(chr(point))[0], _SIGN) for point in range(0x10000)]
+    kinds[0x1F300:0x1FB00] = _SIGN
+    kinds[9:14] = _SPACE
+    kinds[32] = _BLANK
+    kinds[[0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = _WIDE_SPACE
+    return kinds
+
+
+_KINDS = _character_kinds()
+_BYTE_KINDS = _KINDS[:256].tobytes()
 
 
-def _in_letters(token: str) -> bool:
-    """Whether lines of letters with signs behind them can hold the token."""
-    stems = [line.rstrip(_SIGNS) for line in token.split("\n")]
-    return all(not stem or stem.isalpha() for stem in stems)
+def _kinds(data: np.ndarray) -> np.ndarray:
+    """For every byte of UTF-8 the kind of its character."""
+    kinds = np.frombuffer(bytearray(data).translate(_BYTE_KINDS), np.uint8)
+    long = data >= 128
+    if long.any():
+        points = np.frombuffer(data[long].tobytes().decode().encode("utf-32-le"), "<u4")
+        kinds[long] = np.repeat(_KINDS[points], 2 + (points > 0x7FF) + (points > 0xFFFF))
+    return kinds
+
+
+def _piece_starts(kinds: np.ndarray, endings: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The bytes at which a byte-level tokenizer surely starts a new piece; text ``i`` starts at ``ends[i]``.
+
+    A piece is a run of one kind with a blank before it, one other white space character, or all white
+    space but the last before something else. ``endings`` are apostrophes before letters, as in ``it's``.
+    """
+    before, here, white = kinds[:-1], kinds[1:], kinds >= _BLANK
+    starts = np.zeros(len(kinds), dtype=bool)
+    starts[1:] = (before != here) & ~white[:-1] & ~endings | (before == _SPACE) & ~white[1:]
+    last = white[:-2] & white[1:-1] & (kinds[1:-1] != _WIDE_SPACE) & ~white[2:]
+    inside = np.ones(len(kinds), dtype=bool)
+    inside[ends[1:] - 1] = False  # nothing follows there
+    starts[1:-1] |= last & inside[1:-1]
+    starts[ends[ends < len(kinds)]] = True
+    return np.flatnonzero(starts)
 
 
 class WordEncoder:
-    """Encodes texts, remembering the ids of words between single spaces.
+    """Encodes texts, remembering the ids of the pieces that the tokenizer merges by themselves.
 
-    A byte-level tokenizer starts a new piece at a single space between other characters,
-    so such words can be encoded apart, all new ones of many texts in one call. Texts with other
-    white space around a space, and all texts of other kinds of tokenizers, are encoded whole. So are
-    all texts if a token added to the vocabulary could stand among plain letters or hold a space.
+    A byte-level tokenizer cuts a text into words, numbers, signs and white space before it merges
+    bytes. The cuts are found for many texts at once, and each piece is merged by the tokenizer's model
+    only when it is new. Where a cut depends on more than two neighbours, as at ``'s``, the
+    tokenizer encodes the stretch itself. Texts that hold a token added to the vocabulary or a character of
+    unsure kind, and all texts of other kinds of tokenizers, are encoded whole.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.by_word = (isinstance(self.tokenizer.pre_tokenizer, ByteLevel) and self.tokenizer.normalizer is None
-                        and not any(" " in token or _in_letters(token) for token in self.added))
-        self.break_id = self._whole(_BREAK)[-1]
-        self.line_end = self._whole("\n")
-        self.known = WordStore(_KEPT_WORDS)
-
-    def _whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.int64)
-
-    def _merge(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of pieces that the model can merge without a split, in a row, and each piece's number of them."""
-        data = np.frombuffer("\n".join(pieces).encode(), np.uint8)
-        merge = self.tokenizer.model.tokenize
-        found = [[token.id for token in merge(piece)]
-                 for piece in _CHARACTERS[data].tobytes().decode("utf-32-le").split(_LINE_END)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(itertools.chain.from_iterable(found), np.int64, int(sizes.sum())), sizes
+        cutter = self.tokenizer.pre_tokenizer
+        self.by_piece = (isinstance(cutter, ByteLevel) and cutter.use_regex and not cutter.add_prefix_space
+                         and self.tokenizer.normalizer is None)
+        self.known = PieceStore(_KEPT_WORDS)
 
-    def _learn_letters(self, words: pa.Array, names: list[str], before: str) -> np.ndarray:
-        """Remember the words of letters with signs behind them, also several on lines; says which those are.
+    def _whole(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-        Letters, signs and single line ends are pieces of their own, which many words share.
-        """
-        split = pc.split_pattern(words, "\n")
-        lines, bounds = split.flatten(), split.offsets.to_numpy() - split.offsets[0].as_py()
-        stems = pc.utf8_rtrim(lines, _SIGNS)
-        simple = np.logical_and.reduceat(pc.utf8_is_alpha(stems).to_numpy(zero_copy_only=False), bounds[:-1])
-        if not simple.any():
-            return simple
-        kept = np.repeat(simple, np.diff(bounds))
-        first = np.isin(np.arange(len(lines)), bounds)[kept]  # a word's first line
-        lines, stems = lines.filter(pa.array(kept)), stems.filter(pa.array(kept))
-        signs = pa.array([line[size:] for line, size in zip(
-            _strings(lines), pc.utf8_length(stems).to_numpy().tolist(), strict=True)]).dictionary_encode()
-        stems = pc.binary_join_element_wise(pc.if_else(pa.array(first), before, ""), stems, "").dictionary_encode()
-        ids, sizes = self._merge(_strings(stems.dictionary) + _strings(signs.dictionary))
-        # Behind the pieces' ids come those of a line end, and of nothing.
-        ends = np.cumsum([0, *sizes.tolist(), len(self.line_end), 0])
-        parts = np.column_stack((np.where(first, len(sizes) + 1, len(sizes)), stems.indices.to_numpy(),
-                                 signs.indices.to_numpy() + len(stems.dictionary))).ravel()
-        ids, stops = joined_ids(np.append(ids, self.line_end), ends, parts)
-        last = 3 * np.cumsum(np.diff(bounds)[simple]) - 1
-        self.known.add([names[i] for i in np.flatnonzero(simple).tolist()], ids, np.diff(stops[last], prepend=0))
-        return simple
-
-    def _learn(self, words: pa.Array, names: list[str], before: str) -> None:
-        """Remember new words, with ``before`` in front of each, under their names.
-
-        Words with white space at an end are left out, since their ids depend on what is around them.
-        """
-        rest = np.flatnonzero(~self._learn_letters(words, names, before))
-        # The others are encoded in one call, told apart by a white space character that none holds.
-        plain, texts = [], []
-        for i, word in zip(rest.tolist(), _strings(words.take(pa.array(rest))), strict=True):
-            if not word or word[0].isspace() or word[-1].isspace():
-                continue
-            if _BREAK in word or any(token in word for token in self.added):
-                ids = self._whole(before + word)
-                self.known.add([names[i]], ids, np.array([len(ids)]))
-            else:
-                plain.append(names[i])
-                texts.append(f"{before}{word}{_BREAK}")
-        if plain:
-            ids = np.array(self.tokenizer.encode_batch_fast(["".join(texts)], add_special_tokens=False)[0].ids)
-            ends = np.flatnonzero(ids == self.break_id)
-            self.known.add(plain, np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
-
-    def _places(self, words: pa.Array, times: np.ndarray, first: bool) -> np.ndarray:
-        """Where the ids of distinct words are remembered; -1 for those that cannot be encoded apart.
-
-        A word has a space before it; a text's first word has none, and its name one behind it.
+    def _merged(self, pieces: list[bytes], joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pieces in a row, and each piece's number of them.
+
+        The tokenizer may cut ``joined`` pieces further.
         """
-        names = _strings(words)
-        if first:
-            names = [f"{name} " for name in names]
-        places = self.known.find(names, times)
-        new = np.flatnonzero(places < 0)
-        if len(new):
-            names = [names[i] for i in new.tolist()]
-            self._learn(words.take(pa.array(new)), names, "" if first else " ")
-            places[new] = self.known.find(names, times[new])
-        return places
+        merge = self.tokenizer.model.tokenize
+        characters = _CHARACTERS[np.frombuffer(bytes([_BREAK]).join(pieces), np.uint8)].tobytes().decode("utf-32-le")
+        ids, sizes = array("i"), array("i")
+        for piece, merged, several in zip(
+                pieces, characters.split(chr(_CHARACTERS[_BREAK])), joined.tolist(), strict=True):
+            found = self._whole(piece.decode()) if several else [token.id for token in merge(merged)]
+            ids.extend(found)
+            sizes.append(len(found))
+        return np.array(ids), np.array(sizes)
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of every text."""
-        if not self.by_word:
-            return [self._whole(text) for text in texts.to_pylist()]
-        if not len(texts):
-            return []
+        texts = texts.cast(pa.string())
+        _, offsets, data = texts.buffers()
+        ends = np.frombuffer(offsets or bytes(4), np.int32)[texts.offset:texts.offset + len(texts) + 1]
+        if not self.by_piece or ends[0] == ends[-1]:
+            return [np.array(self._whole(text), dtype=np.int32) for text in texts.to_pylist()]
         self.known.trim()
-        split = pc.split_pattern(texts, " ")
-        bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
-        starts = bounds[:-1]
-        # Words are looked up once each, not at every place.
-        distinct = split.flatten().dictionary_encode()
-        word = distinct.indices.to_numpy()
-        place = self._places(distinct.dictionary, np.bincount(word), first=False)[word]
-        firsts, first, times = np.unique(word[starts], return_inverse=True, return_counts=True)
-        place[starts] = self._places(distinct.dictionary.take(pa.array(firsts)), times, first=True)[first]
-        whole = np.minimum.reduceat(place, starts) < 0
-        ids, ends = self.known.tokens(place[np.repeat(~whole, np.diff(bounds))])
-        stops = np.append(0, ends)[np.cumsum(np.append(0, np.diff(bounds)[~whole]))].tolist()
-        parts = iter([ids[low:high] for low, high in itertools.pairwise(stops)])
-        return [self._whole(texts[i].as_py()) if alone else next(parts) for i, alone in enumerate(whole.tolist())]
+        data, ends = np.frombuffer(data, np.uint8)[ends[0]:ends[-1]], ends - ends[0]
+        kinds = _kinds(data)
+        endings = (data[:-1] == _APOSTROPHE) & (kinds[1:] == _LETTER)
+        starts = _piece_starts(kinds, endings, ends)
+        bounds = np.append(starts, len(data)).astype(np.int32)
+        places, pieces = self.known.find(pa.Array.from_buffers(
+            pa.binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)]))
+        new = pieces[len(self.known.pieces):]
+        if len(new):
+            joined = np.zeros(len(pieces), dtype=bool)
+            for unsure in (endings, kinds == _WIDE_SPACE):
+                at = np.searchsorted(starts, np.flatnonzero(unsure), side="right") - 1
+                joined[places.to_numpy()[at]] = True
+            self.known.add(pieces, *self._merged(new.to_numpy(zero_copy_only=False).tolist(), joined[-len(new):]))
+        ids, stops = self.known.tokens(places)
+        stops = stops[np.searchsorted(bounds, ends)].tolist()
+        whole = np.zeros(len(texts), dtype=bool)
+        whole[np.searchsorted(ends, np.flatnonzero(kinds == _UNSURE), side="right") - 1] = True
+        for token in self.added:
+            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        return [np.array(self._whole(texts[i].as_py()), dtype=np.int32) if alone else ids[low:high]
+                for i, (alone, (low, high)) in enumerate(zip(whole.tolist(), itertools.pairwise(stops), strict=True))]
 
 
 @functools.cache
@@ -173,11 +160,12 @@ def _encoder(path: str) -> WordEncoder:
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], pa.Array]]:
-    """Ids and texts in order, in parts of about ``_GROUP_BYTES``."""
+    """Ids and texts in order, in even parts of up to about ``_GROUP_BYTES``."""
     for batch in batches:
         texts = batch.column(1).fill_null("")
-        sizes = np.cumsum(pc.binary_length(texts).to_numpy())
-        cuts = np.flatnonzero(np.diff(sizes // _GROUP_BYTES)) + 1
+        sizes = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+        part = sizes[-1] // (sizes[-1] // _GROUP_BYTES + 1) + 1 if len(sizes) else 1
+        cuts = np.flatnonzero(np.diff(sizes // part)) + 1
         for low, high in itertools.pairwise([0, *cuts.tolist(), len(texts)]):
             yield batch.column(0)[low:high].to_pylist(), texts[low:high]
 

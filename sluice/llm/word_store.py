@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
 
 
 def byte_characters() -> dict[str, int]:
@@ -72,3 +73,47 @@ class WordStore:
         numbers = self.numbers[:, kept] if len(self.numbers) else None
         self.__init__(self.limit, len(self.numbers))
         self.add([words[i] for i in kept.tolist()], ids, np.diff(ends, prepend=0), numbers)
+
+
+class PieceStore:
+    """Remembers the ids of up to about ``limit`` pieces of text, each in some 50 bytes.
+
+    The pieces stay in one Arrow array, and are looked up together with the pieces of many texts. Like a
+    ``WordStore``, a full one forgets rare pieces first.
+    """
+
+    def __init__(self, limit: int) -> None:
+        self.limit = limit
+        self.pieces = pa.array([], pa.binary())
+        self.ids = pa.array([], pa.large_binary())  # four bytes an id
+        self.seen = np.empty(0, np.int64)
+
+    def find(self, pieces: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The places of pieces among all distinct ones, and those: first the known ones, then new ones."""
+        found = pa.chunked_array([self.pieces, pieces]).dictionary_encode().chunks[-1]
+        return found.indices, found.dictionary
+
+    def add(self, pieces: pa.Array, ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Remember all distinct pieces that ``find`` gave, with all ids of the new ones in a row."""
+        ends = np.append(0, 4 * np.cumsum(sizes, dtype=np.int64))
+        self.ids = pa.concat_arrays([self.ids, pa.Array.from_buffers(
+            pa.large_binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype(np.int32))])])
+        self.seen = np.append(self.seen, np.zeros(len(sizes), np.int64))
+        self.pieces = pieces
+
+    def tokens(self, places: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces met at ``places`` in a row, and where each piece's ids start and end."""
+        self.seen += np.bincount(places.to_numpy(), minlength=len(self.seen))
+        _, ends, ids = self.ids.take(places).buffers()
+        ends = np.frombuffer(ends, np.int64)[:len(places) + 1] // 4
+        return np.frombuffer(ids, np.int32)[:ends[-1]], ends
+
+    def trim(self) -> None:
+        """Forget rare pieces if there are more than ``limit``."""
+        if len(self.pieces) <= self.limit:
+            return
+        least = 2
+        while (self.seen >= least).sum() > self.limit * 3 // 4:
+            least *= 2
+        kept = np.flatnonzero(self.seen >= least)
+        self.pieces, self.ids, self.seen = self.pieces.take(pa.array(kept)), self.ids.take(pa.array(kept)), self.seen[kept]

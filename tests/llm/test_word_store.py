@@ -1,4 +1,5 @@
 import os
+import random
 from types import SimpleNamespace
 
 import numpy as np
@@ -56,3 +57,31 @@ def test_added_tokens_among_letters_and_signs_are_found(tmp_path):
     whole.save(path)
     text = "a driver## by rivers, a ## b"
     assert WordEncoder(path)(pa.array([text]))[0].tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_pieces_met_in_earlier_texts_are_not_merged_again():
+    encode = WordEncoder(FILE)
+    whole, merged = encode.tokenizer, []
+
+    def tokenize(piece):
+        merged.append(piece)
+        return whole.model.tokenize(piece)
+
+    encode.tokenizer = SimpleNamespace(model=SimpleNamespace(tokenize=tokenize))
+    encode(pa.array(["a river, a sea"]))
+    merged.clear()
+    text = 'a river; a sea! a river"'
+    assert encode(pa.array([text]))[0].tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert sorted(merged) == ['!', '"', ";"]
+
+
+def test_pieces_are_cut_like_whole_texts():
+    # Made-up texts of characters that touch in every order, also across the ends of texts.
+    parts = ["a", "the", "'", "s", "re", "L", " ", "  ", "\n", "\t", "\r\n", "\x85", "\xa0", "\u3000", "\u2028", "1", "23",
+             "\xb2", ".", "--", "\xe9", "\u6f22", "\U0001f600", "\U0001d400", "\x1c", "\u200b", "\u0301", "<|endoftext|>", "\0"]
+    made = random.Random(5)
+    texts = ["".join(made.choices(parts, k=made.randint(0, 9))) for _ in range(20_000)]
+    whole = Tokenizer.from_file(FILE)
+    want = [found.ids for found in whole.encode_batch(texts, add_special_tokens=False)]
+    encode = WordEncoder(FILE)
+    assert [ids.tolist() for low in (0, 10_000) for ids in encode(pa.array(texts)[low:low + 10_000])] == want
